@@ -1,0 +1,57 @@
+"""Reference SQL (DuckDB dialect) for jobs whose result SQL can state.
+
+The views are the landed tables under their own names.  Tests run these on
+DuckDB and compare with the Spark jobs.
+"""
+
+from __future__ import annotations
+
+# Daily series of listed symbols: one version per (symbol, ts), earliest
+# arrival first, ties to the greatest close; null closes dropped.
+DAILY_SERIES = """
+WITH v AS (
+  SELECT symbol, ts, open, high, low, close, volume,
+         row_number() OVER (PARTITION BY symbol, ts
+                            ORDER BY fetched_at ASC NULLS LAST, close DESC NULLS LAST,
+                                     volume DESC NULLS LAST, open DESC NULLS LAST,
+                                     high DESC NULLS LAST, low DESC NULLS LAST) AS k
+  FROM price_bars WHERE interval = '1d' {index_filter}
+)
+SELECT symbol, ts, open, high, low, close, volume FROM v WHERE k = 1 AND close IS NOT NULL
+"""
+
+
+def daily(include_index: bool = False) -> str:
+    return DAILY_SERIES.format(index_filter="" if include_index else "AND NOT starts_with(symbol, '^')")
+
+
+MARKET_SUMMARY_SQL = f"""
+WITH s AS ({daily(True)}),
+r AS (
+  SELECT *, close / NULLIF(lag(close) OVER (PARTITION BY symbol ORDER BY ts), 0) - 1 AS r FROM s
+)
+SELECT symbol, count(*)::BIGINT AS bars, avg(close) AS mean_close, max(close) AS max_close,
+       min(close) AS min_close, arg_max(close, ts) AS latest_close,
+       100 * avg(r) AS mean_return_pct, 100 * stddev_samp(r) AS volatility_pct
+FROM r GROUP BY symbol
+"""
+
+SMA_SQL = f"""
+WITH s AS ({daily()})
+SELECT symbol, ts,
+""" + ",\n".join(
+    f"  CASE WHEN count(close) OVER w{n} = {n} THEN avg(close) OVER w{n} END AS sma_{n}" for n in (5, 10, 20, 50, 200)
+) + "\nFROM s WINDOW " + ", ".join(
+    f"w{n} AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    for n in (5, 10, 20, 50, 200))
+
+SERIES_EXTENT_SQL = """
+SELECT symbol, interval, min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT ts)::BIGINT AS bars
+FROM price_bars GROUP BY symbol, interval
+"""
+
+ORACLE_SQL = {
+    "market_summary": MARKET_SUMMARY_SQL,
+    "sma": SMA_SQL,
+    "series_extent": SERIES_EXTENT_SQL,
+}
