@@ -1,24 +1,40 @@
-"""Stored tables: writes to the session catalog and reads with typed bounds.
+"""Stored tables: Parquet folders in the shared store, written and read by name.
 
-Tables are Parquet tables in the session catalog (``saveAsTable``), so their
-files live under the warehouse directory the cluster configures.  A write
-returns the table read back, which also cuts the lineage of the job.
+A stored table named ``n`` is the Parquet folder ``tables/n`` under the
+shared folder the cluster names in ``spark.checkpoint.dir`` (a name holding
+``/`` is taken as a folder itself).  Tables are addressed by path rather than
+through a catalog, so any later job or session finds them.  A write returns
+the table read back, which also cuts the lineage of the job.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barsmith.session import ensure_checkpoint_dir
+
 MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists", "overwrite": "overwrite",
          "errorifexists": "errorifexists", "ignore": "ignore"}
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    if "/" in name:
+        return name
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{name}"
+
+
+def read_stored(spark: SparkSession, name: str, schema: str | None = None) -> DataFrame:
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_location(spark, name))
+
+
 def write_table(df: DataFrame, name: str, mode: str = "replace", partition_by: Sequence[str] = (),
                 sort_within: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as catalog table ``name`` and return the stored table.
+    """Write ``df`` as stored table ``name`` and return the stored table.
 
     ``mode`` is ``replace``, ``append`` or ``fail``.  Rows are sorted within
     each output file by ``sort_within`` so that range reads prune row groups.
@@ -29,20 +45,25 @@ def write_table(df: DataFrame, name: str, mode: str = "replace", partition_by: S
         out = out.repartition(*partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*partition_by, *sort_within)
-    writer = out.write.mode(MODES[mode]).format("parquet")
+    writer = out.write.mode(MODES[mode]).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return spark.table(name)
+    writer.parquet(table_location(spark, name))
+    return read_stored(spark, name)
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+    try:
+        read_stored(spark, name).schema
+        return True
+    except AnalysisException:
+        return False
 
 
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """Column names and types of a stored table."""
-    return spark.sql(f"DESCRIBE TABLE {name}")
+    fields = read_stored(spark, name).schema.fields
+    return spark.createDataFrame([(f.name, f.dataType.simpleString()) for f in fields], "col_name string, data_type string")
 
 
 def scan_time_range(spark: SparkSession, name: str, start=None, end=None, ts: str = "ts",
@@ -52,7 +73,7 @@ def scan_time_range(spark: SparkSession, name: str, start=None, end=None, ts: st
     The bounds are typed, so the filter reaches the scan; a date bound covers
     its whole day (an end date includes every time on that day).
     """
-    df = spark.table(name)
+    df = read_stored(spark, name)
     col = F.col(ts)
     if start is not None:
         col_start = F.lit(start).cast("timestamp_ntz")
@@ -66,3 +87,63 @@ def scan_time_range(spark: SparkSession, name: str, start=None, end=None, ts: st
     for c, values in (where or {}).items():
         df = df.where(F.col(c).isin(list(values)))
     return df
+
+
+def _hash_bucket(cols: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+
+
+BATCH_LOG_SCHEMA = "batch_id STRING, rows BIGINT, applied_at TIMESTAMP_NTZ"
+
+
+def batch_log(spark: SparkSession, name: str) -> DataFrame:
+    """The record of batches merged into stored table ``name``."""
+    return read_stored(spark, f"{table_location(spark, name)}/_batches", BATCH_LOG_SCHEMA)
+
+
+def record_batch(spark: SparkSession, name: str, batch_id: str, rows: int, mode: str = "append") -> None:
+    (spark.createDataFrame([(batch_id, rows)], "batch_id string, rows bigint")
+     .select("batch_id", "rows", F.localtimestamp().alias("applied_at"))
+     .coalesce(1).write.mode(MODES[mode]).parquet(f"{table_location(spark, name)}/_batches"))
+
+
+def merge_latest(rows: DataFrame, name: str, schema: str, key: Sequence[str], order: Sequence[Column],
+                 partition_by: Sequence[str], batch_id: str | None = None) -> bool:
+    """Merge ``rows`` into partitioned stored table ``name``: per ``key``, the row first in ``order`` wins.
+
+    Only partitions that ``rows`` touch are read and rewritten (dynamic
+    partition overwrite), and the stored rows of those partitions are found
+    by a semi-join on the partition columns.  The winner pick is
+    commutative, associative and idempotent, so applying a batch twice, in
+    pieces, in any order, or again after a run stopped half-way gives the
+    same table.  The merged rows are checkpointed before the overwrite, as a
+    folder cannot be rewritten while it is being read.  With ``batch_id``
+    the merge is recorded beside the table and a recorded batch is skipped.
+    ``schema`` is the table's DDL schema, partition columns last.  Returns
+    whether the batch was applied.
+    """
+    spark = rows.sparkSession
+    if batch_id is not None and batch_log(spark, name).where(F.col("batch_id") == batch_id).limit(1).count() > 0:
+        return False
+    target = read_stored(spark, name, schema)
+    columns = target.columns
+    touched = rows.select(*partition_by).distinct()
+    stored = target.join(touched, list(partition_by), "left_semi")
+    both = rows.select(*columns).unionByName(stored)
+    # The exchange hashes the whole key (time included), so one hot symbol
+    # spreads over many tasks instead of landing in one.
+    w = Window.partitionBy(*key).orderBy(*order)
+    merged = both.withColumn("_k", F.row_number().over(w)).where(F.col("_k") == 1).select(*columns)
+    merged = merged.checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(table_location(spark, name)))
+    if batch_id is not None:
+        record_batch(spark, name, batch_id, rows.count())
+    return True
+
+
+def create_keyed_table(spark: SparkSession, name: str, schema: str, partition_by: Sequence[str]) -> None:
+    """Create stored table ``name`` and its batch record empty, partitioned by ``partition_by``, unless they exist."""
+    (spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*partition_by)
+     .parquet(table_location(spark, name)))
+    spark.createDataFrame([], BATCH_LOG_SCHEMA).write.mode("ignore").parquet(f"{table_location(spark, name)}/_batches")
