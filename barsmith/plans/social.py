@@ -152,3 +152,11 @@ def join_sentiment_daily(spark: SparkSession, root: str) -> DataFrame:
     bars = daily_series(spark, root, columns=("close",)).select("symbol", "ts")
     return attach(bars, sentiment_by_day(spark, root)).select("symbol", "ts", "social_mean", "social_median",
                                                               "social_count", "social_std")
+
+
+def polarity_subjectivity(spark: SparkSession, root: str) -> DataFrame:
+    """Polarity and subjectivity of every tweet's cleaned text, with a lexicon derived from the merged one."""
+    from barsmith.operators.polarity import pattern_lexicon, polarity_subjectivity as score
+
+    lex = pattern_lexicon(tx.lexicon_override(src.sentiment_terms(spark, root)))
+    return score(_latest_tweets(spark, root), "tweet_id", F.col("text"), lex)
