@@ -167,3 +167,21 @@ def company_news(spark: SparkSession, root: str) -> DataFrame:
     text = F.concat_ws("\n", F.col("title"), F.col("description"))
     hits = match_phrases(news.select("url", text.alias("_text")), "url", "_text", terms)
     return hits.join(news.select("url", "published", "title"), "url").select("symbol", "url", "published", "title")
+
+
+def extract_headlines(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
+    """The first ``limit`` article cards of every landed page: title, link, summary and time."""
+    from barsmith.operators.pages import headline_cards
+
+    pages = read_table(spark, root, "pages", ["page_id", "url", "html"])
+    return headline_cards(pages, limit).select("page_id", "card", "title", "link", "summary", "published")
+
+
+def extract_article_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every landed page, attached to the ingested news rows by URL as ``full_text``."""
+    from barsmith.operators.pages import article_text, attach_text
+
+    pages = read_table(spark, root, "pages", ["page_id", "url", "html"])
+    texts = article_text(pages)
+    news, _ = news_articles(spark, root)
+    return attach_text(news.select(*NEWS_COLUMNS), texts).select("url", "title", "full_text", "text_source")
