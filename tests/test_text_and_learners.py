@@ -77,3 +77,34 @@ def test_weighted_mean_scales_weights(spark):
     df = spark.createDataFrame([(1.0, 3.0)], "a double, b double")
     assert df.select(weighted_mean(["a", "b"], [1, 3]).alias("m")).first()["m"] == pytest.approx(2.5)
     assert df.select(weighted_mean(["a", "b"]).alias("m")).first()["m"] == pytest.approx(2.0)
+
+
+def test_attention_pooling_matches_numpy(spark):
+    from barsmith.operators.sequences import additive_attention, bilinear_attention
+
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(6, 3))
+    w, b, W = rng.normal(size=3), rng.normal(size=6), rng.normal(size=(3, 3))
+    df = spark.createDataFrame([(x.tolist(),)], "x array<array<double>>")
+    row = bilinear_attention(additive_attention(df, "x", w, b), "x", W.tolist()).first()
+    s = np.tanh(x @ w + b)
+    a = np.exp(s - s.max()) / np.exp(s - s.max()).sum()
+    assert row["additive_pooled"] == pytest.approx(list(a @ x))
+    s2 = x @ W.T @ x[-1]
+    a2 = np.exp(s2 - s2.max()) / np.exp(s2 - s2.max()).sum()
+    assert row["bilinear_pooled"] == pytest.approx(list(a2 @ x))
+
+
+def test_roll_forward_feeds_predictions_back(spark):
+    from pyspark.sql import functions as F
+
+    from barsmith.operators.sequences import roll_forward
+
+    df = spark.createDataFrame([([1.0, 2.0, 3.0], 0.5, [0.6, 0.3])], "h array<double>, b double, w array<double>")
+    got = df.select(roll_forward(F.col("h"), F.col("b"), F.col("w"), 2, 3).alias("p")).first()["p"]
+    hist, want = [1.0, 2.0, 3.0], []
+    for _ in range(3):
+        nxt = 0.5 + 0.6 * hist[-1] + 0.3 * hist[-2]
+        hist.append(nxt)
+        want.append(nxt)
+    assert got == pytest.approx(want)
