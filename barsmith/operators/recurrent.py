@@ -1,0 +1,163 @@
+"""A stacked LSTM regressor in NumPy, trained once per series inside ``applyInPandas``.
+
+Spark supplies the parallelism: each series is one group, its windows are cut
+inside the worker (never materialised as rows), and the fitted weights come
+back as one row per series.  Lower layers return sequences; the top layer's
+last state feeds one dense output.  Training is Adam on mean squared error
+with mini-batches, gradient-norm clipping, and early stopping on the last
+fraction of windows, keeping the best weights.
+"""
+
+from __future__ import annotations
+
+import json
+
+import numpy as np
+
+
+def _sigmoid(z):
+    return 1.0 / (1.0 + np.exp(-np.clip(z, -30, 30)))
+
+
+def _act(z, kind):
+    return np.maximum(z, 0.0) if kind == "relu" else np.tanh(z)
+
+
+def _dact(a, z, kind):
+    return (z > 0).astype(z.dtype) if kind == "relu" else 1.0 - a * a
+
+
+def init_params(n_in: int, units, rng) -> list[np.ndarray]:
+    params, d = [], n_in
+    for h in units:
+        scale = 1.0 / np.sqrt(d + h)
+        W = rng.normal(0.0, scale, (d + h, 4 * h))
+        b = np.zeros(4 * h)
+        b[h:2 * h] = 1.0  # forget-gate bias
+        params += [W, b]
+        d = h
+    params += [rng.normal(0.0, 1.0 / np.sqrt(d), (d, 1)), np.zeros(1)]
+    return params
+
+
+def forward(params, X, units, kind="relu"):
+    """Predictions for windows ``X`` (batch, time, features) and the cache for the backward pass."""
+    caches, seq = [], X
+    for li, h in enumerate(units):
+        W, b = params[2 * li], params[2 * li + 1]
+        B, T, _ = seq.shape
+        hs, cs = np.zeros((B, T + 1, h)), np.zeros((B, T + 1, h))
+        steps = []
+        for t in range(T):
+            xh = np.concatenate([seq[:, t, :], hs[:, t, :]], axis=1)
+            z = xh @ W + b
+            i, f, o = _sigmoid(z[:, :h]), _sigmoid(z[:, h:2 * h]), _sigmoid(z[:, 3 * h:])
+            zg = z[:, 2 * h:3 * h]
+            g = _act(zg, kind)
+            cs[:, t + 1] = f * cs[:, t] + i * g
+            ac = _act(cs[:, t + 1], kind)
+            hs[:, t + 1] = o * ac
+            steps.append((xh, i, f, o, g, zg, ac))
+        caches.append((seq, hs, cs, steps))
+        seq = hs[:, 1:, :]
+    Wd, bd = params[-2], params[-1]
+    last = seq[:, -1, :]
+    return (last @ Wd + bd)[:, 0], (caches, last)
+
+
+def backward(params, cache, err, units, kind="relu"):
+    """Gradients of mean squared error given ``err`` = prediction - target."""
+    caches, last = cache
+    B = err.shape[0]
+    grads = [np.zeros_like(p) for p in params]
+    dy = (2.0 / B) * err[:, None]
+    grads[-2] = last.T @ dy
+    grads[-1] = dy.sum(axis=0)
+    dseq = None
+    dlast = dy @ params[-2].T
+    for li in range(len(units) - 1, -1, -1):
+        h = units[li]
+        W = params[2 * li]
+        seq, hs, cs, steps = caches[li]
+        B, T, D = seq.shape
+        dh_out = np.zeros((B, T, h)) if dseq is None else dseq
+        if li == len(units) - 1:
+            dh_out = np.zeros((B, T, h))
+            dh_out[:, -1, :] = dlast
+        dW, db = np.zeros_like(W), np.zeros(4 * h)
+        dx = np.zeros((B, T, D))
+        dh_next, dc_next = np.zeros((B, h)), np.zeros((B, h))
+        for t in range(T - 1, -1, -1):
+            xh, i, f, o, g, zg, ac = steps[t]
+            dh = dh_out[:, t, :] + dh_next
+            do = dh * ac
+            dc = dc_next + dh * o * _dact(ac, cs[:, t + 1], kind)
+            di, dg, df = dc * g, dc * i, dc * cs[:, t]
+            dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * _dact(g, zg, kind), do * o * (1 - o)],
+                                axis=1)
+            dW += xh.T @ dz
+            db += dz.sum(axis=0)
+            dxh = dz @ W.T
+            dx[:, t, :] = dxh[:, :D]
+            dh_next = dxh[:, D:]
+            dc_next = dc * f
+        grads[2 * li], grads[2 * li + 1] = dW, db
+        dseq = dx
+    return grads
+
+
+def windows(values: np.ndarray, target: np.ndarray, length: int, horizon: int):
+    """Windows of ``length`` rows and the target ``horizon`` rows after each window's last row."""
+    n = len(values) - length - horizon + 1
+    if n <= 0:
+        return np.zeros((0, length, values.shape[1])), np.zeros(0), np.zeros(0, dtype=int)
+    idx = np.arange(n)
+    X = np.stack([values[k:k + length] for k in idx])
+    return X, target[idx + length - 1 + horizon], idx + length - 1 + horizon
+
+
+def train(X, y, units=(128, 64, 32), kind="relu", epochs=100, batch=32, lr=1e-3, patience=10,
+          validation=0.2, clip=1.0, seed=42):
+    """Fit on ``(X, y)``; returns ``(params, best validation loss, epochs run)``."""
+    rng = np.random.default_rng(seed)
+    params = init_params(X.shape[2], units, rng)
+    n_val = max(1, int(len(X) * validation)) if len(X) > 1 else 0
+    Xt, yt, Xv, yv = X[:len(X) - n_val], y[:len(X) - n_val], X[len(X) - n_val:], y[len(X) - n_val:]
+    m = [np.zeros_like(p) for p in params]
+    v = [np.zeros_like(p) for p in params]
+    best, best_params, wait, step, run = np.inf, [p.copy() for p in params], 0, 0, 0
+    for run in range(1, epochs + 1):
+        order = rng.permutation(len(Xt))
+        for s in range(0, len(order), batch):
+            k = order[s:s + batch]
+            pred, cache = forward(params, Xt[k], units, kind)
+            grads = backward(params, cache, pred - yt[k], units, kind)
+            norm = np.sqrt(sum((g * g).sum() for g in grads))
+            if norm > clip:
+                grads = [g * (clip / norm) for g in grads]
+            step += 1
+            for j, g in enumerate(grads):
+                m[j] = 0.9 * m[j] + 0.1 * g
+                v[j] = 0.999 * v[j] + 0.001 * g * g
+                params[j] -= lr * (m[j] / (1 - 0.9 ** step)) / (np.sqrt(v[j] / (1 - 0.999 ** step)) + 1e-7)
+        val = float(np.mean((forward(params, Xv, units, kind)[0] - yv) ** 2)) if n_val else 0.0
+        if val < best - 1e-12:
+            best, best_params, wait = val, [p.copy() for p in params], 0
+        else:
+            wait += 1
+            if wait >= patience:
+                break
+    return best_params, best, run
+
+
+def pack(params) -> tuple[list[float], str]:
+    return np.concatenate([p.ravel() for p in params]).tolist(), json.dumps([list(p.shape) for p in params])
+
+
+def unpack(flat, shapes_json):
+    out, k = [], 0
+    for shape in json.loads(shapes_json):
+        size = int(np.prod(shape))
+        out.append(np.asarray(flat[k:k + size], dtype=float).reshape(shape))
+        k += size
+    return out

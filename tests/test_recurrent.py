@@ -1,0 +1,41 @@
+"""The NumPy LSTM trainer: exact gradients, falling loss, and round trip of packed weights."""
+
+import numpy as np
+import pytest
+
+from barsmith.operators import recurrent as rnn
+
+
+@pytest.mark.parametrize("kind", ["tanh", "relu"])
+def test_gradients_match_finite_differences(kind):
+    rng = np.random.default_rng(0)
+    X, y, units = rng.normal(size=(4, 6, 3)), rng.normal(size=4), (5, 4)
+    params = rnn.init_params(3, units, rng)
+    pred, cache = rnn.forward(params, X, units, kind)
+    grads = rnn.backward(params, cache, pred - y, units, kind)
+
+    def loss(p):
+        return np.mean((rnn.forward(p, X, units, kind)[0] - y) ** 2)
+
+    for j, p in enumerate(params):
+        idx = tuple(int(rng.integers(0, s)) for s in p.shape)
+        plus = [q.copy() for q in params]
+        minus = [q.copy() for q in params]
+        plus[j][idx] += 1e-6
+        minus[j][idx] -= 1e-6
+        assert (loss(plus) - loss(minus)) / 2e-6 == pytest.approx(grads[j][idx], abs=1e-7)
+
+
+def test_training_lowers_validation_loss_and_weights_round_trip():
+    rng = np.random.default_rng(1)
+    series = np.cumsum(rng.normal(size=400)) * 0.01 + 0.5
+    values = np.column_stack([series, series ** 2])
+    X, y, idx = rnn.windows(values, series, 20, 3)
+    assert len(X) == 400 - 20 - 3 + 1 and idx[0] == 22
+    untrained = rnn.init_params(2, (8,), np.random.default_rng(42))
+    base = np.mean((rnn.forward(untrained, X[-75:], (8,), "tanh")[0] - y[-75:]) ** 2)
+    params, best, runs = rnn.train(X, y, units=(8,), kind="tanh", epochs=15, patience=15)
+    assert best < base
+    flat, shapes = rnn.pack(params)
+    again = rnn.unpack(flat, shapes)
+    assert all(np.array_equal(a, b) for a, b in zip(params, again))
