@@ -21,6 +21,29 @@ STORE_KEY = ("symbol", "interval", "ts")
 STORE_PARTITIONS = ("interval", "bucket")
 
 
+# The results of bars_upsert and bars_read_through in SQL (DuckDB dialect), used by the tests.
+NEWEST_VERSION_SQL = """
+SELECT symbol, interval, ts, open, high, low, close, volume, provider, fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, interval, ts
+                               ORDER BY fetched_at DESC NULLS LAST, close DESC NULLS LAST, volume DESC NULLS LAST,
+                                        open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
+                                        provider ASC NULLS LAST) AS k
+  FROM price_bars) WHERE k = 1
+"""
+
+READ_THROUGH_SQL = """
+WITH stored AS (SELECT * FROM price_bars WHERE fetched_at < TIMESTAMP '2024-07-01 00:00:00'),
+landed AS (SELECT * FROM price_bars WHERE fetched_at >= TIMESTAMP '2024-07-01 00:00:00'),
+s AS (SELECT * FROM stored WHERE ts BETWEEN TIMESTAMP '2024-03-01 00:00:00' AND TIMESTAMP '2024-12-31 23:59:59.999999'),
+have AS (SELECT DISTINCT symbol, interval FROM s)
+SELECT symbol, interval, ts, open, high, low, close, volume, provider, fetched_at, 'stored' AS origin FROM s
+UNION ALL
+SELECT l.symbol, l.interval, l.ts, l.open, l.high, l.low, l.close, l.volume, l.provider, l.fetched_at, 'landed'
+FROM landed l ANTI JOIN have USING (symbol, interval)
+WHERE l.ts BETWEEN TIMESTAMP '2024-03-01 00:00:00' AND TIMESTAMP '2024-12-31 23:59:59.999999'
+"""
+
+
 def newest_first() -> list:
     """Version order: latest arrival, then greatest close and volume; the rest only make it deterministic."""
     return [F.col("fetched_at").desc_nulls_last(), F.col("close").desc_nulls_last(),

@@ -11,7 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators import indicators as ind
 from barsmith.operators import summary
-from barsmith.sources.bars import daily_series
+from barsmith.sources.bars import daily_series, daily_series_sql
+
+# The same results in SQL (DuckDB dialect), used by the tests.
+MARKET_SUMMARY_SQL = f"""
+WITH s AS ({daily_series_sql(True)}),
+r AS (
+  SELECT *, close / NULLIF(lag(close) OVER (PARTITION BY symbol ORDER BY ts), 0) - 1 AS r FROM s
+)
+SELECT symbol, count(*)::BIGINT AS bars, avg(close) AS mean_close, max(close) AS max_close,
+       min(close) AS min_close, arg_max(close, ts) AS latest_close,
+       100 * avg(r) AS mean_return_pct, 100 * stddev_samp(r) AS volatility_pct
+FROM r GROUP BY symbol
+"""
+
+SMA_SQL = f"""
+WITH s AS ({daily_series_sql()})
+SELECT symbol, ts,
+""" + ",\n".join(
+    f"  CASE WHEN count(close) OVER w{n} = {n} THEN avg(close) OVER w{n} END AS sma_{n}" for n in (5, 10, 20, 50, 200)
+) + "\nFROM s WINDOW " + ", ".join(
+    f"w{n} AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    for n in (5, 10, 20, 50, 200))
 
 
 def market_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -21,7 +21,7 @@ from barsmith.operators import returns as rt
 from barsmith.operators import targets as tg
 from barsmith.operators.indicators import _add
 from barsmith.operators.neighbors import knn_vote
-from barsmith.sources.bars import daily_series
+from barsmith.sources.bars import daily_series, daily_series_sql
 
 SMA_PERIODS = (5, 10, 20, 50, 200)
 DISTANCE_COLUMNS = tuple(f"dist_sma_{n}" for n in SMA_PERIODS)
@@ -79,6 +79,45 @@ def select_by_variance(spark: SparkSession, root: str, top_n: int = 20) -> DataF
     return rank_by_variance(candidate_features(spark, root), CANDIDATES, top_n)
 
 
+# knn_predict in SQL (DuckDB dialect) by brute force over all training rows, used by the tests.
+KNN_PREDICT_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+d AS (
+  SELECT symbol, ts, close, close - lag(close) OVER w AS delta, lag(close) OVER w AS c1,
+         lag(close, 10) OVER w AS c10, lead(close, 5) OVER w AS c5
+  FROM s WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+),
+g AS (
+  SELECT *, CASE WHEN delta IS NULL THEN NULL WHEN delta > 0 THEN delta ELSE 0 END AS gain,
+            CASE WHEN delta IS NULL THEN NULL WHEN delta < 0 THEN -delta ELSE 0 END AS loss
+  FROM d
+),
+m AS (
+  SELECT *, CASE WHEN count(gain) OVER w14 = 14 THEN avg(gain) OVER w14 END AS gm,
+            CASE WHEN count(loss) OVER w14 = 14 THEN avg(loss) OVER w14 END AS lm
+  FROM g WINDOW w14 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+),
+f AS (
+  SELECT symbol, ts, CASE WHEN gm + lm > 0 THEN gm / (gm + lm) END AS rsi,
+         close / NULLIF(c1, 0) - 1 AS return_1d, close / NULLIF(c10, 0) - 1 AS momentum_10,
+         CASE WHEN c5 / NULLIF(close, 0) - 1 > 0 THEN 1 ELSE 0 END AS y
+  FROM m
+),
+c AS (SELECT * FROM f WHERE rsi IS NOT NULL AND return_1d IS NOT NULL AND momentum_10 IS NOT NULL),
+t AS (SELECT * FROM c WHERE ts < TIMESTAMP '2024-01-01'),
+q AS (SELECT * FROM c WHERE ts >= TIMESTAMP '2024-01-01' AND ts < TIMESTAMP '2025-01-01'),
+p AS (
+  SELECT q.symbol, q.ts, t.y,
+         row_number() OVER (PARTITION BY q.symbol, q.ts
+                            ORDER BY (q.rsi - t.rsi) ^ 2 + (q.return_1d - t.return_1d) ^ 2
+                                     + (q.momentum_10 - t.momentum_10) ^ 2, t.symbol, t.ts) AS r
+  FROM q, t
+)
+SELECT symbol, ts, CASE WHEN sum(y) >= 3 THEN 1 ELSE 0 END::INTEGER AS prediction
+FROM p WHERE r <= 5 GROUP BY symbol, ts
+"""
+
+
 def knn_predict(spark: SparkSession, root: str, k: int = 5, split: str = "2024-01-01",
                 until: str = "2025-01-01") -> DataFrame:
     """5-day direction of each bar from ``split`` to ``until`` by vote of its ``k`` nearest earlier bars.

@@ -9,7 +9,7 @@ from barsmith.functions.windows import series
 from barsmith.operators import returns as rt
 from barsmith.operators import summary
 from barsmith.operators import timeseries as tsops
-from barsmith.sources.bars import OHLCV, daily_series, read_bars
+from barsmith.sources.bars import OHLCV, daily_series, daily_series_sql, read_bars
 
 
 def lag_features(spark: SparkSession, root: str) -> DataFrame:
@@ -59,6 +59,19 @@ def calendar_features(spark: SparkSession, root: str) -> DataFrame:
     return out.drop("close")
 
 
+# The results of series_extent and latest_rows in SQL (DuckDB dialect), used by the tests.
+SERIES_EXTENT_SQL = """
+SELECT symbol, interval, min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT ts)::BIGINT AS bars
+FROM price_bars GROUP BY symbol, interval
+"""
+
+LATEST_ROWS_SQL = f"""
+WITH s AS ({daily_series_sql(True)}),
+r AS (SELECT symbol, ts, close, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC)::INTEGER AS rank FROM s)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+
 def series_extent(spark: SparkSession, root: str) -> DataFrame:
     """First and last bar time and distinct bar count per symbol and interval, over all landed rows."""
     bars = read_bars(spark, root, ("symbol", "interval", "ts"))
