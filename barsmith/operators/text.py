@@ -170,12 +170,21 @@ def valence_scores(items: DataFrame, id_col: str, text: Column, lexicon: DataFra
         "_first": F.min("_p").over(Window.partitionBy(id_col, "_w")),
         "_but": F.min(F.when(F.col("_w") == "but", F.col("_p"))).over(Window.partitionBy(id_col)),
     })
-    boost = _lit_map(BOOSTERS)
+    # Booster increments by set membership: a hash-set test per token, where a
+    # literal map would be scanned entry by entry.
+    incr = [k for k, v in BOOSTERS.items() if v > 0]
+    decr = [k for k, v in BOOSTERS.items() if v < 0]
+
+    def boost_of(word: Column) -> Column:
+        return F.when(word.isin(*incr), F.lit(B_INCR)).when(word.isin(*decr), F.lit(B_DECR))
+
+    def is_booster(word: Column) -> Column:
+        return F.coalesce(word.isin(*BOOSTERS), F.lit(False))
     w0, w1, w2, w3, n1, n2 = (F.col(c) for c in ("_w", "_w1", "_w2", "_w3", "_n1", "_n2"))
 
     def step(v: Column, wk: Column, ink: Column, scale: float) -> tuple[Column, Column]:
         applies = wk.isNotNull() & ~F.coalesce(ink, F.lit(False))
-        b = F.coalesce(boost[wk], F.lit(0.0))
+        b = F.coalesce(boost_of(wk), F.lit(0.0))
         s = F.when(v < 0, -b).otherwise(b) * scale
         return applies, v + s
 
@@ -200,7 +209,7 @@ def valence_scores(items: DataFrame, id_col: str, text: Column, lexicon: DataFra
     v2 = F.coalesce(idiom, F.col("_v2a"))
     v2 = F.coalesce(idioms[F.concat(w0, sp, n1)], v2)
     v2 = F.coalesce(idioms[F.concat(w0, sp, n1, sp, n2)], v2)
-    bigram = F.coalesce(boost[F.concat(w3, sp, w2)], boost[F.concat(w2, sp, w1)]).isNotNull()
+    bigram = is_booster(F.concat(w3, sp, w2)) | is_booster(F.concat(w2, sp, w1))
     v2 = F.when(bigram, v2 + B_DECR).otherwise(v2)
     df = _layer(df, {"_v2": F.when(a2, v2).otherwise(v)})
     v = F.col("_v2")
@@ -208,7 +217,7 @@ def valence_scores(items: DataFrame, id_col: str, text: Column, lexicon: DataFra
     least = F.coalesce(w1 == "least", F.lit(False)) & not_in1
     v = (F.when(w2.isNotNull() & least, F.when(~_is(w2, "at", "very"), v * N_SCALAR).otherwise(v))
          .when(w1.isNotNull() & least, v * N_SCALAR).otherwise(v))
-    skip = F.coalesce(boost[w0].isNotNull(), F.lit(False)) | ((w0 == "kind") & F.coalesce(n1 == "of", F.lit(False)))
+    skip = is_booster(w0) | ((w0 == "kind") & F.coalesce(n1 == "of", F.lit(False)))
     df = _layer(df, {"_val": F.when(skip | F.col("_lv").isNull(), F.lit(0.0)).otherwise(v)})
     # Every occurrence of a word takes the value computed at its first occurrence.
     first = F.first(F.when(F.col("_p") == F.col("_first"), F.col("_val")), ignorenulls=True).over(

@@ -89,3 +89,22 @@ def test_lexicon_override_priority(spark):
         "term string, valence double, list_name string")
     got = {r["term"]: (r["valence"], r["origin"]) for r in tx.lexicon_override(terms).collect()}
     assert got == {"squeeze": (-2.1, "finance_negative"), "rally": (2.3, "finance_positive"), "calm": (0.7, "base")}
+
+
+def test_booster_and_dampener_rules(spark):
+    import math
+
+    from barsmith.operators.text import valence_scores
+
+    lex = spark.createDataFrame([("good", 1.9)], "term string, valence double")
+    items = spark.createDataFrame([(1, "very good"), (2, "barely good"), (3, "not very good"), (4, "good")],
+                                  "id int, text string")
+    got = {r["id"]: r["compound"] for r in valence_scores(items, "id", F.col("text"), lex).collect()}
+
+    def compound(s):
+        return round(s / math.sqrt(s * s + 15), 4)
+
+    assert got[1] == compound(1.9 + 0.293)
+    assert got[2] == compound(1.9 - 0.293)
+    assert got[3] == compound((1.9 + 0.293) * -0.74)
+    assert got[4] == compound(1.9)
