@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsmith.session import checkpointed
+
 MAX_ROUNDS = 64
 
 
@@ -29,7 +31,7 @@ def reply_depth(comments: DataFrame, id_col: str = "comment_id", parent_col: str
         F.lit(1).alias("acc"),
         (~F.coalesce(parent.startswith(post_prefix) | parent.startswith(comment_prefix), F.lit(False))).alias("dead"),
     )
-    state = state.checkpoint()
+    state = checkpointed(state)
     for _ in range(MAX_ROUNDS):
         if state.where(F.col("anc").isNotNull() & ~F.col("dead")).limit(1).count() == 0:
             break
@@ -43,6 +45,7 @@ def reply_depth(comments: DataFrame, id_col: str = "comment_id", parent_col: str
             F.when(moving & found, F.col("t_anc")).when(moving, F.lit(None)).otherwise(F.col("anc")).alias("anc"),
             F.when(moving & found, F.col("acc") + F.col("t_acc")).otherwise(F.col("acc")).alias("acc"),
             (F.col("dead") | (moving & ~found) | (moving & F.coalesce(F.col("t_dead"), F.lit(False)))).alias("dead"),
-        ).checkpoint()
+        )
+        state = checkpointed(state)
     depth = F.when(~F.col("dead") & F.col("anc").isNull(), F.col("acc"))
     return state.select(F.col("id").alias(id_col), depth.cast("int").alias("depth"))

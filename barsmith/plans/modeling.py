@@ -21,6 +21,7 @@ from barsmith.operators import returns as rt
 from barsmith.operators import targets as tg
 from barsmith.operators.indicators import _add
 from barsmith.operators.neighbors import knn_vote
+from barsmith.session import checkpointed
 from barsmith.sources.bars import daily_series, daily_series_sql
 
 SMA_PERIODS = (5, 10, 20, 50, 200)
@@ -131,7 +132,7 @@ def knn_predict(spark: SparkSession, root: str, k: int = 5, split: str = "2024-0
     df = tg.forward_targets(df, 5)
     df = df.select("symbol", "ts", (F.col("rsi_14") / 100).alias("rsi"), "return_1d", "momentum_10",
                    "target_5d_direction").where(F.col("target_5d_direction").isNotNull())
-    df = df.checkpoint(eager=True)
+    df = checkpointed(df)
     lo, hi = F.lit(split).cast("timestamp_ntz"), F.lit(until).cast("timestamp_ntz")
     train = df.where(F.col("ts") < lo)
     queries = df.where((F.col("ts") >= lo) & (F.col("ts") < hi))

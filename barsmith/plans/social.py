@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.text import clean_text as clean_text_col
 from barsmith.operators import text as tx
 from barsmith.sources import social as src
+from barsmith.session import checkpointed
 from barsmith.store import write_table
 
 KEYWORD_COLUMNS = ("mentioned_symbols", "positive_keywords", "negative_keywords", "positive_keyword_count",
@@ -110,7 +111,8 @@ def social_items(spark: SparkSession, root: str) -> DataFrame:
 
 def social_sentiment(spark: SparkSession, root: str, table: str | None = "sentiment_social") -> DataFrame:
     """One scored row per social item and mentioned symbol; stored as the social sentiment table."""
-    items = social_items(spark, root).withColumn("_uid", F.concat_ws(":", "source", "item_id"))
+    # Scored and joined back: materialised once instead of computed twice.
+    items = checkpointed(social_items(spark, root).withColumn("_uid", F.concat_ws(":", "source", "item_id")))
     lex = tx.lexicon_override(src.sentiment_terms(spark, root))
     scores = tx.valence_scores(items, "_uid", F.col("text"), lex, prefix="text_")
     out = (items.join(scores, "_uid", "inner")

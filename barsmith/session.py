@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock, adaptive execution, Arrow.
 JOB_CONF = {
@@ -32,6 +32,17 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
     return spark
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, with its lineage cut.
+
+    Used where a job reads one intermediate result several times or loops,
+    so that the intermediate is computed once and a lost executor recomputes
+    only from the checkpoint.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def apply_job_conf(spark: SparkSession) -> None:
     """Apply the runtime SQL settings the jobs need to an existing session."""
     for key, value in JOB_CONF.items():
@@ -41,6 +52,7 @@ def apply_job_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
         except Exception:
             pass
+    ensure_checkpoint_dir(spark)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

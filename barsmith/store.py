@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsmith.session import ensure_checkpoint_dir
+from barsmith.session import checkpointed, ensure_checkpoint_dir
 
 MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists", "overwrite": "overwrite",
          "errorifexists": "errorifexists", "ignore": "ignore"}
@@ -134,7 +134,7 @@ def merge_latest(rows: DataFrame, name: str, schema: str, key: Sequence[str], or
     # spreads over many tasks instead of landing in one.
     w = Window.partitionBy(*key).orderBy(*order)
     merged = both.withColumn("_k", F.row_number().over(w)).where(F.col("_k") == 1).select(*columns)
-    merged = merged.checkpoint(eager=True)
+    merged = checkpointed(merged)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(table_location(spark, name)))
     if batch_id is not None:

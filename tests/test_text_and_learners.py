@@ -108,3 +108,22 @@ def test_roll_forward_feeds_predictions_back(spark):
         hist.append(nxt)
         want.append(nxt)
     assert got == pytest.approx(want)
+
+
+def test_sentiment_by_day_fills_every_calendar_day(spark):
+    import datetime as dt
+
+    from barsmith.operators.sentiment import sentiment_by_day
+
+    t = dt.datetime
+    # Made-up scores: a gap of two empty days, a repeated day, a one-day symbol, and a null score.
+    scores = spark.createDataFrame([
+        ("AAA", t(2024, 1, 1, 9), 0.5), ("AAA", t(2024, 1, 1, 15), -0.1), ("AAA", t(2024, 1, 4, 10), 0.2),
+        ("BBB", t(2024, 2, 29, 23), 0.7), ("BBB", t(2024, 2, 29, 1), None),
+    ], "symbol string, ts timestamp_ntz, compound double")
+    got = sentiment_by_day(scores).orderBy("symbol", "day").toPandas()
+    assert [str(d) for d in got.day] == ["2024-01-01", "2024-01-02", "2024-01-03", "2024-01-04", "2024-02-29"]
+    assert list(got["count"]) == [2, 0, 0, 1, 1]
+    assert got["mean"][0] == pytest.approx(0.2) and np.isnan(got["mean"][1]) and got["mean"][3] == pytest.approx(0.2)
+    assert got["std"][0] == pytest.approx(np.std([0.5, -0.1], ddof=1))
+    assert list(got["std"][1:]) == [0.0, 0.0, 0.0, 0.0]
