@@ -60,7 +60,10 @@ def symbol_candidates(col: Column, max_len: int = 12) -> Column:
 
     def per_run(r: Column) -> Column:
         starts = F.filter(F.sequence(one, F.length(r)), lambda k: (k == 1) | is_sep(r, k - 1))
-        return F.flatten(F.transform(starts, lambda k: from_start(r, k)))
+        split = F.flatten(F.transform(starts, lambda k: from_start(r, k)))
+        # Most runs hold no separator: their only candidate is the run itself.
+        plain = F.when(F.length(r) <= max_len, F.array(F.upper(r))).otherwise(F.array().cast("array<string>"))
+        return F.when(r.contains(".") | r.contains("^"), split).otherwise(plain)
 
     return F.array_distinct(F.flatten(F.transform(runs, per_run)))
 

@@ -68,13 +68,17 @@ def _lit_map(d: dict) -> Column:
 # ---------------------------------------------------------------- matching
 
 def match_terms(items: DataFrame, id_col: str, text: Column, dictionary: DataFrame,
-                max_len: int = 12) -> DataFrame:
+                max_len: int | None = None) -> DataFrame:
     """Per item, the dictionary entries found in ``text``.
 
     ``dictionary`` has ``key`` (upper case), ``kind`` and ``value``.  Returns
     ``(id_col, kind, value)`` for each distinct hit.  Only hits leave the
-    explode, so the shuffle after the join is small.
+    explode, so the shuffle after the join is small.  Candidates are as long
+    as the longest key (one small aggregate of the dictionary) unless
+    ``max_len`` is given.
     """
+    if max_len is None:
+        max_len = dictionary.agg(F.max(F.length("key"))).first()[0] or 1
     cands = items.select(id_col, F.explode(symbol_candidates(text, max_len)).alias("key"))
     hits = cands.join(broadcast_if_small(dictionary), "key", "inner")
     return hits.select(id_col, "kind", "value").distinct()
