@@ -84,3 +84,14 @@ def parse_iso_utc(col: Column) -> Column:
     iso = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)$"
     ok = F.coalesce(col.rlike(iso), F.lit(False))
     return F.when(ok, col.try_cast("timestamp")).cast("timestamp_ntz")
+
+
+def join_list(col: Column, sep: str = ",") -> Column:
+    """A list column as ``sep``-joined text, for sinks without array types; null and empty lists give ``''``."""
+    return F.coalesce(F.array_join(col, sep), F.lit(""))
+
+
+def split_list(col: Column, sep: str = ",") -> Column:
+    """Text written by ``join_list`` back to a list; null or empty text gives an empty list."""
+    empty = F.array().cast("array<string>")
+    return F.when(F.coalesce(F.length(col), F.lit(0)) == 0, empty).otherwise(F.split(col, F.lit(sep), -1))

@@ -94,6 +94,11 @@ def log_ratio(x: Column, base: Column) -> Column:
     return F.when(r > 0, F.log(r))
 
 
+def finite_or_null(x: Column) -> Column:
+    """``x`` when it is a finite number; NaN and infinities become null."""
+    return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+
+
 def floor_at(x: Column, lo: float) -> Column:
     """Raise values below ``lo`` to ``lo``; null stays null (``greatest`` would not)."""
     return F.when(x < lo, F.lit(lo)).otherwise(x)

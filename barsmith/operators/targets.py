@@ -50,6 +50,25 @@ def sequence_windows(df: DataFrame, features: Sequence[str] = ("open", "high", "
     return out.select(*keys, F.col("_yts").alias(ts), F.col("_x").alias("x"), F.col("_y").alias("y"))
 
 
+def multistep_windows(df: DataFrame, features: Sequence[str] = ("open", "high", "low", "close", "volume"),
+                      length: int = 60, horizon: int = 5, target: str = "close", keys: Sequence[str] = KEYS,
+                      ts: str = TS) -> DataFrame:
+    """Input windows of ``length`` rows labelled with the next ``horizon`` values of ``target``.
+
+    ``y`` is ``array<double>`` of the rows after the window's last row, and
+    ``ts`` the window's last time; a series of N rows gives
+    ``N - length - horizon + 1`` samples.
+    """
+    w = series(keys, ts)
+    vec = F.array(*[F.col(c).cast("double") for c in features])
+    ahead = w.rowsBetween(1, horizon)
+    df = _add(df, {"_rn": row_index(keys, ts), "_x": F.collect_list(vec).over(w.rowsBetween(-(length - 1), 0)),
+                   "_y": F.collect_list(F.col(target).cast("double")).over(ahead),
+                   "_n": F.count(F.lit(1)).over(ahead)})
+    out = df.where((F.col("_rn") >= length - 1) & (F.col("_n") == horizon) & (F.size("_y") == horizon))
+    return out.select(*keys, ts, F.col("_x").alias("x"), F.col("_y").alias("y"))
+
+
 def chronological_split(df: DataFrame, validation: float = 0.2, keys: Sequence[str] = KEYS,
                         ts: str = TS) -> DataFrame:
     """``role``: the first ``floor(n*(1-validation))`` rows of each series train, the rest validate."""

@@ -89,6 +89,23 @@ def scan_time_range(spark: SparkSession, name: str, start=None, end=None, ts: st
     return df
 
 
+def run_query(spark: SparkSession, sql: str, tables: Sequence[str] = (), args: dict | None = None) -> DataFrame:
+    """Run ``sql`` with named parameters (``:name`` markers bound from ``args``) over stored tables.
+
+    Each name in ``tables`` is registered as a temporary view of the stored
+    table first, so the statement can use the names as they are.
+    """
+    for name in tables:
+        read_stored(spark, name).createOrReplaceTempView(name)
+    return spark.sql(sql, args=args or {})
+
+
+def count_stored(spark: SparkSession, name: str, condition: str | None = None) -> int:
+    """Rows of stored table ``name``, optionally only those meeting the SQL ``condition``."""
+    df = read_stored(spark, name)
+    return (df.where(condition) if condition else df).count()
+
+
 def _hash_bucket(cols: Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
