@@ -2,9 +2,10 @@
 
 The store holds one row per ``(symbol, interval, ts)``: the newest version
 (latest ``fetched_at``, ties to the greatest close, then volume).  It is a
-Parquet table partitioned by ``interval`` and a hash bucket of ``symbol``, so
-a batch rewrites only the buckets it touches and a symbol's rows stay
-together for range reads.
+Parquet table partitioned by ``interval`` and the month of ``ts``: new bars
+land in the latest months, so a batch rewrites only the months it touches
+(late rows add a few more), and date-range reads prune whole months.  Files
+are sorted by symbol and time, so a read of one symbol skips row groups.
 """
 
 from __future__ import annotations
@@ -13,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.sources.bars import BAR_COLUMNS, read_bars
-from barsmith.store import _hash_bucket, create_keyed_table, merge_latest, read_stored, record_batch, table_location, write_table
+from barsmith.store import create_keyed_table, merge_latest, read_stored, record_batch, table_location, write_table
 
 STORE_SCHEMA = ("symbol STRING, ts TIMESTAMP_NTZ, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, "
-                "volume BIGINT, provider STRING, fetched_at TIMESTAMP_NTZ, interval STRING, bucket INT")
+                "volume BIGINT, provider STRING, fetched_at TIMESTAMP_NTZ, interval STRING, month DATE")
 STORE_KEY = ("symbol", "interval", "ts")
-STORE_PARTITIONS = ("interval", "bucket")
+STORE_PARTITIONS = ("interval", "month")
 
 
 # The results of bars_upsert and bars_read_through in SQL (DuckDB dialect), used by the tests.
@@ -56,11 +57,11 @@ def newest_first() -> list:
 SPLIT_AT = "2024-07-01 00:00:00"
 
 
-def with_bucket(bars: DataFrame, buckets: int) -> DataFrame:
-    return bars.withColumn("bucket", _hash_bucket(["symbol"], buckets))
+def with_month(bars: DataFrame) -> DataFrame:
+    return bars.withColumn("month", F.trunc(F.to_date("ts"), "month"))
 
 
-def upsert_bars(batch: DataFrame, table: str, batch_id: str | None = None, buckets: int = 64) -> bool:
+def upsert_bars(batch: DataFrame, table: str, batch_id: str | None = None) -> bool:
     """Merge landed ``batch`` rows into the bar store ``table`` (created when absent).
 
     The newest version of each bar wins and a null in it stays null.  See
@@ -68,20 +69,21 @@ def upsert_bars(batch: DataFrame, table: str, batch_id: str | None = None, bucke
     """
     spark = batch.sparkSession
     create_keyed_table(spark, table, STORE_SCHEMA, STORE_PARTITIONS)
-    rows = with_bucket(batch.select(*BAR_COLUMNS), buckets)
+    rows = with_month(batch.select(*BAR_COLUMNS))
     return merge_latest(rows, table, STORE_SCHEMA, STORE_KEY, newest_first(), STORE_PARTITIONS, batch_id)
 
 
-def build_store(bars: DataFrame, table: str, batch_id: str = "initial", buckets: int = 64) -> DataFrame:
+def build_store(bars: DataFrame, table: str, batch_id: str = "initial") -> DataFrame:
     """Replace the bar store ``table`` with the newest version of each bar in ``bars``.
 
     Starts a new record of applied batches holding ``batch_id``.
     """
     spark = bars.sparkSession
     w = Window.partitionBy(*STORE_KEY).orderBy(*newest_first())
-    winners = with_bucket(bars.select(*BAR_COLUMNS), buckets).withColumn("_k", F.row_number().over(w))
+    winners = with_month(bars.select(*BAR_COLUMNS)).withColumn("_k", F.row_number().over(w))
     winners = winners.where(F.col("_k") == 1).drop("_k")
     (winners.select(*[c.split()[0] for c in STORE_SCHEMA.split(", ")])
+     .sortWithinPartitions(*STORE_PARTITIONS, "symbol", "ts")
      .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*STORE_PARTITIONS)
      .parquet(table_location(spark, table)))
     record_batch(spark, table, batch_id, bars.count(), mode="replace")

@@ -106,10 +106,6 @@ def count_stored(spark: SparkSession, name: str, condition: str | None = None) -
     return (df.where(condition) if condition else df).count()
 
 
-def _hash_bucket(cols: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
-
-
 BATCH_LOG_SCHEMA = "batch_id STRING, rows BIGINT, applied_at TIMESTAMP_NTZ"
 
 
@@ -151,7 +147,9 @@ def merge_latest(rows: DataFrame, name: str, schema: str, key: Sequence[str], or
     # spreads over many tasks instead of landing in one.
     w = Window.partitionBy(*key).orderBy(*order)
     merged = both.withColumn("_k", F.row_number().over(w)).where(F.col("_k") == 1).select(*columns)
-    merged = checkpointed(merged)
+    # Sorted by partition then key within each task, so each task writes its
+    # partitions one after another and files are ordered for range reads.
+    merged = checkpointed(merged.sortWithinPartitions(*partition_by, *key))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(table_location(spark, name)))
     if batch_id is not None:

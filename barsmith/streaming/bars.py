@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barsmith.plans.bar_store import upsert_bars
 
 
-def upsert_bars_stream(stream: DataFrame, table: str, checkpoint: str, buckets: int = 64,
+def upsert_bars_stream(stream: DataFrame, table: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Merge each micro-batch of landed bars into the bar store ``table``; the newest version wins.
 
@@ -16,7 +16,7 @@ def upsert_bars_stream(stream: DataFrame, table: str, checkpoint: str, buckets:
     micro-batches in the store's record of applied batches.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_bars(batch, table, batch_id=f"{checkpoint}#{batch_id}", buckets=buckets)
+        upsert_bars(batch, table, batch_id=f"{checkpoint}#{batch_id}")
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
