@@ -14,9 +14,38 @@ from barsmith.operators import metrics as mt
 from barsmith.operators import returns as rt
 from barsmith.operators import targets as tg
 from barsmith.operators.indicators import _add
-from barsmith.sources.bars import OHLCV, daily_series
+from barsmith.sources.bars import OHLCV, daily_series, daily_series_sql
 from barsmith.store import write_table
 
+# The results of forward_targets, chronological_split and time_series_folds in SQL (DuckDB dialect).
+FORWARD_TARGETS_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+r AS (SELECT symbol, ts, close, lead(close, 5) OVER w / NULLIF(close, 0) - 1 AS target_5d_return,
+             close / NULLIF(lag(close, 5) OVER w, 0) - 1 AS r5
+      FROM s WINDOW w AS (PARTITION BY symbol ORDER BY ts)),
+v AS (SELECT *, CASE WHEN count(r5) OVER f = 5 THEN stddev_samp(r5) OVER f END AS target_5d_volatility
+      FROM r WINDOW f AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 1 FOLLOWING AND 5 FOLLOWING))
+SELECT symbol, ts, target_5d_return, (CASE WHEN target_5d_return > 0 THEN 1 ELSE 0 END)::INTEGER AS target_5d_direction,
+       target_5d_volatility
+FROM v
+"""
+
+CHRONOLOGICAL_SPLIT_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+r AS (SELECT symbol, ts, row_number() OVER (PARTITION BY symbol ORDER BY ts) - 1 AS i,
+             count(*) OVER (PARTITION BY symbol) AS n FROM s)
+SELECT symbol, ts, CASE WHEN i < floor(n * 0.8) THEN 'train' ELSE 'validate' END AS role FROM r
+"""
+
+TIME_SERIES_FOLDS_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+r AS (SELECT symbol, ts, row_number() OVER (PARTITION BY symbol ORDER BY ts) - 1 AS i,
+             count(*) OVER (PARTITION BY symbol) // 6 AS b, count(*) OVER (PARTITION BY symbol) AS n FROM s),
+f AS (SELECT r.*, k::INTEGER AS fold FROM r, range(5) t(k) WHERE b > 0)
+SELECT symbol, ts, fold, CASE WHEN i < n - (5 - fold) * b THEN 'train' ELSE 'test' END AS role
+FROM f WHERE i < n - (4 - fold) * b
+"""
+
 
 def forward_targets(spark: SparkSession, root: str) -> DataFrame:
     s = daily_series(spark, root, columns=("close",))

@@ -10,7 +10,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators import price_features as pf
-from barsmith.sources.bars import bar_series, daily_series, read_bars
+from barsmith.sources.bars import bar_series, daily_series, daily_series_sql, read_bars
+
+
+# The results of momentum, volume_ma and sma_distance in SQL (DuckDB dialect), used by the tests.
+MOMENTUM_SQL = f"""
+WITH s AS ({daily_series_sql()})
+SELECT symbol, ts, close / NULLIF(lag(close, 10) OVER w, 0) - 1 AS momentum_10,
+       close / NULLIF(lag(close, 20) OVER w, 0) - 1 AS momentum_20
+FROM s WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+"""
+
+VOLUME_MA_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+m AS (SELECT symbol, ts, volume::DOUBLE AS v,
+""" + ",\n".join(
+    f"  CASE WHEN count(volume) OVER w{n} = {n} THEN avg(volume::DOUBLE) OVER w{n} END AS volume_sma_{n}"
+    for n in (5, 10, 20)) + "\n  FROM s WINDOW " + ", ".join(
+    f"w{n} AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)" for n in (5, 10, 20)
+) + """)
+SELECT symbol, ts, volume_sma_5, v / NULLIF(volume_sma_5, 0) AS volume_ratio_5, volume_sma_10,
+       v / NULLIF(volume_sma_10, 0) AS volume_ratio_10, volume_sma_20, v / NULLIF(volume_sma_20, 0) AS volume_ratio_20,
+       100 * (volume_sma_5 - volume_sma_10) / NULLIF(volume_sma_10, 0) AS volume_oscillator
+FROM m
+"""
+
+SMA_DISTANCE_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+m AS (SELECT symbol, ts, close,
+""" + ",\n".join(
+    f"  CASE WHEN count(close) OVER w{n} = {n} THEN avg(close) OVER w{n} END AS sma_{n}" for n in (5, 10, 20, 50, 200)
+) + "\n  FROM s WINDOW " + ", ".join(
+    f"w{n} AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    for n in (5, 10, 20, 50, 200)) + """)
+SELECT symbol, ts, """ + ", ".join(
+    f"sma_{n}, (close - sma_{n}) / NULLIF(sma_{n}, 0) AS dist_sma_{n}" for n in (5, 10, 20, 50, 200)) + """
+FROM m
+"""
 
 HLC = ("high", "low", "close")
 HLCV = ("high", "low", "close", "volume")

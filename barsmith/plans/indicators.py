@@ -13,7 +13,38 @@ from barsmith.operators import indicators as ind
 from barsmith.operators import summary
 from barsmith.sources.bars import daily_series, daily_series_sql
 
-# The same results in SQL (DuckDB dialect), used by the tests.
+# The results of rsi, bollinger, obv, market_summary and sma in SQL (DuckDB
+# dialect), used by the tests.
+RSI_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+d AS (SELECT symbol, ts, close - lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS delta FROM s),
+g AS (SELECT symbol, ts, CASE WHEN delta IS NULL THEN NULL WHEN delta > 0 THEN delta ELSE 0 END AS gain,
+             CASE WHEN delta IS NULL THEN NULL WHEN delta < 0 THEN -delta ELSE 0 END AS loss FROM d),
+m AS (SELECT symbol, ts, CASE WHEN count(gain) OVER w = 14 THEN avg(gain) OVER w END AS gm,
+             CASE WHEN count(loss) OVER w = 14 THEN avg(loss) OVER w END AS lm
+      FROM g WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW))
+SELECT symbol, ts, CASE WHEN gm + lm > 0 THEN 100 * gm / (gm + lm) END AS rsi_14 FROM m
+"""
+
+BOLLINGER_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+m AS (SELECT symbol, ts, close, CASE WHEN count(close) OVER w = 20 THEN avg(close) OVER w END AS mid,
+             CASE WHEN count(close) OVER w = 20 THEN stddev_samp(close) OVER w END AS sd
+      FROM s WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW))
+SELECT symbol, ts, mid AS bb_middle, mid + 2 * sd AS bb_upper, mid - 2 * sd AS bb_lower,
+       (4 * sd) / NULLIF(mid, 0) AS bb_bandwidth, (close - (mid - 2 * sd)) / NULLIF(4 * sd, 0) AS bb_percent_b
+FROM m
+"""
+
+OBV_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+d AS (SELECT symbol, ts, close, coalesce(volume, 0) AS v, lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS prev,
+             row_number() OVER (PARTITION BY symbol ORDER BY ts) AS rn FROM s)
+SELECT symbol, ts, sum(CASE WHEN rn = 1 THEN v WHEN close > prev THEN v WHEN close < prev THEN -v ELSE 0 END)
+       OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DOUBLE AS obv
+FROM d
+"""
+
 MARKET_SUMMARY_SQL = f"""
 WITH s AS ({daily_series_sql(True)}),
 r AS (

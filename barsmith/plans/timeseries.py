@@ -12,6 +12,18 @@ from barsmith.operators import timeseries as tsops
 from barsmith.sources.bars import OHLCV, daily_series, daily_series_sql, read_bars
 
 
+# lag_features in SQL (DuckDB dialect), used by the tests.
+LAG_FEATURES_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+r AS (SELECT symbol, ts, close, volume, close / NULLIF(lag(close) OVER w, 0) - 1 AS return_1d
+      FROM s WINDOW w AS (PARTITION BY symbol ORDER BY ts))
+SELECT symbol, ts, """ + ", ".join(
+    f"lag({c}, {k}) OVER w AS {c}_lag_{k}" for c in ("close", "volume", "return_1d") for k in (1, 5, 10, 20)
+) + """
+FROM r WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+"""
+
+
 def lag_features(spark: SparkSession, root: str) -> DataFrame:
     s = rt.with_daily_return(daily_series(spark, root, columns=("close", "volume")))
     out = tsops.lag_features(s, ("close", "volume", "return_1d"))
