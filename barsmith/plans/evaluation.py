@@ -47,6 +47,29 @@ FROM f WHERE i < n - (4 - fold) * b
 """
 
 
+STAND_IN_SQL = f"""
+WITH s AS ({daily_series_sql()})
+SELECT * FROM (SELECT symbol, ts, close AS actual, lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS predicted FROM s)
+WHERE predicted IS NOT NULL
+"""
+
+REGRESSION_METRICS_SQL = f"""
+WITH p AS ({STAND_IN_SQL})
+SELECT symbol, count(*)::BIGINT AS n, avg((actual - predicted) ^ 2) AS mse, sqrt(avg((actual - predicted) ^ 2)) AS rmse,
+       avg(abs(actual - predicted)) AS mae,
+       1 - sum((actual - predicted) ^ 2) / NULLIF(var_pop(actual) * count(*), 0) AS r2,
+       avg(CASE WHEN actual <> 0 THEN abs(actual - predicted) / abs(actual) END) AS mape
+FROM p GROUP BY symbol
+"""
+
+PREDICTION_ERROR_SQL = f"""
+WITH p AS ({STAND_IN_SQL})
+SELECT symbol, ts, actual, predicted, abs(actual - predicted) AS error, predicted - abs(actual - predicted) AS lower,
+       predicted + abs(actual - predicted) AS upper
+FROM p
+"""
+
+
 def forward_targets(spark: SparkSession, root: str) -> DataFrame:
     s = daily_series(spark, root, columns=("close",))
     return tg.forward_targets(s, 5).select("symbol", "ts", "target_5d_return", "target_5d_direction",

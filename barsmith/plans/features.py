@@ -35,6 +35,20 @@ SELECT symbol, ts, volume_sma_5, v / NULLIF(volume_sma_5, 0) AS volume_ratio_5,
 FROM m
 """
 
+PRICE_CHANNEL_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+m AS (SELECT symbol, ts, close,
+             CASE WHEN count(high) OVER w20 = 20 THEN max(high) OVER w20 END AS highest_high_20,
+             CASE WHEN count(low) OVER w20 = 20 THEN min(low) OVER w20 END AS lowest_low_20,
+             CASE WHEN count(high) OVER w50 = 50 THEN max(high) OVER w50 END AS highest_high_50,
+             CASE WHEN count(low) OVER w50 = 50 THEN min(low) OVER w50 END AS lowest_low_50
+      FROM s WINDOW w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+                    w50 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 49 PRECEDING AND CURRENT ROW))
+SELECT symbol, ts, highest_high_20, lowest_low_20, (highest_high_20 - lowest_low_20) / NULLIF(close, 0) AS channel_width_20,
+       highest_high_50, lowest_low_50, (highest_high_50 - lowest_low_50) / NULLIF(close, 0) AS channel_width_50
+FROM m
+"""
+
 SMA_DISTANCE_SQL = f"""
 WITH s AS ({daily_series_sql()}),
 m AS (SELECT symbol, ts, close,

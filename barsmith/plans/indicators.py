@@ -45,6 +45,26 @@ SELECT symbol, ts, sum(CASE WHEN rn = 1 THEN v WHEN close > prev THEN v WHEN clo
 FROM d
 """
 
+ATR_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+t AS (SELECT symbol, ts, CASE WHEN lag(close) OVER w IS NULL THEN abs(high - low)
+                              ELSE greatest(abs(high - low), abs(high - lag(close) OVER w), abs(low - lag(close) OVER w))
+                         END AS tr
+      FROM s WINDOW w AS (PARTITION BY symbol ORDER BY ts))
+SELECT symbol, ts, CASE WHEN count(tr) OVER w = 14 THEN avg(tr) OVER w END AS atr_14
+FROM t WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+"""
+
+STOCHASTIC_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+k AS (SELECT symbol, ts,
+             CASE WHEN count(high) OVER w = 14 AND count(low) OVER w = 14
+                  THEN 100 * (close - min(low) OVER w) / NULLIF(max(high) OVER w - min(low) OVER w, 0) END AS stoch_k
+      FROM s WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW))
+SELECT symbol, ts, stoch_k, CASE WHEN count(stoch_k) OVER w = 3 THEN avg(stoch_k) OVER w END AS stoch_d
+FROM k WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
 MARKET_SUMMARY_SQL = f"""
 WITH s AS ({daily_series_sql(True)}),
 r AS (

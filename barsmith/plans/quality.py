@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators import quality as q
-from barsmith.sources.bars import BAR_COLUMNS, daily_series, read_bars
+from barsmith.sources.bars import BAR_COLUMNS, daily_series, daily_series_sql, read_bars
 from barsmith.store import write_table
 
 CLEAN_COLUMNS = ("symbol", "interval", "ts", "open", "high", "low", "close", "volume", "provider", "fetched_at")
@@ -35,6 +35,38 @@ def _close_volume(spark, root):
     return daily_series(spark, root, columns=("close", "volume"))
 
 
+# The results of outliers_zscore, normalize_zscore and normalize_minmax in SQL (DuckDB dialect), used by the tests.
+OUTLIERS_ZSCORE_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+m AS (SELECT symbol, ts, close, volume::DOUBLE AS volume, avg(close) OVER a AS mc, stddev_samp(close) OVER a AS sc,
+             avg(volume::DOUBLE) OVER a AS mv, stddev_samp(volume::DOUBLE) OVER a AS sv
+      FROM s WINDOW a AS (PARTITION BY symbol))
+SELECT symbol, ts, coalesce(sc > 0 AND abs(close - mc) / sc > 3, false) AS close_outlier,
+       coalesce(sv > 0 AND abs(volume - mv) / sv > 3, false) AS volume_outlier
+FROM m
+"""
+
+NORMALIZE_ZSCORE_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+m AS (SELECT symbol, ts, close, volume::DOUBLE AS volume, avg(close) OVER a AS mc, stddev_samp(close) OVER a AS sc,
+             avg(volume::DOUBLE) OVER a AS mv, stddev_samp(volume::DOUBLE) OVER a AS sv
+      FROM s WINDOW a AS (PARTITION BY symbol))
+SELECT symbol, ts, CASE WHEN sc > 0 THEN (close - mc) / sc ELSE close END AS close_z,
+       CASE WHEN sv > 0 THEN (volume - mv) / sv ELSE volume END AS volume_z
+FROM m
+"""
+
+NORMALIZE_MINMAX_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+m AS (SELECT symbol, ts, close, volume::DOUBLE AS volume, min(close) OVER a AS lc, max(close) OVER a AS hc,
+             min(volume::DOUBLE) OVER a AS lv, max(volume::DOUBLE) OVER a AS hv
+      FROM s WINDOW a AS (PARTITION BY symbol))
+SELECT symbol, ts, CASE WHEN hc > lc THEN (close - lc) / (hc - lc) ELSE close END AS close_mm,
+       CASE WHEN hv > lv THEN (volume - lv) / (hv - lv) ELSE volume END AS volume_mm
+FROM m
+"""
+
+
 def outliers_zscore(spark: SparkSession, root: str) -> DataFrame:
     return q.outliers_zscore(_close_volume(spark, root)).select("symbol", "ts", "close_outlier", "volume_outlier")
 
