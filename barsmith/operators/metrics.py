@@ -71,7 +71,7 @@ def path_metrics(df: DataFrame, column: str = "close", periods_per_year: int = 2
                  ts: str = TS) -> DataFrame:
     """Annualised Sharpe (mean over population std of path returns) and maximum drawdown per path."""
     w = series(keys, ts)
-    df = _add(df, {"_ret": F.col(column) / F.lag(column).over(w) - 1,
+    df = _add(df, {"_ret": F.try_divide(F.col(column), F.nullif(F.lag(column).over(w), F.lit(0.0))) - 1,
                    "_peak": F.max(column).over(running(keys, ts))})
     df = _add(df, {"_dd": F.try_divide(F.col("_peak") - F.col(column), F.when(F.col("_peak") != 0, F.col("_peak")))})
     g = df.groupBy(*keys).agg(F.avg("_ret").alias("_m"), F.stddev_pop("_ret").alias("_s"),

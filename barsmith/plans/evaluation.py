@@ -70,6 +70,37 @@ FROM p
 """
 
 
+CLASSIFICATION_METRICS_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+r AS (SELECT symbol, ts, close / NULLIF(lag(close) OVER (PARTITION BY symbol ORDER BY ts), 0) - 1 AS r FROM s),
+p AS (SELECT symbol, (CASE WHEN r > 0 THEN 1 ELSE 0 END) AS y,
+             (CASE WHEN lag(r) OVER (PARTITION BY symbol ORDER BY ts) > 0 THEN 1 ELSE 0 END) AS yhat,
+             lag(r) OVER (PARTITION BY symbol ORDER BY ts) AS prev_r, r FROM r),
+q AS (SELECT * FROM p WHERE r IS NOT NULL AND prev_r IS NOT NULL),
+c AS (SELECT symbol, k AS c, count(*) FILTER (WHERE y = k AND yhat = k) AS tp, count(*) FILTER (WHERE yhat = k) AS pc,
+             count(*) FILTER (WHERE y = k) AS ac
+      FROM q, (VALUES (0), (1)) t(k) GROUP BY symbol, k),
+m AS (SELECT *, CASE WHEN pc > 0 THEN tp / pc ELSE 0 END AS pr, CASE WHEN ac > 0 THEN tp / ac ELSE 0 END AS re FROM c),
+g AS (SELECT symbol, sum(ac * pr) AS wp, sum(ac * re) AS wr,
+             sum(ac * CASE WHEN pr + re > 0 THEN 2 * pr * re / (pr + re) ELSE 0 END) AS wf, sum(tp) AS hits FROM m
+      GROUP BY symbol),
+n AS (SELECT symbol, count(*) AS n FROM q GROUP BY symbol)
+SELECT symbol, n::BIGINT AS n, hits / n AS accuracy, wp / n AS precision, wr / n AS recall, wf / n AS f1
+FROM g JOIN n USING (symbol)
+"""
+
+FORECAST_PATH_METRICS_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+t AS (SELECT * FROM (SELECT symbol, ts, close, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS k FROM s)
+      WHERE k <= 60),
+r AS (SELECT symbol, ts, close, close / NULLIF(lag(close) OVER w, 0) - 1 AS ret,
+             max(close) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+      FROM t WINDOW w AS (PARTITION BY symbol ORDER BY ts))
+SELECT symbol, CASE WHEN stddev_pop(ret) <> 0 THEN avg(ret) / stddev_pop(ret) * sqrt(252) END AS sharpe_ratio,
+       greatest(max((peak - close) / NULLIF(peak, 0)), 0) AS max_drawdown
+FROM r GROUP BY symbol
+"""
+
 def forward_targets(spark: SparkSession, root: str) -> DataFrame:
     s = daily_series(spark, root, columns=("close",))
     return tg.forward_targets(s, 5).select("symbol", "ts", "target_5d_return", "target_5d_direction",

@@ -67,6 +67,51 @@ FROM m
 """
 
 
+QUARTILES_SQL = f"""WITH s AS ({daily_series_sql()}),
+q AS (SELECT symbol, ts, close, volume::DOUBLE AS volume,
+             quantile_cont(close, 0.25) OVER a AS c1, quantile_cont(close, 0.75) OVER a AS c3,
+             quantile_cont(volume::DOUBLE, 0.25) OVER a AS v1, quantile_cont(volume::DOUBLE, 0.75) OVER a AS v3,
+             avg(close) OVER a AS mc, stddev_samp(close) OVER a AS sc, median(close) OVER a AS medc,
+             avg(volume::DOUBLE) OVER a AS mv, stddev_samp(volume::DOUBLE) OVER a AS sv
+      FROM s WINDOW a AS (PARTITION BY symbol)),
+f AS (SELECT *, coalesce(sc > 0 AND abs(close - mc) / sc > 3, false) AS zc,
+             coalesce(sv > 0 AND abs(volume - mv) / sv > 3, false) AS zv FROM q)
+"""
+
+OUTLIERS_IQR_SQL = f"""
+{QUARTILES_SQL}
+SELECT symbol, ts, coalesce(close < c1 - 3 * (c3 - c1) OR close > c3 + 3 * (c3 - c1), false) AS close_outlier,
+       coalesce(volume < v1 - 3 * (v3 - v1) OR volume > v3 + 3 * (v3 - v1), false) AS volume_outlier
+FROM f
+"""
+
+NORMALIZE_ROBUST_SQL = f"""
+{QUARTILES_SQL}
+SELECT symbol, ts, CASE WHEN c3 <> c1 THEN (close - c1) / (c3 - c1) ELSE close END AS close_robust,
+       CASE WHEN v3 <> v1 THEN (volume - v1) / (v3 - v1) ELSE volume END AS volume_robust
+FROM f
+"""
+
+OUTLIERS_CLIP_SQL = f"""
+{QUARTILES_SQL}
+SELECT symbol, ts, CASE WHEN zc THEN least(greatest(close, c1 - 1.5 * (c3 - c1)), c3 + 1.5 * (c3 - c1)) ELSE close END
+       AS close_clipped
+FROM f
+"""
+
+OUTLIERS_IMPUTE_SQL = f"""
+{QUARTILES_SQL}
+SELECT symbol, ts, CASE WHEN zc THEN mc ELSE close END AS close_mean_imputed,
+       CASE WHEN zc THEN medc ELSE close END AS close_median_imputed
+FROM f
+"""
+
+OUTLIERS_REMOVE_SQL = f"""
+{QUARTILES_SQL}
+SELECT symbol, ts, close, volume::BIGINT AS volume FROM f WHERE NOT zc AND NOT zv
+"""
+
+
 def outliers_zscore(spark: SparkSession, root: str) -> DataFrame:
     return q.outliers_zscore(_close_volume(spark, root)).select("symbol", "ts", "close_outlier", "volume_outlier")
 

@@ -84,6 +84,14 @@ SELECT * FROM r WHERE rank <= 10
 """
 
 
+ROLLING_ANOMALIES_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+m AS (SELECT symbol, ts, close, count(close) OVER w AS n, avg(close) OVER w AS m, stddev_samp(close) OVER w AS sd
+      FROM s WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW))
+SELECT symbol, ts, coalesce(n = 20 AND sd > 0 AND abs(close - m) > 3 * sd, false) AS anomaly FROM m
+"""
+
+
 def series_extent(spark: SparkSession, root: str) -> DataFrame:
     """First and last bar time and distinct bar count per symbol and interval, over all landed rows."""
     bars = read_bars(spark, root, ("symbol", "interval", "ts"))
