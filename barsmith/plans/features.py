@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.operators import price_features as pf
-from barsmith.sources.bars import bar_series, daily_series, daily_series_sql, read_bars
+from barsmith.sources.bars import bar_series, bar_series_sql, daily_series, daily_series_sql, read_bars
 
 
 # The results of momentum, volume_ma and sma_distance in SQL (DuckDB dialect), used by the tests.
@@ -49,6 +49,68 @@ SELECT symbol, ts, highest_high_20, lowest_low_20, (highest_high_20 - lowest_low
 FROM m
 """
 
+MONEY_FLOW_INDEX_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+t AS (SELECT symbol, ts, (high + low + close) / 3 AS tp, volume, row_number() OVER w - 1 AS rn,
+             lag((high + low + close) / 3) OVER w AS prev_tp
+      FROM s WINDOW w AS (PARTITION BY symbol ORDER BY ts)),
+f AS (SELECT symbol, ts, rn, coalesce(CASE WHEN rn >= 1 AND tp > prev_tp THEN tp * volume END, 0) AS pos,
+             coalesce(CASE WHEN rn >= 1 AND tp < prev_tp THEN tp * volume END, 0) AS neg FROM t),
+m AS (SELECT symbol, ts, rn, sum(pos) OVER w AS p, sum(neg) OVER w AS n FROM f WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW))
+SELECT symbol, ts, CASE WHEN rn >= 14 THEN CASE WHEN p + n = 0 THEN 0 ELSE 100 * p / (p + n) END END AS mfi_14 FROM m
+"""
+
+ACCUMULATION_DISTRIBUTION_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+f AS (SELECT symbol, ts, coalesce(CASE WHEN high <> low THEN ((close - low) - (high - close)) / (high - low) * volume END, 0)
+             AS flow FROM s),
+a AS (SELECT symbol, ts, sum(flow) OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+             AS ad FROM f)
+SELECT symbol, ts, ad, ad / NULLIF(lag(ad, 10) OVER (PARTITION BY symbol ORDER BY ts), 0) - 1 AS ad_roc FROM a
+"""
+
+OBV_ROC_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+d AS (SELECT symbol, ts, close, coalesce(volume, 0) AS v, lag(close) OVER (PARTITION BY symbol ORDER BY ts) AS prev,
+             row_number() OVER (PARTITION BY symbol ORDER BY ts) AS rn FROM s),
+o AS (SELECT symbol, ts, sum(CASE WHEN rn = 1 THEN v WHEN close > prev THEN v WHEN close < prev THEN -v ELSE 0 END)
+             OVER (PARTITION BY symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)::DOUBLE AS obv FROM d)
+SELECT symbol, ts, obv, obv / NULLIF(lag(obv, 10) OVER (PARTITION BY symbol ORDER BY ts), 0) - 1 AS obv_roc FROM o
+"""
+
+VWAP_INTRADAY_SQL = f"""
+WITH h AS ({bar_series_sql("1h", include_index=True, keep_null_close=True)}),
+t AS (SELECT symbol, ts, (high + low + close) / 3 AS tp, volume::DOUBLE AS v FROM h),
+r AS (SELECT symbol, ts, sum(CASE WHEN tp IS NOT NULL AND v IS NOT NULL THEN tp * v END) OVER w AS pv,
+             sum(CASE WHEN tp IS NOT NULL AND v IS NOT NULL THEN v END) OVER w AS vv
+      FROM t WINDOW w AS (PARTITION BY symbol, ts::DATE ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT symbol, ts, pv / NULLIF(vv, 0) AS vwap FROM r
+"""
+
+STOCHASTIC_SLOW_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+f AS (SELECT symbol, ts, row_number() OVER (PARTITION BY symbol ORDER BY ts) - 1 AS rn,
+             CASE WHEN count(high) OVER w = 14 AND count(low) OVER w = 14 THEN
+             CASE WHEN max(high) OVER w = min(low) OVER w THEN 0
+                  ELSE 100 * (close - min(low) OVER w) / (max(high) OVER w - min(low) OVER w) END END AS fast_k
+      FROM s WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)),
+k AS (SELECT symbol, ts, rn, CASE WHEN count(fast_k) OVER w = 3 THEN avg(fast_k) OVER w END AS k
+      FROM f WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)),
+d AS (SELECT symbol, ts, CASE WHEN rn >= 17 THEN k END AS stoch_k_14,
+             CASE WHEN rn >= 17 AND count(k) OVER w = 3 THEN avg(k) OVER w END AS stoch_d_14
+      FROM k WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
+SELECT symbol, ts, stoch_k_14, stoch_d_14, (CASE WHEN stoch_k_14 > stoch_d_14 THEN 1 ELSE -1 END)::INTEGER AS stoch_crossover_14
+FROM d
+"""
+
+BOLLINGER_POPULATION_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+m AS (SELECT symbol, ts, close, CASE WHEN count(close) OVER w5 = 5 THEN avg(close) OVER w5 END AS m5, CASE WHEN count(close) OVER w5 = 5 THEN stddev_pop(close) OVER w5 END AS sd5, CASE WHEN count(close) OVER w20 = 20 THEN avg(close) OVER w20 END AS m20, CASE WHEN count(close) OVER w20 = 20 THEN stddev_pop(close) OVER w20 END AS sd20
+      FROM s WINDOW w5 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 4 PRECEDING AND CURRENT ROW), w20 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW))
+SELECT symbol, ts, m5 + 2 * sd5 AS bbands_upper_5, m5 AS bbands_middle_5, m5 - 2 * sd5 AS bbands_lower_5, 4 * sd5 / NULLIF(m5, 0) AS bbands_width_5, (close - (m5 - 2 * sd5)) / NULLIF(4 * sd5, 0) AS bbands_pos_5, m20 + 2 * sd20 AS bbands_upper_20, m20 AS bbands_middle_20, m20 - 2 * sd20 AS bbands_lower_20, 4 * sd20 / NULLIF(m20, 0) AS bbands_width_20, (close - (m20 - 2 * sd20)) / NULLIF(4 * sd20, 0) AS bbands_pos_20
+FROM m
+"""
+
 SMA_DISTANCE_SQL = f"""
 WITH s AS ({daily_series_sql()}),
 m AS (SELECT symbol, ts, close,

@@ -67,6 +67,17 @@ FROM m
 """
 
 
+BARS_VALIDATE_SQL = """
+SELECT symbol, interval, count(*)::BIGINT AS rows, count(*) FILTER (WHERE open IS NULL)::BIGINT AS null_open,
+       count(*) FILTER (WHERE high IS NULL)::BIGINT AS null_high, count(*) FILTER (WHERE low IS NULL)::BIGINT AS null_low,
+       count(*) FILTER (WHERE close IS NULL)::BIGINT AS null_close,
+       count(*) FILTER (WHERE volume IS NULL)::BIGINT AS null_volume,
+       (count(*) - count(DISTINCT ts))::BIGINT AS duplicate_ts,
+       count(*) FILTER (WHERE open <= 0 OR high <= 0 OR low <= 0 OR close <= 0)::BIGINT AS nonpositive_price,
+       count(*) FILTER (WHERE volume < 0)::BIGINT AS negative_volume, true AS valid
+FROM price_bars GROUP BY symbol, interval
+"""
+
 QUARTILES_SQL = f"""WITH s AS ({daily_series_sql()}),
 q AS (SELECT symbol, ts, close, volume::DOUBLE AS volume,
              quantile_cont(close, 0.25) OVER a AS c1, quantile_cont(close, 0.75) OVER a AS c3,

@@ -50,6 +50,31 @@ def comments_watchlist(spark: SparkSession, root: str, table: str | None = "soci
     return _stored(rows, table, ["comment_id", "post_id", "parent_id", "created", "score", *KEYWORD_COLUMNS])
 
 
+# tweets_flatten in SQL (DuckDB dialect), used by the tests.
+TWEETS_FLATTEN_SQL = r"""
+WITH t AS (
+  SELECT * FROM (
+    SELECT tweet_id, author_id, text, created_at, public_metrics AS m,
+           row_number() OVER (PARTITION BY tweet_id ORDER BY fetched_at DESC, public_metrics.like_count DESC NULLS LAST) AS k
+    FROM tweets) WHERE k = 1
+),
+u AS (
+  SELECT * FROM (
+    SELECT author_id, username, display_name, followers_count,
+           row_number() OVER (PARTITION BY author_id ORDER BY fetched_at DESC, followers_count DESC NULLS LAST) AS k
+    FROM tweet_users) WHERE k = 1
+)
+SELECT t.tweet_id, t.author_id,
+       CASE WHEN regexp_full_match(t.created_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)')
+            THEN (try_cast(t.created_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC') END AS created,
+       t.text, coalesce(t.m.retweet_count, 0) AS retweet_count, coalesce(t.m.reply_count, 0) AS reply_count,
+       coalesce(t.m.like_count, 0) AS like_count, coalesce(t.m.quote_count, 0) AS quote_count,
+       coalesce(u.username, '') AS username, coalesce(u.display_name, '') AS name,
+       coalesce(u.followers_count, 0) AS followers_count
+FROM t LEFT JOIN u ON t.author_id = u.author_id
+"""
+
+
 def tweets_flatten(spark: SparkSession, root: str) -> DataFrame:
     return src.flatten_tweets(spark, root)
 

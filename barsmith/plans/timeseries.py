@@ -9,7 +9,7 @@ from barsmith.functions.windows import series
 from barsmith.operators import returns as rt
 from barsmith.operators import summary
 from barsmith.operators import timeseries as tsops
-from barsmith.sources.bars import OHLCV, daily_series, daily_series_sql, read_bars
+from barsmith.sources.bars import OHLCV, bar_series_sql, daily_series, daily_series_sql, read_bars
 
 
 # lag_features in SQL (DuckDB dialect), used by the tests.
@@ -92,6 +92,32 @@ SELECT symbol, ts, coalesce(n = 20 AND sd > 0 AND abs(close - m) > 3 * sd, false
 """
 
 
+CALENDAR_FEATURES_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+d AS (SELECT symbol, ts, ts::DATE AS d FROM s)
+SELECT symbol, ts, (isodow(d) - 1)::INTEGER AS day_of_week, day(d)::INTEGER AS day_of_month,
+       dayofyear(d)::INTEGER AS day_of_year, week(d)::INTEGER AS week_of_year, month(d)::INTEGER AS month,
+       quarter(d)::INTEGER AS quarter, year(d)::INTEGER AS year,
+       (day(d) = 1)::INTEGER AS is_month_start, (d = last_day(d))::INTEGER AS is_month_end,
+       (day(d) = 1 AND month(d) IN (1, 4, 7, 10))::INTEGER AS is_quarter_start,
+       (d = last_day(d) AND month(d) IN (3, 6, 9, 12))::INTEGER AS is_quarter_end,
+       (day(d) = 1 AND month(d) = 1)::INTEGER AS is_year_start, (day(d) = 31 AND month(d) = 12)::INTEGER AS is_year_end,
+       (isodow(d) >= 6)::INTEGER AS is_weekend,
+       sin(2 * pi() * (isodow(d) - 1) / 7) AS day_of_week_sin, cos(2 * pi() * (isodow(d) - 1) / 7) AS day_of_week_cos,
+       sin(2 * pi() * month(d) / 12) AS month_sin, cos(2 * pi() * month(d) / 12) AS month_cos
+FROM d
+"""
+
+ALIGN_BUSINESS_DAYS_SQL = f"""
+WITH s AS ({bar_series_sql("1d", keep_null_close=True)}),
+span AS (SELECT symbol, min(ts)::DATE AS lo, max(ts)::DATE AS hi FROM s GROUP BY symbol),
+days AS (SELECT symbol, unnest(generate_series(lo, hi, INTERVAL 1 DAY))::TIMESTAMP AS ts FROM span)
+SELECT d.symbol, d.ts, s.open, s.high, s.low, s.close, s.volume
+FROM days d LEFT JOIN s ON s.symbol = d.symbol AND s.ts = d.ts
+WHERE isodow(d.ts) <= 5
+"""
+
+
 def series_extent(spark: SparkSession, root: str) -> DataFrame:
     """First and last bar time and distinct bar count per symbol and interval, over all landed rows."""
     bars = read_bars(spark, root, ("symbol", "interval", "ts"))

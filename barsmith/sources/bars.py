@@ -84,22 +84,28 @@ def daily_series(spark: SparkSession, root: str, include_index: bool = False,
     return bar_series(bars, "1d", include_index, keep_null_close, columns)
 
 
-# The daily series in SQL (DuckDB dialect, landed tables as views under their
-# own names): one version per (symbol, ts), earliest arrival first, ties to the
-# greatest close; null closes dropped.  ``{index_filter}`` leaves index symbols
-# in or out.
-DAILY_SERIES_SQL = """
+# A bar series in SQL (DuckDB dialect, landed tables as views under their own
+# names): one version per (symbol, ts) of one interval, earliest arrival first,
+# ties to the greatest close.  Index symbols and rows whose kept close is null
+# are left out unless asked for.
+BAR_SERIES_SQL = """
 WITH v AS (
   SELECT symbol, ts, open, high, low, close, volume,
          row_number() OVER (PARTITION BY symbol, ts
                             ORDER BY fetched_at ASC NULLS LAST, close DESC NULLS LAST,
                                      volume DESC NULLS LAST, open DESC NULLS LAST,
                                      high DESC NULLS LAST, low DESC NULLS LAST) AS k
-  FROM price_bars WHERE interval = '1d' {index_filter}
+  FROM price_bars WHERE interval = '{interval}' {index_filter}
 )
-SELECT symbol, ts, open, high, low, close, volume FROM v WHERE k = 1 AND close IS NOT NULL
+SELECT symbol, ts, open, high, low, close, volume FROM v WHERE k = 1 {close_filter}
 """
 
 
+def bar_series_sql(interval: str = "1d", include_index: bool = False, keep_null_close: bool = False) -> str:
+    return BAR_SERIES_SQL.format(interval=interval,
+                                 index_filter="" if include_index else "AND NOT starts_with(symbol, '^')",
+                                 close_filter="" if keep_null_close else "AND close IS NOT NULL")
+
+
 def daily_series_sql(include_index: bool = False) -> str:
-    return DAILY_SERIES_SQL.format(index_filter="" if include_index else "AND NOT starts_with(symbol, '^')")
+    return bar_series_sql("1d", include_index)
