@@ -75,6 +75,91 @@ FROM t LEFT JOIN u ON t.author_id = u.author_id
 """
 
 
+# The watchlist jobs and the lexicon overlay in SQL (DuckDB dialect), used by
+# the tests: every text is tried against every symbol and term by a regular
+# expression, the brute-force form of the candidate join the jobs use.
+WORD_CLASS = r"[\p{L}\p{N}_]"
+_MENTIONS = r"""
+w AS (SELECT symbol, regexp_replace(symbol, '([.^$*+?()\[\]{}|\\])', '\\\1', 'g') AS pat FROM tickers WHERE on_watchlist),
+kw AS (SELECT DISTINCT term, list_name, regexp_replace(term, '([.^$*+?()\[\]{}|\\])', '\\\1', 'g') AS pat
+       FROM sentiment_terms WHERE list_name IN ('finance_positive', 'finance_negative')),
+m AS (SELECT x.id, list_sort(list_distinct(list(w.symbol))) AS mentioned_symbols FROM x, w
+      WHERE CASE WHEN contains(lower(x.txt), lower(w.symbol))
+                 THEN regexp_matches(x.txt, '(?i)(^|[^\p{L}\p{N}_])' || w.pat || '($|[^\p{L}\p{N}_])') END
+      GROUP BY x.id),
+k AS (SELECT x.id, list_sort(list_distinct(list(kw.term) FILTER (WHERE kw.list_name = 'finance_positive'))) AS pos,
+             list_sort(list_distinct(list(kw.term) FILTER (WHERE kw.list_name = 'finance_negative'))) AS neg
+      FROM x, kw
+      WHERE CASE WHEN contains(lower(x.txt), kw.term)
+                 THEN regexp_matches(x.txt, '(?i)(^|[^\p{L}\p{N}_])' || kw.pat || '($|[^\p{L}\p{N}_])') END
+      GROUP BY x.id),
+j AS (SELECT m.id, m.mentioned_symbols, coalesce(k.pos, []::VARCHAR[]) AS positive_keywords,
+             coalesce(k.neg, []::VARCHAR[]) AS negative_keywords FROM m LEFT JOIN k USING (id))
+"""
+_KEYWORD_COLUMNS = """mentioned_symbols, positive_keywords, negative_keywords,
+       len(positive_keywords)::INTEGER AS positive_keyword_count, len(negative_keywords)::INTEGER AS negative_keyword_count,
+       (len(positive_keywords) - len(negative_keywords))::INTEGER AS keyword_sentiment_score"""
+
+POSTS_SQL = """
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC, score DESC) AS k FROM forum_posts)
+WHERE k = 1
+"""
+
+POSTS_WATCHLIST_SQL = f"""
+WITH p AS ({POSTS_SQL}),
+x AS (SELECT post_id AS id, title || ' ' || body AS txt FROM p),
+{_MENTIONS}
+SELECT p.post_id, p.subreddit, (to_timestamp(p.created_utc) AT TIME ZONE 'UTC') AS created, p.score, {_KEYWORD_COLUMNS}
+FROM j JOIN p ON p.post_id = j.id
+"""
+
+COMMENTS_WATCHLIST_SQL = f"""
+WITH p AS ({POSTS_SQL}),
+x AS (SELECT post_id AS id, title || ' ' || body AS txt FROM p),
+{_MENTIONS},
+kept_posts AS (SELECT id AS post_id FROM j),
+c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY comment_id) AS r FROM forum_comments) WHERE r = 1
+      AND post_id IN (SELECT post_id FROM kept_posts)),
+x2 AS (SELECT comment_id AS id, body AS txt FROM c),
+m2 AS (SELECT x2.id, list_sort(list_distinct(list(w.symbol))) AS mentioned_symbols FROM x2, w
+       WHERE CASE WHEN contains(lower(x2.txt), lower(w.symbol))
+                  THEN regexp_matches(x2.txt, '(?i)(^|[^\\p{{L}}\\p{{N}}_])' || w.pat || '($|[^\\p{{L}}\\p{{N}}_])') END
+       GROUP BY x2.id),
+k2 AS (SELECT x2.id, list_sort(list_distinct(list(kw.term) FILTER (WHERE kw.list_name = 'finance_positive'))) AS pos,
+              list_sort(list_distinct(list(kw.term) FILTER (WHERE kw.list_name = 'finance_negative'))) AS neg
+       FROM x2, kw
+       WHERE CASE WHEN contains(lower(x2.txt), kw.term)
+                  THEN regexp_matches(x2.txt, '(?i)(^|[^\\p{{L}}\\p{{N}}_])' || kw.pat || '($|[^\\p{{L}}\\p{{N}}_])') END
+       GROUP BY x2.id),
+j2 AS (SELECT m2.id, m2.mentioned_symbols, coalesce(k2.pos, []::VARCHAR[]) AS positive_keywords,
+              coalesce(k2.neg, []::VARCHAR[]) AS negative_keywords FROM m2 LEFT JOIN k2 USING (id))
+SELECT c.comment_id, c.post_id, c.parent_id, (to_timestamp(c.created_utc) AT TIME ZONE 'UTC') AS created, c.score,
+       {_KEYWORD_COLUMNS}
+FROM j2 JOIN c ON c.comment_id = j2.id
+"""
+
+LEXICON_OVERRIDE_SQL = """
+SELECT term,
+       coalesce(max(valence) FILTER (WHERE list_name = 'finance_negative'),
+                max(valence) FILTER (WHERE list_name = 'finance_positive'),
+                max(valence) FILTER (WHERE list_name = 'base')) AS valence,
+       CASE WHEN count(*) FILTER (WHERE list_name = 'finance_negative') > 0 THEN 'finance_negative'
+            WHEN count(*) FILTER (WHERE list_name = 'finance_positive') > 0 THEN 'finance_positive'
+            ELSE 'base' END AS origin
+FROM sentiment_terms GROUP BY term
+"""
+
+
+TWEETS_WATCHLIST_SQL = f"""
+WITH t AS ({TWEETS_FLATTEN_SQL}),
+x AS (SELECT tweet_id AS id, text AS txt FROM t),
+{_MENTIONS}
+SELECT t.tweet_id, t.author_id, t.username, t.created, t.like_count, {_KEYWORD_COLUMNS}
+FROM j JOIN t ON t.tweet_id = j.id
+"""
+
+
 def tweets_flatten(spark: SparkSession, root: str) -> DataFrame:
     return src.flatten_tweets(spark, root)
 
