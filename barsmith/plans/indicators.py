@@ -65,6 +65,16 @@ SELECT symbol, ts, stoch_k, CASE WHEN count(stoch_k) OVER w = 3 THEN avg(stoch_k
 FROM k WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
 """
 
+ICHIMOKU_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+m AS (SELECT symbol, ts, close, CASE WHEN count(high) OVER w9 = 9 AND count(low) OVER w9 = 9 THEN (max(high) OVER w9 + min(low) OVER w9) / 2 END AS mid9, CASE WHEN count(high) OVER w26 = 26 AND count(low) OVER w26 = 26 THEN (max(high) OVER w26 + min(low) OVER w26) / 2 END AS mid26, CASE WHEN count(high) OVER w52 = 52 AND count(low) OVER w52 = 52 THEN (max(high) OVER w52 + min(low) OVER w52) / 2 END AS mid52
+      FROM s WINDOW w9 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 8 PRECEDING AND CURRENT ROW), w26 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 25 PRECEDING AND CURRENT ROW), w52 AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 51 PRECEDING AND CURRENT ROW))
+SELECT symbol, ts, mid9 AS ichimoku_tenkan_sen, mid26 AS ichimoku_kijun_sen,
+       lag((mid9 + mid26) / 2, 26) OVER w AS ichimoku_senkou_span_a, lag(mid52, 26) OVER w AS ichimoku_senkou_span_b,
+       lead(close, 26) OVER w AS ichimoku_chikou_span
+FROM m WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+"""
+
 MARKET_SUMMARY_SQL = f"""
 WITH s AS ({daily_series_sql(True)}),
 r AS (

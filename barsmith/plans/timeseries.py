@@ -118,6 +118,13 @@ WHERE isodow(d.ts) <= 5
 """
 
 
+EXPANDING_FEATURES_SQL = f"""
+WITH s AS ({daily_series_sql()})
+SELECT symbol, ts, CASE WHEN count(close) OVER w >= 20 THEN avg(close) OVER w END AS close_expanding_mean, CASE WHEN count(close) OVER w >= 20 THEN stddev_samp(close) OVER w END AS close_expanding_std, CASE WHEN count(close) OVER w >= 20 THEN min(close) OVER w END AS close_expanding_min, CASE WHEN count(close) OVER w >= 20 THEN max(close) OVER w END AS close_expanding_max, CASE WHEN count(close) OVER w >= 20 THEN quantile_cont(close, 0.5) OVER w END AS close_expanding_median
+FROM s WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
 def series_extent(spark: SparkSession, root: str) -> DataFrame:
     """First and last bar time and distinct bar count per symbol and interval, over all landed rows."""
     bars = read_bars(spark, root, ("symbol", "interval", "ts"))
