@@ -19,6 +19,26 @@ NATIONAL = ("FEDFUNDS", "UNRATE", "CPI", "GDP", "RETAILSALES", "T10Y")
 ECON_COLUMNS = tuple(f"{i.lower()}_value" for i in NATIONAL)
 
 
+# econ_ingest in SQL (DuckDB dialect), used by the tests.
+ECON_INGEST_SQL = """
+WITH p AS (
+  SELECT indicator, fetched_at, payload::JSON AS j FROM econ_payloads
+  WHERE json_valid(payload) AND json_type(payload::JSON) = 'OBJECT'
+),
+ok AS (
+  SELECT * FROM p
+  WHERE NOT list_contains(json_keys(j), 'Error Message') AND NOT list_contains(json_keys(j), 'Information')
+    AND json_type(j -> 'data') = 'ARRAY'
+),
+e AS (SELECT indicator, fetched_at, unnest(from_json(j -> 'data', '["JSON"]')) AS el FROM ok),
+v AS (SELECT indicator, try_cast(el ->> 'date' AS DATE) AS ts, try_cast(el ->> 'value' AS DOUBLE) AS value, fetched_at
+      FROM e)
+SELECT indicator, ts, value, fetched_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY indicator, ts ORDER BY fetched_at DESC, value DESC NULLS LAST) AS k
+  FROM v WHERE ts IS NOT NULL) WHERE k = 1
+"""
+
+
 def econ_series(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     payloads = read_table(spark, root, "econ_payloads", ["indicator", "fetched_at", "payload"])
     accepted, rejected = ingest.parse_econ_payloads(payloads)
