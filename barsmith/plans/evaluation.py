@@ -89,6 +89,18 @@ SELECT symbol, n::BIGINT AS n, hits / n AS accuracy, wp / n AS precision, wr / n
 FROM g JOIN n USING (symbol)
 """
 
+ROC_AUC_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+r AS (SELECT symbol, ts, close / NULLIF(lag(close) OVER (PARTITION BY symbol ORDER BY ts), 0) - 1 AS r FROM s),
+p AS (SELECT symbol, r, lag(r) OVER (PARTITION BY symbol ORDER BY ts) AS score FROM r),
+q AS (SELECT symbol, CASE WHEN r > 0 THEN 1 ELSE 0 END AS y, score FROM p WHERE r IS NOT NULL AND score IS NOT NULL),
+k AS (SELECT symbol, y, rank() OVER (PARTITION BY symbol ORDER BY score)
+                        + (count(*) OVER (PARTITION BY symbol, score) - 1) / 2.0 AS mid FROM q),
+g AS (SELECT symbol, count(*) FILTER (WHERE y = 1)::DOUBLE AS pos, count(*) FILTER (WHERE y = 0)::DOUBLE AS neg,
+             sum(mid) FILTER (WHERE y = 1) AS rs FROM k GROUP BY symbol)
+SELECT symbol, CASE WHEN pos > 0 AND neg > 0 THEN (rs - pos * (pos + 1) / 2) / (pos * neg) END AS auc FROM g
+"""
+
 FORECAST_PATH_METRICS_SQL = f"""
 WITH s AS ({daily_series_sql()}),
 t AS (SELECT * FROM (SELECT symbol, ts, close, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS k FROM s)

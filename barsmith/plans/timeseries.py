@@ -125,6 +125,21 @@ FROM s WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN UNBOUNDED PRECE
 """
 
 
+SEASONAL_DECOMPOSE_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+t AS (SELECT symbol, ts, close, (row_number() OVER w - 1) % 5 AS phase, count(*) OVER (PARTITION BY symbol) AS n,
+             CASE WHEN count(close) OVER c = 5 THEN avg(close) OVER c END AS trend
+      FROM s WINDOW w AS (PARTITION BY symbol ORDER BY ts),
+                    c AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)),
+ph AS (SELECT symbol, phase, avg(close - trend) AS pm FROM t GROUP BY symbol, phase),
+ctr AS (SELECT symbol, phase, pm - avg(pm) OVER (PARTITION BY symbol) AS seasonal FROM ph)
+SELECT t.symbol, t.ts, CASE WHEN n >= 10 THEN trend END AS close_trend,
+       CASE WHEN n >= 10 THEN seasonal END AS close_seasonal,
+       CASE WHEN n >= 10 THEN close - trend - seasonal END AS close_residual
+FROM t JOIN ctr USING (symbol, phase)
+"""
+
+
 def series_extent(spark: SparkSession, root: str) -> DataFrame:
     """First and last bar time and distinct bar count per symbol and interval, over all landed rows."""
     bars = read_bars(spark, root, ("symbol", "interval", "ts"))
