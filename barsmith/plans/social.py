@@ -245,6 +245,19 @@ def sentiment_by_symbol(spark: SparkSession, root: str) -> DataFrame:
     return by_symbol(social_sentiment(spark, root, table=None), "text_compound")
 
 
+# comment_reply_depth in SQL (DuckDB dialect), walked down from the top-level comments by a recursive query.
+COMMENT_REPLY_DEPTH_SQL = """
+WITH RECURSIVE c AS (SELECT DISTINCT comment_id, post_id, parent_id FROM forum_comments),
+d(comment_id, depth) AS (
+  SELECT comment_id, 1 FROM c WHERE starts_with(parent_id, 't3_')
+  UNION ALL
+  SELECT c.comment_id, d.depth + 1 FROM c JOIN d ON c.parent_id = 't1_' || d.comment_id
+)
+SELECT c.comment_id, c.post_id, d.depth::INTEGER AS depth, count(*) OVER (PARTITION BY c.post_id)::BIGINT AS post_comments
+FROM c LEFT JOIN d USING (comment_id)
+"""
+
+
 def comment_reply_depth(spark: SparkSession, root: str) -> DataFrame:
     """Depth of every comment in its reply tree and the number of comments per post."""
     from barsmith.operators.graph import reply_depth
