@@ -18,6 +18,30 @@ def bars_validate(spark: SparkSession, root: str) -> DataFrame:
     return q.validate_bars(read_bars(spark, root)).select(*REPORT_COLUMNS)
 
 
+# bars_ingest_clean in SQL (DuckDB dialect), used by the tests.
+BARS_INGEST_CLEAN_SQL = """
+WITH v AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, interval, ts
+                                 ORDER BY fetched_at ASC NULLS LAST, close DESC NULLS LAST, volume DESC NULLS LAST,
+                                          open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
+                                          provider ASC NULLS LAST) AS k
+    FROM price_bars) WHERE k = 1
+),
+f AS (
+  SELECT symbol, interval, ts, provider, fetched_at, """ + ", ".join(
+    f"coalesce(last_value({c} IGNORE NULLS) OVER fw, first_value({c} IGNORE NULLS) OVER bw) AS {c}"
+    for c in ("open", "high", "low", "close", "volume")) + """
+  FROM v WINDOW fw AS (PARTITION BY symbol, interval ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                bw AS (PARTITION BY symbol, interval ORDER BY ts ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)
+SELECT symbol, interval, ts, """ + ", ".join(
+    f"CASE WHEN {c} < 0.01 THEN 0.01 ELSE {c} END AS {c}" for c in ("open", "high", "low", "close")) + """,
+       CASE WHEN volume < 0 THEN 0 ELSE volume END::BIGINT AS volume, provider, fetched_at
+FROM f
+"""
+
+
 def bars_ingest_clean(spark: SparkSession, root: str, table: str = "bars_clean",
                       report_table: str = "bars_clean_report") -> DataFrame:
     """Clean landed bars into the stored bar table (partitioned by interval) and store its report.
