@@ -10,7 +10,7 @@ from barsmith.functions.text import WORD_RUN
 from barsmith.functions.windows import bfill, ffill
 from barsmith.operators import ingest
 from barsmith.operators import text as tx
-from barsmith.sources.bars import daily_series
+from barsmith.sources.bars import daily_series, daily_series_sql
 from barsmith.sources.social import sentiment_terms
 from barsmith.sources.tables import read_table
 from barsmith.store import write_table
@@ -39,6 +39,17 @@ SELECT indicator, ts, value, fetched_at FROM (
 """
 
 
+JOIN_ECONOMIC_SQL = f"""
+WITH s AS ({daily_series_sql()}),
+e AS ({ECON_INGEST_SQL}),
+w AS (SELECT ts AS day, """ + ", ".join(
+    f"max(value) FILTER (WHERE indicator = '{i}') AS {i.lower()}_value" for i in NATIONAL) + """
+      FROM e GROUP BY ts)
+SELECT s.symbol, s.ts, """ + ", ".join(f"w.{i.lower()}_value" for i in NATIONAL) + """
+FROM s LEFT JOIN w ON w.day = s.ts::DATE
+"""
+
+
 def econ_series(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     payloads = read_table(spark, root, "econ_payloads", ["indicator", "fetched_at", "payload"])
     accepted, rejected = ingest.parse_econ_payloads(payloads)
