@@ -13,7 +13,9 @@ import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +35,14 @@ ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 FILE_BYTES, BLOCK_CHARS = 128 << 20, 4 << 20
 # Documents that a task reads at a time.
 SLICE = 4096
-# Pieces of text whose ids each task remembers.
-REMEMBERED = 1_000_000
+# Pieces of text whose ids each Python worker remembers, and pieces encoded at a time.
+REMEMBERED, ENCODED = 400_000, 10_000
 # A space before a letter or digit always begins a token of a byte-level vocabulary, so texts may be cut there.
 CUT = re.compile(r" (?=[^\W_])")
 
+# A space before white space of any kind, or at the end.
+SPACES = re.compile(r" (?:[\s\x1c-\x1f\x85]|\Z)")
+
 
 class Encoder:
     """Encodes texts piece by piece with a byte-level tokenizer file; pieces seen before are looked up."""
@@ -48,18 +53,46 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
-        self.kind = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
-        self.end = self.kind.type(end_id).tobytes()
-        self.known: dict[str, bytes] = {}
+        self.code = "H" if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "I"
+        self.end = array(self.code, [end_id]).tobytes()
+        self.spaced = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)  # ids whose token begins with a space
+        self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token[0] == "\u0120"]] = True
+        self.known: dict[str, bytes] = {}  # without the space before
+
+    def whole(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array(self.code, x.ids).tobytes() for x in found]
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
-        cut = [[p if i == 0 else " " + p for i, p in enumerate(CUT.split(t or ""))] for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = sorted({p for pieces in cut for p in pieces}.difference(self.known))
-        for p, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[p] = np.array(found.ids, self.kind).tobytes()
-        return [b"".join([*map(self.known.__getitem__, pieces), self.end]) for pieces in cut]
+        # where a space is followed by white space the cut isn't safe, and such texts are cut with more care
+        cut = [t.split(" ") if t else [""] for t in texts]
+        for i, pieces in enumerate(cut):
+            if SPACES.search(texts[i] or ""):
+                cut[i] = CUT.split(texts[i] or "")
+        pieces = set().union(*(x[1:] for x in cut))
+        if len(self.known) > REMEMBERED:  # what occurs again goes on being remembered
+            self.known = {p: self.known[p] for p in pieces & self.known.keys()}
+        new = list(pieces.difference(self.known))
+        for i in range(0, len(new), ENCODED):
+            self.learn(new[i:i + ENCODED])
+        return [b"".join([first, *map(self.known.__getitem__, x[1:]), self.end]) for first, x in zip(self.whole([x[0] for x in cut]), cut)]
+
+    def learn(self, pieces: list[str]) -> None:
+        """Encode ``pieces`` as one text; as none holds a space, each begins at a token that begins with one."""
+        plain = [p for p in pieces if " " not in p]
+        if plain:
+            ids = array(self.code, self.tokenizer.encode_batch_fast([" " + " ".join(plain)], add_special_tokens=False)[0].ids)
+            packed, width = ids.tobytes(), ids.itemsize
+            cuts = (np.append(np.flatnonzero(self.spaced[np.asarray(ids)]), len(ids)) * width).tolist()
+            self.known.update(zip(plain, [packed[i:j] for i, j in zip(cuts, cuts[1:])], strict=True))
+        rest = [p for p in pieces if " " in p]
+        self.known.update(zip(rest, self.whole([" " + p for p in rest])))
+
+
+@lru_cache(1)
+def encoder(tokenizer: str, end_id: int) -> Encoder:
+    """The worker's encoder, kept from task to task."""
+    return Encoder(tokenizer, end_id)
 
 
 def filesystem(uri: str) -> tuple[fs.FileSystem, str]:
@@ -130,7 +163,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2)
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, writer, number = Encoder(tokenizer, end_id), None, 0
+        encode, writer, number = encoder(tokenizer, end_id), None, 0
 
         def close() -> pa.RecordBatch:
             name, n, tokens = writer.close()
@@ -143,7 +176,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2)
             length = np.cumsum(np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0)))
             for rows in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(length // BLOCK_CHARS)) + 1):
                 for i, tokens in zip(rows.tolist(), encode(texts.take(pa.array(rows)).to_pylist())):
-                    writer = writer or FrameWriter(folder, encode.kind.itemsize)
+                    writer = writer or FrameWriter(folder, len(encode.end))
                     writer.add(ids[i], tokens)
                     if writer.bytes >= FILE_BYTES:
                         yield close()
