@@ -212,8 +212,9 @@ def read_tokens(manifest: DataFrame, folder: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(file.doc_ids[low:high]), pa.array(start[: len(crc)]), pa.array(file.sizes[low:high].astype(np.int64)), pa.array(crc, pa.int64())],
                                                  ["doc_id", "start", "n_tokens", "ids_crc32"])
 
+    tasks = int(manifest.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # rows are small but stand for much work
     slices = manifest.select("file", "start", F.explode(F.sequence(F.lit(0), F.col("docs") - 1, F.lit(SLICE))).alias("low"))
-    found = slices.select("file", "start", "low", F.col("low") + SLICE).repartition("file", "low").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    found = slices.select("file", "start", "low", F.col("low") + SLICE).repartition(tasks, "file", "low").mapInArrow(run, "doc_id long, start long, n_tokens long, ids_crc32 long")
     return found.withColumn("doc_id", F.when(F.col("doc_id") != -(1 << 63), F.col("doc_id")))
 
 
