@@ -23,8 +23,8 @@ FIELD = "<*>"
 
 def masked_lines(text: Column) -> Column:
     """The lines of a text, with single spaces between tokens and tokens with digits blanked."""
-    fields = F.regexp_replace(text, r"[^\s\d]*\d\S*", FIELD)
-    return F.split(F.regexp_replace(fields, r"[^\S\n]+", " "), "\n")
+    spaced = F.when(text.rlike(r"[^\S\n ]|  "), F.regexp_replace(text, r"[^\S\n]+", " ")).otherwise(text)
+    return F.split(F.when(spaced.rlike(r"\d"), F.regexp_replace(spaced, r"(?<!\S)[^\s\d]*+\d\S*", FIELD)).otherwise(spaced), "\n")
 
 
 def recurring_lines(docs: DataFrame, depth: int, documents: int, constant: float) -> DataFrame:
