@@ -29,6 +29,8 @@ from barsmith.sources.tables import read_table
 PIECE = 32
 # Bytes hashed at a time.
 BLOCK = 1 << 21
+# Usual size of a shard in bytes; a passage with very many different surroundings makes a larger one.
+SHARD = 4 << 20
 DOC = ["doc_id", "version"]
 
 
@@ -148,7 +150,7 @@ def repeats_in(folder: str, where: list[np.ndarray], length: int) -> pa.RecordBa
     return pa.RecordBatch.from_arrays([pa.array(doc_id[piece]), pa.array(version[piece]), pa.array(low), pa.array(high + length - 1)], [*DOC, "low", "high"])
 
 
-def sort_shards(pieces: DataFrame, length: int) -> DataFrame:
+def sort_shards(pieces: DataFrame, length: int, shards: int) -> DataFrame:
     """Spans ``low, high`` of bytes that repeat in different stretches with equal anchors, one shard a task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +165,7 @@ def sort_shards(pieces: DataFrame, length: int) -> DataFrame:
             if where:
                 yield repeats_in(folder, where, length)
 
-    return pieces.repartition("anchor").mapInArrow(run, "doc_id long, version int, low long, high long")
+    return pieces.repartition(shards, "anchor").mapInArrow(run, "doc_id long, version int, low long, high long")
 
 
 def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -186,7 +188,8 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     met = materialize(met.where("again or differ").drop("content"))
     spans = met.where("again").select(*DOC, F.col("start").alias("low"), (F.col("start") + F.col("strings") + length - 1).alias("high"))
     firsts = met.where("not again").select("anchor", *DOC, "start", "strings").distinct()
-    spans = spans.union(materialize(sort_shards(cut_out(firsts, packed, length), length)))
+    total = firsts.agg(F.sum(F.col("strings") + length)).first()[0] or 0
+    spans = spans.union(materialize(sort_shards(cut_out(firsts, packed, length), length, 1 + total // SHARD)))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -115,15 +115,16 @@ class Induction:
 
     def common(self, at: np.ndarray) -> np.ndarray:
         """Bytes that each suffix shares with the one before it, up to ``depth``."""
-        out = np.zeros(len(at), np.int16)
-        left = np.arange(1, len(at))
-        for i in range(self.depth):
-            a, b = at[left] + i, at[left - 1] + i
-            inside = np.maximum(a, b) < len(self.text)
-            left, a, b = left[inside], a[inside], b[inside]
-            left = left[self.text[a] == self.text[b]]
-            out[left] += 1
-        return out
+        n = len(self.text)
+        words = np.ndarray((n,), "<u8", np.append(self.text, np.zeros(8, np.uint8)), strides=(1,))
+        out, left = np.zeros(len(at), np.int64), np.arange(1, len(at))
+        for i in range(0, self.depth, 8):
+            left = left[np.maximum(at[left], at[left - 1]) + i < n]
+            unequal = words[at[left] + i] ^ words[at[left - 1] + i]
+            out[left] += np.where(unequal == 0, 8, np.bitwise_count((unequal & -unequal) - np.uint64(1)) // 8)
+            left = left[unequal == 0]
+        ends = n - np.maximum(at, np.append(at[:1], at[:-1]))
+        return np.minimum(np.minimum(out, ends), self.depth).astype(np.int16)
 
     @staticmethod
     def backwards(queues: dict[int, tuple[np.ndarray, np.ndarray]]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
