@@ -30,7 +30,7 @@ PIECE = 32
 # Bytes hashed at a time.
 BLOCK = 1 << 21
 # Usual size of a shard in bytes; a passage with very many different surroundings makes a larger one.
-SHARD = 4 << 20
+SHARD = 2 << 20
 DOC = ["doc_id", "version"]
 
 

@@ -10,6 +10,8 @@ files, and are worked off in blocks.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 
 BLOCK = 1 << 20
@@ -22,7 +24,7 @@ class Induction:
     """
 
     def __init__(self, text: np.ndarray, depth: int, folder: str):
-        self.text, self.depth, self.folder, self.files = text, depth, folder, 0
+        self.text, self.depth, self.folder, self.files = text, depth, folder, []
         n = len(text)
         change = np.flatnonzero(text[1:] != text[:-1])  # the last of each run of equal bytes
         ends = np.append(change, n - 1)
@@ -35,9 +37,12 @@ class Induction:
     def queues(self, small: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Room for all suffixes of one kind: places and shared bytes, and where each first byte's queue begins."""
         sizes = np.bincount(self.text[self.small == small], minlength=256)
-        self.files += 1
-        make = lambda what, kind: np.memmap(f"{self.folder}/{what}{self.files}", kind, "w+", shape=max(1, int(sizes.sum())))
-        return make("places", np.int64), make("shared", np.int16), np.r_[0, np.cumsum(sizes)]
+        places = np.int32 if len(self.text) < 1 << 31 else np.int64
+        made = []
+        for kind in (places, np.int16):
+            self.files.append(f"{self.folder}/queue{len(self.files)}")
+            made.append(np.memmap(self.files[-1], kind, "w+", shape=max(1, int(sizes.sum()))))
+        return *made, np.r_[0, np.cumsum(sizes)]
 
     def induce(self, seeds: dict[int, tuple[np.ndarray, np.ndarray]], small: bool) -> dict[int, tuple[np.ndarray, np.ndarray]]:
         """Sort the suffixes of one kind from sorted ``seeds`` of the other: by first byte, ``(places, shared bytes)``."""
@@ -45,7 +50,7 @@ class Induction:
         filled, since = start[:-1].copy(), np.full(256, -1, np.int16)
 
         def scan(at: np.ndarray, common: np.ndarray) -> None:
-            before = np.maximum(at - 1, 0)
+            before = np.maximum(at, 1) - 1
             fits = (at > 0) & (self.small[before] == small)
             byte = self.text[before]
             targets = np.flatnonzero(np.bincount(byte[fits], minlength=256))
@@ -100,6 +105,10 @@ class Induction:
         size[seeds] = np.minimum(np.diff(np.append(seeds, len(self.text))) + 1, self.depth)
         at = np.concatenate([a for a, _ in order]) if order else seeds
         common = np.concatenate([c for _, c in order]) if order else np.zeros(0, np.int16)
+        del large, order
+        for name in self.files:  # the rough order's queues aren't needed any more
+            os.remove(name)
+        self.files = []
         own = np.flatnonzero(is_seed[at])
         at, common = at[own], np.minimum.reduceat(common[: own[-1] + 1], np.r_[0, own[:-1] + 1]) if len(own) else common[:0]
         new = np.r_[True, common[1:] < np.maximum(size[at[1:]], size[at[:-1]])][: len(at)]
