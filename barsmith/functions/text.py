@@ -15,7 +15,8 @@ WORD_RUN = r"[\p{L}\p{N}_]+"
 
 # Characters a ticker symbol may hold beside word characters: the class
 # separator '.' (as in BRK.B) and the index prefix '^'.
-SYMBOL_RUN = r"[\p{L}\p{N}_.^]+"
+SYMBOL_CHARS = r"\p{L}\p{N}_.^"
+SYMBOL_RUN = f"[{SYMBOL_CHARS}]+"
 
 
 def clean_text(col: Column) -> Column:

@@ -112,3 +112,18 @@ def skew_pop(x: Column, w: WindowSpec) -> Column:
 def median_frame(x: Column, w: WindowSpec) -> Column:
     """Exact median (midpoint of the two middle values) over a frame."""
     return F.percentile(x, 0.5).over(w)
+
+
+def round_half_even(x: Column, places: int) -> Column:
+    """``x`` rounded by its exact binary value, not by its shortest decimal form; for magnitudes up to 1000.
+
+    The float part of ``x`` and the rest are multiplied without error, so their
+    sum tells on which side of the midpoint between two decimals ``x`` lies.
+    """
+    scale = 10 ** places
+    size = F.abs(x)
+    low = F.floor(size * scale)
+    head = size.cast("float").cast("double")
+    beyond = (head * (2 * scale) - (2 * low + 1)) + (size - head) * (2 * scale)
+    up = F.when((beyond > 0) | ((beyond == 0) & (low % 2 == 1)), 1).otherwise(0)
+    return F.signum(x) * (low + up) / F.lit(float(scale))

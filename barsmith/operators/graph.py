@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from barsmith.session import checkpointed
 
-MAX_ROUNDS = 64
-
 
 def reply_depth(comments: DataFrame, id_col: str = "comment_id", parent_col: str = "parent_id",
                 post_prefix: str = "t3_", comment_prefix: str = "t1_") -> DataFrame:
@@ -32,9 +30,13 @@ def reply_depth(comments: DataFrame, id_col: str = "comment_id", parent_col: str
         (~F.coalesce(parent.startswith(post_prefix) | parent.startswith(comment_prefix), F.lit(False))).alias("dead"),
     )
     state = checkpointed(state)
-    for _ in range(MAX_ROUNDS):
-        if state.where(F.col("anc").isNotNull() & ~F.col("dead")).limit(1).count() == 0:
+    moving_before = None
+    while True:
+        # every round ends the longest chains' nearer half; when none ends, the rest lead into cycles
+        moving_now = state.where(F.col("anc").isNotNull() & ~F.col("dead")).count()
+        if moving_now in (0, moving_before):
             break
+        moving_before = moving_now
         target = state.select(F.col("id").alias("anc"), F.col("anc").alias("t_anc"), F.col("acc").alias("t_acc"),
                               F.col("dead").alias("t_dead"))
         j = state.join(target, "anc", "left")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.windows import KEYS, TS, lag, lead, ratio_change, row_index, series, whole
@@ -77,6 +77,28 @@ def chronological_split(df: DataFrame, validation: float = 0.2, keys: Sequence[s
     return _drop_helpers(_add(df, {"role": F.when(F.col("_i") < cut, "train").otherwise("validate")}))
 
 
+def date_cuts(df: DataFrame, shares: Sequence[float], ts: str = TS) -> list:
+    """The dates of ``df`` before which the given shares of all its distinct dates lie."""
+    days = df.select(ts).distinct()
+    place = F.row_number().over(Window.orderBy(ts)) - 1  # one row for each date
+    n = days.count()
+    wanted = [min(n - 1, int(n * s)) for s in shares] if n else []
+    found = {r["_i"]: r[ts] for r in days.withColumn("_i", place).where(F.col("_i").isin(wanted)).collect()}
+    return [found[i] for i in wanted]
+
+
+def split_at(df: DataFrame, start: Column, end: Column | None = None, held: str = "validate", label_end: str = "label_end",
+             ts: str = TS) -> DataFrame:
+    """``role`` for series pooled in one model: rows from ``start`` (to before ``end``) are ``held``, earlier ones train.
+
+    Rows before ``start`` whose label is only known from ``start`` on are dropped,
+    so that nothing held out is seen in training, whatever the series.
+    """
+    inside = F.col(ts) >= start if end is None else (F.col(ts) >= start) & (F.col(ts) < end)
+    role = F.when(inside, held).when(F.col(label_end) < start, "train")
+    return df.withColumn("role", role).where(F.col("role").isNotNull())
+
+
 def time_series_folds(df: DataFrame, folds: int = 5, keys: Sequence[str] = KEYS, ts: str = TS) -> DataFrame:
     """Expanding folds: fold k tests the k-th of ``folds`` blocks of ``n // (folds+1)`` rows from the end.
 

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.sizing import broadcast_if_small
-from barsmith.functions.text import clean_text, symbol_candidates
+from barsmith.functions.text import SYMBOL_CHARS, clean_text, symbol_candidates
+from barsmith.functions.windows import round_half_even
+from barsmith.operators.phrases import match_phrases
 
 # The rule-based valence scorer's word lists and constants (Hutto and Gilbert,
 # 2014): booster increment, negation scalar, negation words, degree adverbs
@@ -72,16 +74,21 @@ def match_terms(items: DataFrame, id_col: str, text: Column, dictionary: DataFra
     """Per item, the dictionary entries found in ``text``.
 
     ``dictionary`` has ``key`` (upper case), ``kind`` and ``value``.  Returns
-    ``(id_col, kind, value)`` for each distinct hit.  Only hits leave the
-    explode, so the shuffle after the join is small.  Candidates are as long
-    as the longest key (one small aggregate of the dictionary) unless
-    ``max_len`` is given.
+    ``(id_col, kind, value)`` for each distinct hit: the key stands in the text
+    and touches no word character on either side.  Keys of one run of symbol
+    characters are joined with the text's own runs, as long as the longest key
+    unless ``max_len`` is given; keys holding spaces, hyphens or other
+    characters are matched as phrases.
     """
-    if max_len is None:
-        max_len = dictionary.agg(F.max(F.length("key"))).first()[0] or 1
-    cands = items.select(id_col, F.explode(symbol_candidates(text, max_len)).alias("key"))
-    hits = cands.join(broadcast_if_small(dictionary), "key", "inner")
-    return hits.select(id_col, "kind", "value").distinct()
+    plain = ~F.col("key").rlike(f"[^{SYMBOL_CHARS}]")
+    keys = dictionary.agg(F.max(F.when(plain, F.length("key"))).alias("longest"), F.count_if(~plain).alias("phrases")).first()
+    cands = items.select(id_col, F.explode(symbol_candidates(text, max_len or keys.longest or 1)).alias("key"))
+    hits = cands.join(broadcast_if_small(dictionary.where(plain)), "key", "inner").select(id_col, "kind", "value")
+    if keys.phrases:
+        terms = dictionary.where(~plain).select(F.struct("kind", "value").alias("entry"), F.col("key").alias("term"))
+        found = match_phrases(items.select(id_col, text.alias("text")), id_col, "text", terms, key="entry")
+        hits = hits.union(found.select(id_col, "entry.kind", "entry.value"))
+    return hits.distinct()
 
 
 def term_dictionary(watchlist: DataFrame, terms: DataFrame | None = None) -> DataFrame:
@@ -240,10 +247,10 @@ def valence_scores(items: DataFrame, id_col: str, text: Column, lexicon: DataFra
     sm = F.col("_sum")
     scored = agg.select(
         id_col,
-        F.bround(sm / F.sqrt(sm * sm + 15), 4).alias(f"{prefix}compound"),
-        F.bround(F.abs(F.coalesce(F.col("_pos"), F.lit(0.0)) / total), 3).alias(f"{prefix}positive"),
-        F.bround(F.abs(F.coalesce(F.col("_neg"), F.lit(0.0)) / total), 3).alias(f"{prefix}negative"),
-        F.bround(F.abs(F.col("_neu") / total), 3).alias(f"{prefix}neutral"))
+        round_half_even(sm / F.sqrt(sm * sm + 15), 4).alias(f"{prefix}compound"),
+        round_half_even(F.abs(F.coalesce(F.col("_pos"), F.lit(0.0)) / total), 3).alias(f"{prefix}positive"),
+        round_half_even(F.abs(F.coalesce(F.col("_neg"), F.lit(0.0)) / total), 3).alias(f"{prefix}negative"),
+        round_half_even(F.abs(F.col("_neu") / total), 3).alias(f"{prefix}neutral"))
     names = [f"{prefix}{n}" for n in ("compound", "positive", "negative", "neutral")]
     out = items.select(id_col).distinct().join(scored, id_col, "left")
     return out.select(id_col, *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in names])

@@ -74,94 +74,3 @@ def recursive_forecast(spark: SparkSession, root: str, days: int = 30, context:
     return out.select("symbol", (F.col("last_ts") + F.make_interval(days=F.col("_i") + 1)).alias("ts"),
                       (F.col("_i") + 1).alias("step"), pred.alias("prediction"),
                       (pred * (1 - band)).alias("lower"), (pred * (1 + band)).alias("upper"))
-
-
-SEQUENCE_MODEL_SCHEMA = ("symbol string, params array<double>, shapes string, units string, activation string, "
-                         "val_loss double, epochs int, windows int")
-
-
-def _scaled_series(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    s = tg.chronological_split(complete_bars(spark, root), 0.2)
-    stats = tg.fit_minmax(s.where(F.col("role") == "train"), OHLCV)
-    return s, stats
-
-
-def sequence_fit(spark: SparkSession, root: str, units=(32, 16), epochs: int = 10, patience: int = 10,
-                 length: int = 60, horizon: int = 7, activation: str = "relu",
-                 table: str | None = "sequence_models") -> DataFrame:
-    """One stacked LSTM per symbol on ``length``-row windows predicting the close ``horizon`` rows ahead.
-
-    Inputs are OHLCV min-max scaled with the training rows' statistics; the
-    networks train on the training rows' windows (the last 20 percent of
-    them for early stopping) and are stored with those statistics.  The
-    reference network has units (128, 64, 32) and up to 100 epochs; both are
-    parameters.
-    """
-    from barsmith.operators import recurrent as rnn
-
-    s, stats = _scaled_series(spark, root)
-    scaled = tg.apply_minmax(s.where(F.col("role") == "train"), stats, OHLCV)
-    cols = [f"{c}_scaled" for c in OHLCV]
-    units = tuple(units)
-
-    def fit(pdf):
-        import pandas as pd
-
-        pdf = pdf.sort_values("ts")
-        values = pdf[cols].to_numpy(dtype=float)
-        X, y, _ = rnn.windows(values, values[:, cols.index("close_scaled")], length, horizon)
-        if len(X) < 2:
-            return pd.DataFrame([], columns=[c.split()[0] for c in SEQUENCE_MODEL_SCHEMA.split(", ")])
-        params, best, runs = rnn.train(X, y, units=units, kind=activation, epochs=epochs, patience=patience)
-        flat, shapes = rnn.pack(params)
-        return pd.DataFrame([{"symbol": pdf["symbol"].iloc[0], "params": flat, "shapes": shapes,
-                              "units": ",".join(map(str, units)), "activation": activation,
-                              "val_loss": best, "epochs": runs, "windows": len(X)}])
-
-    models = scaled.select("symbol", "ts", *cols).groupBy("symbol").applyInPandas(fit, SEQUENCE_MODEL_SCHEMA)
-    out = models.join(stats, "symbol")
-    if table is None:
-        return out
-    from barsmith.store import write_table
-
-    return write_table(out, table)
-
-
-def sequence_predict(spark: SparkSession, root: str, table: str = "sequence_models", length: int = 60,
-                     horizon: int = 7) -> DataFrame:
-    """Score every window of every symbol with its stored network; undo the target scaling.
-
-    Each prediction is dated by its target row (``horizon`` rows after the
-    window's last row) and paired with the actual close there.  The model
-    table is fitted first when it is not stored yet.
-    """
-    from barsmith.operators import recurrent as rnn
-    from barsmith.store import read_stored, table_exists
-
-    models = read_stored(spark, table) if table_exists(spark, table) else sequence_fit(spark, root, table=table)
-    s = complete_bars(spark, root)
-    stats = models.select("symbol", *[f"{c}_{e}" for c in OHLCV for e in ("min", "max")])
-    cols = [f"{c}_scaled" for c in OHLCV]
-    scaled = tg.apply_minmax(s, stats, OHLCV).select("symbol", "ts", "close", *cols)
-    nets = models.select("symbol", "params", "shapes", "units", "activation", "close_min", "close_max")
-
-    def score(rows, net):
-        import pandas as pd
-
-        if rows.empty or net.empty:
-            return pd.DataFrame({"symbol": [], "ts": [], "prediction": [], "actual": []})
-        rows = rows.sort_values("ts")
-        values = rows[cols].to_numpy(dtype=float)
-        X, _, target_idx = rnn.windows(values, values[:, 0], length, horizon)
-        n = net.iloc[0]
-        units = tuple(int(u) for u in n["units"].split(","))
-        params = rnn.unpack(n["params"], n["shapes"])
-        pred = np.concatenate([rnn.forward(params, X[k:k + 256], units, n["activation"])[0]
-                               for k in range(0, len(X), 256)]) if len(X) else np.zeros(0)
-        lo, hi = float(n["close_min"]), float(n["close_max"])
-        return pd.DataFrame({"symbol": rows["symbol"].iloc[0], "ts": rows["ts"].to_numpy()[target_idx],
-                             "prediction": pred * (hi - lo) + lo,
-                             "actual": rows["close"].to_numpy(dtype=float)[target_idx]})
-
-    return (scaled.groupBy("symbol").cogroup(nets.groupBy("symbol"))
-            .applyInPandas(score, "symbol string, ts timestamp_ntz, prediction double, actual double"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barsmith.functions.text import clean_text as clean_text_col
 from barsmith.operators import text as tx
 from barsmith.sources import social as src
+from barsmith.sources.tables import read_table
 from barsmith.session import checkpointed
 from barsmith.store import write_table
 
@@ -262,7 +263,8 @@ def comment_reply_depth(spark: SparkSession, root: str) -> DataFrame:
     """Depth of every comment in its reply tree and the number of comments per post."""
     from barsmith.operators.graph import reply_depth
 
-    c = src.distinct_comments(spark, root).select("comment_id", "post_id", "parent_id")
+    c = read_table(spark, root, "forum_comments", ["comment_id", "post_id", "parent_id"])
+    c = src.newest(c, "comment_id", F.struct("post_id", "parent_id"))
     depth = reply_depth(c)
     counts = c.groupBy("post_id").agg(F.count(F.lit(1)).alias("post_comments"))
     return depth.join(c.select("comment_id", "post_id"), "comment_id").join(counts, "post_id").select(

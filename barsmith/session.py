@@ -59,11 +59,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and stored tables.
 
     The cluster names it in ``spark.checkpoint.dir``; only when that is unset
-    (a local run) is a folder under the warehouse directory used.
+    in a local run is a folder under the warehouse directory used.  On
+    a cluster that folder may be each machine's own disk, so an unset
+    ``spark.checkpoint.dir`` is an error there.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if configured is None:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir must name a folder that all machines share")
         configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)

@@ -9,13 +9,14 @@ the table read back, which also cuts the lineage of the job.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsmith.session import checkpointed, ensure_checkpoint_dir
+from barsmith.session import ensure_checkpoint_dir
 
 MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists", "overwrite": "overwrite",
          "errorifexists": "errorifexists", "ignore": "ignore"}
@@ -41,8 +42,8 @@ def write_table(df: DataFrame, name: str, mode: str = "replace", partition_by: S
     """
     spark = df.sparkSession
     out = df
-    if partition_by:
-        out = out.repartition(*partition_by)
+    if partition_by:  # large partitions are split over several tasks, small ones share one
+        out = out.hint("rebalance", *partition_by)
     if sort_within:
         out = out.sortWithinPartitions(*partition_by, *sort_within)
     writer = out.write.mode(MODES[mode]).option("partitionOverwriteMode", "static")
@@ -106,6 +107,8 @@ def count_stored(spark: SparkSession, name: str, condition: str | None = None) -
     return (df.where(condition) if condition else df).count()
 
 
+# ``state`` is ``begun``, later also ``done``, which is the greater word.
+REPLACEMENT_SCHEMA = "staged STRING, state STRING"
 BATCH_LOG_SCHEMA = "batch_id STRING, rows BIGINT, applied_at TIMESTAMP_NTZ"
 
 
@@ -125,38 +128,63 @@ def merge_latest(rows: DataFrame, name: str, schema: str, key: Sequence[str], or
     """Merge ``rows`` into partitioned stored table ``name``: per ``key``, the row first in ``order`` wins.
 
     Only partitions that ``rows`` touch are read and rewritten (dynamic
-    partition overwrite), and the stored rows of those partitions are found
-    by a semi-join on the partition columns.  The winner pick is
-    commutative, associative and idempotent, so applying a batch twice, in
-    pieces, in any order, or again after a run stopped half-way gives the
-    same table.  The merged rows are checkpointed before the overwrite, as a
-    folder cannot be rewritten while it is being read.  With ``batch_id``
-    the merge is recorded beside the table and a recorded batch is skipped.
-    ``schema`` is the table's DDL schema, partition columns last.  Returns
-    whether the batch was applied.
+    partition overwrite).  The winner pick is commutative, associative and
+    idempotent, so applying a batch twice, in pieces or in any order gives the
+    same table.  The new content of the touched partitions is first written
+    aside and noted; if a run stops while it replaces them, the next merge
+    finishes the replacement from there.  With ``batch_id`` the merge is
+    recorded beside the table and a recorded batch is skipped.  ``schema`` is
+    the table's DDL schema, partition columns last.  Returns whether the batch
+    was applied.
     """
     spark = rows.sparkSession
+    finish_replacements(spark, name, schema, partition_by)
     if batch_id is not None and batch_log(spark, name).where(F.col("batch_id") == batch_id).limit(1).count() > 0:
         return False
     target = read_stored(spark, name, schema)
     columns = target.columns
     touched = rows.select(*partition_by).distinct()
-    stored = target.join(touched, list(partition_by), "left_semi")
+    places = touched.collect()  # one row for each partition that the batch touches
+    if not places:
+        return False
+    stored = target
+    for c in partition_by:  # literal values prune the scan's folders
+        values = {r[c] for r in places}
+        stored = stored.where(F.col(c).isin(*(values - {None})) | (F.col(c).isNull() if None in values else F.lit(False)))
+    stored = stored.join(touched, list(partition_by), "left_semi")
     both = rows.select(*columns).unionByName(stored)
     # The exchange hashes the whole key (time included), so one hot symbol
     # spreads over many tasks instead of landing in one.
     w = Window.partitionBy(*key).orderBy(*order)
     merged = both.withColumn("_k", F.row_number().over(w)).where(F.col("_k") == 1).select(*columns)
-    # Sorted by partition then key within each task, so each task writes its
-    # partitions one after another and files are ordered for range reads.
-    merged = checkpointed(merged.sortWithinPartitions(*partition_by, *key))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(table_location(spark, name)))
+    staged = uuid.uuid4().hex
+    merged.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *key).write.parquet(
+        f"{table_location(spark, name)}/_staged/{staged}")
+    _note_replacement(spark, name, staged, "begun")
+    finish_replacements(spark, name, schema, partition_by)
     if batch_id is not None:
         record_batch(spark, name, batch_id, rows.count())
     return True
 
 
+def _note_replacement(spark: SparkSession, name: str, staged: str, state: str) -> None:
+    (spark.createDataFrame([(staged, state)], REPLACEMENT_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(f"{table_location(spark, name)}/_replacements"))
+
+
+def finish_replacements(spark: SparkSession, name: str, schema: str, partition_by: Sequence[str]) -> None:
+    """Put staged partitions of table ``name`` in place whose replacement was begun but isn't noted as done."""
+    place = table_location(spark, name)
+    try:
+        notes = spark.read.schema(REPLACEMENT_SCHEMA).parquet(f"{place}/_replacements")
+    except AnalysisException:  # nothing was merged yet
+        return
+    for r in notes.groupBy("staged").agg(F.max("state").alias("state")).where("state = 'begun'").collect():
+        (spark.read.schema(schema).parquet(f"{place}/_staged/{r.staged}").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(place))
+        _note_replacement(spark, name, r.staged, "done")
+
+
 def create_keyed_table(spark: SparkSession, name: str, schema: str, partition_by: Sequence[str]) -> None:
     """Create stored table ``name`` and its batch record empty, partitioned by ``partition_by``, unless they exist."""
     (spark.createDataFrame([], schema).write.mode("ignore").partitionBy(*partition_by)
