@@ -186,14 +186,14 @@ def social_filter(spark: SparkSession, root: str, start: str = "2024-06-01", end
     return out.select("tweet_id", "created", "mentioned_symbols")
 
 
-def _latest_tweets(spark, root):
+def latest_tweet_texts(spark, root):
     t = src.read_table(spark, root, "tweets", ["tweet_id", "text", "fetched_at"])
     return src.newest(t, "tweet_id", F.struct("fetched_at", "text")).select("tweet_id", "text")
 
 
 def clean_text(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned text of every tweet (newest copy)."""
-    return _latest_tweets(spark, root).select("tweet_id", clean_text_col(F.col("text")).alias("cleaned"))
+    return latest_tweet_texts(spark, root).select("tweet_id", clean_text_col(F.col("text")).alias("cleaned"))
 
 
 def lexicon_override(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +203,7 @@ def lexicon_override(spark: SparkSession, root: str) -> DataFrame:
 def valence_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Valence scores of every tweet's cleaned text with the merged lexicon."""
     lex = tx.lexicon_override(src.sentiment_terms(spark, root))
-    return tx.valence_scores(_latest_tweets(spark, root), "tweet_id", F.col("text"), lex)
+    return tx.valence_scores(latest_tweet_texts(spark, root), "tweet_id", F.col("text"), lex)
 
 
 def social_items(spark: SparkSession, root: str) -> DataFrame:
@@ -286,4 +286,4 @@ def polarity_subjectivity(spark: SparkSession, root: str) -> DataFrame:
     from barsmith.operators.polarity import pattern_lexicon, polarity_subjectivity as score
 
     lex = pattern_lexicon(tx.lexicon_override(src.sentiment_terms(spark, root)))
-    return score(_latest_tweets(spark, root), "tweet_id", F.col("text"), lex)
+    return score(latest_tweet_texts(spark, root), "tweet_id", F.col("text"), lex)
