@@ -104,16 +104,6 @@ def floor_at(x: Column, lo: float) -> Column:
     return F.when(x < lo, F.lit(lo)).otherwise(x)
 
 
-def skew_pop(x: Column, w: WindowSpec) -> Column:
-    """Population skewness ``m3 / m2^1.5`` over a frame; null on a constant frame."""
-    return F.skewness(x).over(w)
-
-
-def median_frame(x: Column, w: WindowSpec) -> Column:
-    """Exact median (midpoint of the two middle values) over a frame."""
-    return F.percentile(x, 0.5).over(w)
-
-
 def round_half_even(x: Column, places: int) -> Column:
     """``x`` rounded by its exact binary value, not by its shortest decimal form; for magnitudes up to 1000.
 

@@ -55,6 +55,16 @@ class EwmVar:
     alpha: float
 
 
+@dataclass(frozen=True)
+class Frame:
+    """A statistic of the last ``n`` values: mean, std, min, max, median, var, skew or kurt; null while any is missing."""
+
+    out: str
+    src: str
+    n: int
+    fn: str
+
+
 @dataclass(frozen=True)
 class Diff:
     """``out = a - b`` between recurrences."""
@@ -64,7 +74,7 @@ class Diff:
     b: str
 
 
-Spec = Ema | EwmVar | Diff
+Spec = Ema | EwmVar | Diff | Frame
 
 
 def ema_values(x: np.ndarray, alpha: float, start: int = 0, seed: str = "first", seed_from: int = 0) -> np.ndarray:
@@ -86,24 +96,35 @@ def ema_values(x: np.ndarray, alpha: float, start: int = 0, seed: str = "first",
 
 def ewm_var_values(x: np.ndarray, alpha: float) -> np.ndarray:
     """The ``EwmVar`` recurrence over one ordered array."""
-    n = len(x)
-    out = np.full(n, np.nan)
-    if n == 0:
-        return out
-    b = 1.0 - alpha
-    m = x[0]
-    v = 0.0
-    s = 1.0
-    for t in range(1, n):
-        xt = x[t]
-        if np.isnan(xt):
-            out[t] = out[t - 1]
+    return pd.Series(x).ewm(alpha=alpha, adjust=False, ignore_na=True).var().to_numpy()
+
+
+# Rows whose frames are laid side by side at a time.
+FRAME_ROWS = 1 << 14
+
+
+def frame_values(x: np.ndarray, n: int, fn: str) -> np.ndarray:
+    """A statistic of each value and the ``n - 1`` before it; NaN where one of them is missing.
+
+    Every frame is summed up afresh, so errors don't add up along the series.
+    """
+    out = np.full(len(x), np.nan)
+    for i in range(0, len(x) - n + 1, FRAME_ROWS):
+        v = np.lib.stride_tricks.sliding_window_view(x[i:i + FRAME_ROWS + n - 1], n)
+        if fn in ("mean", "min", "max", "median"):
+            found = getattr(np, fn)(v, axis=1)
+        elif n < {"std": 2, "var": 2, "skew": 3, "kurt": 4}[fn]:
             continue
-        d = xt - m
-        v = b * (v + alpha * d * d)
-        s = b * b * s + alpha * alpha
-        m = m + alpha * d
-        out[t] = v / (1.0 - s) if s != 1.0 else np.nan
+        elif fn in ("std", "var"):
+            found = getattr(np, fn)(v, axis=1, ddof=1)
+        else:
+            d = v - v.mean(axis=1, keepdims=True)
+            m2 = np.where(v.max(axis=1) > v.min(axis=1), (d * d).mean(axis=1), np.nan)
+            if fn == "skew":
+                found = (d ** 3).mean(axis=1) / m2 ** 1.5 * np.sqrt(n * (n - 1)) / (n - 2)
+            else:
+                found = ((n + 1) * ((d ** 4).mean(axis=1) / m2 ** 2 - 3) + 6) * (n - 1) / ((n - 2) * (n - 3))
+        out[i + n - 1:i + n - 1 + len(found)] = found
     return out
 
 
@@ -116,6 +137,9 @@ def _apply_specs(pdf: pd.DataFrame, ts: str, specs: Sequence[Spec]) -> pd.DataFr
         elif isinstance(spec, EwmVar):
             x = pdf[spec.src].to_numpy(dtype="float64", na_value=np.nan)
             pdf[spec.out] = ewm_var_values(x, spec.alpha)
+        elif isinstance(spec, Frame):
+            x = pdf[spec.src].to_numpy(dtype="float64", na_value=np.nan)
+            pdf[spec.out] = frame_values(x, spec.n, spec.fn)
         else:
             pdf[spec.out] = pdf[spec.a].astype("float64") - pdf[spec.b].astype("float64")
     return pdf
