@@ -168,8 +168,9 @@ def valence_scores(items: DataFrame, id_col: str, text: Column, lexicon: DataFra
     """
     cleaned = clean_text(text) if clean else text
     base = items.select(id_col, cleaned.alias("_text"))
-    toks = base.select(id_col, F.posexplode(F.filter(F.split(F.coalesce("_text", F.lit("")), " "),
-                                                     lambda t: F.length(t) > 1)).alias("_p", "_w"))
+    # outer: a text without tokens keeps one row, which scores 0
+    toks = base.select(id_col, F.posexplode_outer(F.filter(F.split(F.coalesce("_text", F.lit("")), " "),
+                                                           lambda t: F.length(t) > 1)).alias("_p", "_w"))
     lex = lexicon.select(F.col("term").alias("_w"), F.col("valence").alias("_lv"))
     toks = toks.join(broadcast_if_small(lex), "_w", "left")
     w = Window.partitionBy(id_col).orderBy("_p")
@@ -245,12 +246,7 @@ def valence_scores(items: DataFrame, id_col: str, text: Column, lexicon: DataFra
         F.count_if(F.col("_s") == 0).alias("_neu"))
     total = F.coalesce(F.col("_pos"), F.lit(0.0)) + F.abs(F.coalesce(F.col("_neg"), F.lit(0.0))) + F.col("_neu")
     sm = F.col("_sum")
-    scored = agg.select(
-        id_col,
-        round_half_even(sm / F.sqrt(sm * sm + 15), 4).alias(f"{prefix}compound"),
-        round_half_even(F.abs(F.coalesce(F.col("_pos"), F.lit(0.0)) / total), 3).alias(f"{prefix}positive"),
-        round_half_even(F.abs(F.coalesce(F.col("_neg"), F.lit(0.0)) / total), 3).alias(f"{prefix}negative"),
-        round_half_even(F.abs(F.col("_neu") / total), 3).alias(f"{prefix}neutral"))
-    names = [f"{prefix}{n}" for n in ("compound", "positive", "negative", "neutral")]
-    out = items.select(id_col).distinct().join(scored, id_col, "left")
-    return out.select(id_col, *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in names])
+    share = lambda part: round_half_even(F.abs(F.try_divide(F.coalesce(part, F.lit(0)), total)), 3)
+    scores = {"compound": round_half_even(sm / F.sqrt(sm * sm + 15), 4), "positive": share(F.col("_pos")),
+              "negative": share(F.col("_neg")), "neutral": share(F.col("_neu"))}
+    return agg.select(id_col, *[F.coalesce(c, F.lit(0.0)).alias(f"{prefix}{n}") for n, c in scores.items()])

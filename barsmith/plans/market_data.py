@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,10 +115,9 @@ def econ_interpolate(spark: SparkSession, root: str) -> DataFrame:
     return interpolate_time(join_economic(spark, root), ECON_COLUMNS).select("symbol", "ts", *ECON_COLUMNS)
 
 
-def news_articles(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    a = read_table(spark, root, "news_articles", ["url", "source_name", "title", "description", "content",
-                                                  "full_text", "published_at", "keywords", "lang", "fetched_at"])
-    return ingest.ingest_news(a)
+def news_articles(spark: SparkSession, root: str, text: Sequence[str] = ingest.NEWS_TEXT) -> tuple[DataFrame, DataFrame]:
+    a = read_table(spark, root, "news_articles", ["url", "source_name", *text, "published_at", "keywords", "fetched_at"])
+    return ingest.ingest_news(a, text)
 
 
 NEWS_COLUMNS = ("url", "source", "title", "description", "published", "content", "full_text", "lang", "keywords",
@@ -167,7 +168,7 @@ def news_search(spark: SparkSession, root: str, keywords=("KVX", "rally"), end:
 def news_sentiment(spark: SparkSession, root: str, weight: float = 0.7,
                    table: str | None = "sentiment_news") -> DataFrame:
     """Title and summary valence of each article, combined ``weight : 1 - weight``, per search symbol."""
-    news, _ = news_articles(spark, root)
+    news, _ = news_articles(spark, root, ("title", "description"))
     lex = tx.lexicon_override(sentiment_terms(spark, root))
     title = tx.valence_scores(news, "url", F.col("title"), lex, prefix="title_")
     summary = tx.valence_scores(news, "url", F.col("description"), lex, prefix="summary_")
