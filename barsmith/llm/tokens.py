@@ -36,7 +36,7 @@ FILE_BYTES, BLOCK_CHARS = 128 << 20, 4 << 20
 # Documents that a task reads at a time.
 SLICE = 4096
 # Pieces of text whose ids each Python worker remembers, and pieces encoded at a time.
-REMEMBERED, ENCODED = 400_000, 10_000
+REMEMBERED, ENCODED = 600_000, 10_000
 # A space before a letter or digit always begins a token of a byte-level vocabulary, so texts may be cut there.
 CUT = re.compile(r" (?=[^\W_])")
 
@@ -58,6 +58,7 @@ class Encoder:
         self.spaced = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)  # ids whose token begins with a space
         self.spaced[[i for token, i in self.tokenizer.get_vocab().items() if token[0] == "\u0120"]] = True
         self.known: dict[str, bytes] = {}  # without the space before
+        self.marks = dict(zip(",.", self.whole([",", "."])))
 
     def whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -72,9 +73,13 @@ class Encoder:
         pieces = set().union(*(x[1:] for x in cut))
         if len(self.known) > REMEMBERED:  # what occurs again goes on being remembered
             self.known = {p: self.known[p] for p in pieces & self.known.keys()}
-        new = list(pieces.difference(self.known))
+        new = pieces.difference(self.known)
+        # a comma or full stop after letters is a token of its own, so only the word before it is encoded
+        ended = [p for p in new if p[-1:] in (",", ".") and p[:-1].isalpha()]
+        new = list(new.difference(ended).union([p[:-1] for p in ended]).difference(self.known))
         for i in range(0, len(new), ENCODED):
             self.learn(new[i:i + ENCODED])
+        self.known.update([(p, self.known[p[:-1]] + self.marks[p[-1]]) for p in ended])
         return [b"".join([first, *map(self.known.__getitem__, x[1:]), self.end]) for first, x in zip(self.whole([x[0] for x in cut]), cut)]
 
     def learn(self, pieces: list[str]) -> None:
