@@ -1,72 +1,81 @@
-"""Column functions for HTML pages: drop non-content blocks, cut elements, strip tags, unescape.
-
-Everything but entity decoding is a built-in regular-expression function, so
-it stays in generated code; entities are decoded by the standard library in
-an Arrow-batched pandas UDF.
-"""
+"""A small element tree of an HTML page, with simple selectors, for use inside tasks."""
 
 from __future__ import annotations
 
-import html as _html
-
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
-
-# Blocks whose text is never content: scripts, styles, comments, navigation,
-# footers, and elements marked as advertisements.
-NON_CONTENT = (r"(?is)<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->|<nav\b.*?</nav\s*>"
-               r"|<footer\b.*?</footer\s*>|<div\b[^>]*class\s*=\s*\"[^\"]*\bad\b[^\"]*\"[^>]*>.*?</div\s*>")
-
-
-@pandas_udf(StringType())
-def unescape_html(s: pd.Series) -> pd.Series:
-    """Decode character references (``&amp;``, ``&#233;`` and so on)."""
-    return s.map(lambda v: _html.unescape(v) if isinstance(v, str) else v)
-
-
-def without_non_content(html: Column) -> Column:
-    return F.regexp_replace(html, NON_CONTENT, " ")
-
-
-def elements(html: Column, tag: str) -> Column:
-    """Inner HTML of every ``<tag>`` element, in order (an unclosed one runs to the end)."""
-    return F.regexp_extract_all(html, F.lit(rf"(?is)<{tag}\b[^>]*>(.*?)(?:</{tag}\s*>|$)"), 1)
-
-
-def first_match(html: Column, pattern: str) -> Column:
-    """Group 1 of the first match of ``pattern``, or null."""
-    v = F.regexp_extract(html, pattern, 1)
-    return F.when(v != "", v)
-
-
-def text_of(fragment: Column, block_breaks: bool = False) -> Column:
-    """Visible text of an HTML fragment: tags dropped, entities decoded, white space collapsed.
-
-    With ``block_breaks``, paragraph and line-break tags become newlines.
-    """
-    t = fragment
-    if block_breaks:
-        t = F.regexp_replace(t, r"(?i)<\s*(?:p|br|div|h[1-6]|li)\b[^>]*>", "\n")
-    t = F.regexp_replace(t, r"<[^>]*>", " ")
-    t = unescape_html(t)
-    if block_breaks:
-        t = F.regexp_replace(F.regexp_replace(t, r"[ \t ]+", " "), r"\s*\n\s*", "\n")
-    else:
-        t = F.regexp_replace(t, r"\s+", " ")
-    t = F.regexp_replace(t, r"^\s+|\s+$", "")
-    return F.when(t != "", t)
-
-
-def resolve_url(href: Column, base: Column) -> Column:
-    """An absolute URL for ``href`` found on page ``base``: absolute as is, ``//`` and ``/`` from the base."""
-    origin = F.regexp_extract(base, r"^([a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]+)", 1)
-    scheme = F.regexp_extract(base, r"^([a-zA-Z][a-zA-Z0-9+.-]*):", 1)
-    folder = F.regexp_extract(base, r"^([^?#]*/)", 1)
-    return (F.when(href.isNull() | (href == ""), F.lit(None))
-            .when(href.rlike(r"^[a-zA-Z][a-zA-Z0-9+.-]*:"), href)
-            .when(href.startswith("//"), F.concat(scheme, F.lit(":"), href))
-            .when(href.startswith("/"), F.concat(origin, href))
-            .otherwise(F.concat(folder, href)))
+from collections.abc import Iterator
+from html.parser import HTMLParser
+
+UNCLOSED = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "wbr"})
+# Elements whose text a reader of the page's article doesn't see or want.
+NOT_CONTENT = frozenset({"script", "style", "nav", "aside", "footer", "template", "noscript"})
+
+
+class Element:
+    """An element with its attributes; ``children`` holds elements and text in page order."""
+
+    def __init__(self, tag: str, attrs: dict[str, str | None]):
+        self.tag, self.attrs, self.children = tag, attrs, []
+
+    def text(self) -> str | None:
+        """All text inside, white space collapsed; null when there is none."""
+        parts, open_ = [], [self]
+        while open_:
+            item = open_.pop()
+            if isinstance(item, str):
+                parts.append(item)
+            elif item.tag not in NOT_CONTENT:
+                parts.append(" " if item.tag == "br" else "")
+                open_.extend(reversed(item.children))
+        return " ".join("".join(parts).split()) or None
+
+    def select(self, selector: str, skip: frozenset[str] = frozenset()) -> Iterator[Element]:
+        """Elements inside this one that fit ``selector``, in page order, none within a ``skip`` element.
+
+        A selector is ``tag`` or ``tag.class``; parts with spaces between them
+        must lie inside each other.
+        """
+        steps = [part.split(".") for part in selector.split()]
+        open_ = [(child, 0) for child in reversed(self.children)]
+        while open_:
+            item, depth = open_.pop()
+            if isinstance(item, str) or item.tag in skip:
+                continue
+            tag, *classes = steps[depth]
+            if item.tag == tag.lower() and set(classes) <= set((item.attrs.get("class") or "").split()):
+                if depth == len(steps) - 1:
+                    yield item
+                else:
+                    depth += 1
+            open_.extend((child, depth) for child in reversed(item.children))
+
+
+class _Builder(HTMLParser):
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.open = [Element("", {})]
+
+    def handle_starttag(self, tag, attrs):
+        element = Element(tag, dict(attrs))
+        self.open[-1].children.append(element)
+        if tag not in UNCLOSED:
+            self.open.append(element)
+
+    def handle_startendtag(self, tag, attrs):
+        self.open[-1].children.append(Element(tag, dict(attrs)))
+
+    def handle_endtag(self, tag):
+        for i in range(len(self.open) - 1, 0, -1):
+            if self.open[i].tag == tag:
+                del self.open[i:]
+                return
+
+    def handle_data(self, data):
+        self.open[-1].children.append(data)
+
+
+def parse_page(html: str) -> Element:
+    """The page as a tree under a nameless root; stray end tags are ignored."""
+    builder = _Builder()
+    builder.feed(html)
+    builder.close()
+    return builder.open[0]

@@ -1,67 +1,85 @@
-"""Article cards and main text extracted from HTML pages.
+"""Article cards of listing pages and main text of article pages.
 
-Each page is one row; cards are cut out with a regular expression and
-exploded, so pages are processed in parallel and no page is parsed on the
-driver.
+Each page is one row and is parsed inside the task that holds it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from urllib.parse import urljoin
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
-from barsmith.functions import html as h
+from barsmith.functions.html import NOT_CONTENT, parse_page
 
+CARD = "struct<title:string,link:string,summary:string,time:string>"
 
-def headline_cards(pages: DataFrame, limit: int = 10, card_tag: str = "article",
-                   default_title: str = "No title") -> DataFrame:
-    """The first ``limit`` ``card_tag`` elements of each page as ``title``, ``link``, ``summary``, ``published``.
 
-    ``title`` is the text of the card's first heading (``default_title`` when
-    none), ``link`` its first anchor resolved against the page URL (the page
-    URL when none), ``summary`` the text of its first paragraph and
-    ``published`` the ``datetime`` of its first ``time`` element.  ``card``
-    numbers the cards of a page from 0.
-    """
-    clean = pages.select("page_id", "url", h.without_non_content(F.col("html")).alias("_html"))
-    cards = clean.select("page_id", "url", F.posexplode(F.slice(h.elements(F.col("_html"), card_tag), 1, limit))
-                         .alias("card", "_c"))
-    c = F.col("_c")
-    title = h.text_of(h.first_match(c, r"(?is)<h[1-6]\b[^>]*>(.*?)(?:</h[1-6]\s*>|<p\b|$)"))
-    href = h.first_match(c, r"(?is)<a\b[^>]*\bhref\s*=\s*[\"']([^\"']*)[\"']")
-    para = h.first_match(c, r"(?is)<p\b[^>]*>(.*?)(?=<p\b|</p\s*>|$)")
-    when = h.first_match(c, r"(?is)<time\b[^>]*\bdatetime\s*=\s*[\"']([^\"']*)[\"']")
-    return cards.select("page_id", "card", F.coalesce(title, F.lit(default_title)).alias("title"),
-                        F.coalesce(h.resolve_url(href, F.col("url")), F.col("url")).alias("link"),
-                        h.text_of(para).alias("summary"), when.alias("published"))
-
-
-def article_text(pages: DataFrame) -> DataFrame:
-    """Main text of each page: its ``article`` elements, else its ``main``, else its body; null when empty.
-
-    Scripts, styles, navigation, footers and advertisement blocks are
-    dropped first; paragraphs are separated by newlines.
-    """
-    clean = h.without_non_content(F.col("html"))
-    articles = F.array_join(h.elements(clean, "article"), "\n")
-    main = F.array_join(h.elements(clean, "main"), "\n")
-    body = h.first_match(clean, r"(?is)<body\b[^>]*>(.*?)(?:</body\s*>|$)")
-    source = (F.when(F.length(articles) > 0, articles).when(F.length(main) > 0, main).otherwise(body))
-    text = h.text_of(source, block_breaks=True)
-    return pages.select("page_id", "url", text.alias("text"), F.coalesce(F.length(text), F.lit(0)).alias("n_chars"))
+def page_cards(html: str, card: str, title: str, link: str, summary: str | None, time: str | None,
+               base_url: str | None, limit: int, default_title: str) -> list[dict]:
+    """The first ``limit`` cards of one page, their parts found by selectors."""
+    out = []
+    for element in parse_page(html).select(card):
+        if len(out) == limit:
+            break
+        found = {name: next(element.select(s), None) if s else None
+                 for name, s in (("title", title), ("link", link), ("summary", summary), ("time", time))}
+        text = {name: e.text() if e else None for name, e in found.items()}
+        href = ((found["link"].attrs.get("href") if found["link"] else None) or "").strip() or None
+        stamp = found["time"].attrs.get("datetime") if found["time"] else None
+        out.append({"title": text["title"] or default_title, "link": urljoin(base_url or "", href) if href else None,
+                    "summary": text["summary"], "time": stamp or text["time"]})
+    return out
 
 
-def attach_text(news: DataFrame, texts: DataFrame) -> DataFrame:
-    """News rows with ``full_text`` from the page of the same URL where one was extracted.
+def headline_cards(pages: DataFrame, profiles: DataFrame, limit: int = 10, default_title: str = "No title") -> DataFrame:
+    """The first ``limit`` article cards of each listing page, numbered from 0 in ``card``.
 
-    ``text_source`` is ``page`` for extracted text, ``landed`` for the
-    landed full text, and null when neither exists.  Pages are reduced to one
-    text per URL (the longest) before the join.
+    ``profiles`` names, for each ``source``, the selectors of the card and its
+    parts.  ``title`` is ``default_title`` where a card has none; ``link`` is
+    absolute; ``time`` is the element's ``datetime``, or its text.  Parts that a
+    card or its profile lacks are null.  Pages without a profile, without HTML
+    or without cards give no rows.
     """
-    per_url = (texts.where(F.col("text").isNotNull()).groupBy("url")
-               .agg(F.max_by("text", "n_chars").alias("_page_text")))
-    j = news.join(per_url, "url", "left")
-    return j.select(*[c for c in news.columns if c != "full_text"],
-                    F.coalesce("_page_text", "full_text").alias("full_text"),
-                    F.when(F.col("_page_text").isNotNull(), "page")
-                    .when(F.col("full_text").isNotNull(), "landed").alias("text_source"))
+    @pandas_udf(f"array<{CARD}>")
+    def cards(html: pd.Series, profile: pd.DataFrame) -> pd.Series:
+        places = profile.astype(object).where(profile.notna(), None).to_dict("records")
+        return pd.Series([page_cards(h, **p, limit=limit, default_title=default_title) for h, p in zip(html, places)])
+
+    places = F.struct("profile.card", "profile.title", "profile.link", "profile.summary", "profile.time", "profile.base_url")
+    known = profiles.select("source", F.struct(*[c for c in profiles.columns if c != "source"]).alias("profile"))
+    found = pages.where(F.col("html").isNotNull()).join(known, "source").select("listing_id", "source", cards("html", places).alias("cards"))
+    return found.select("listing_id", "source", F.posexplode("cards").alias("card", "c")).select("listing_id", "source", "card", "c.*")
+
+
+def page_text(html: str) -> str | None:
+    """Paragraphs of the page's ``article``, else of its ``main`` element, else of the page, one a line."""
+    page = parse_page(html)
+    for place in [*page.select("article", NOT_CONTENT)][:1] + [*page.select("main", NOT_CONTENT)][:1] + [page]:
+        lines = [p.text() for p in place.select("p", NOT_CONTENT)]
+        if any(lines):
+            return "\n".join(line for line in lines if line)
+    return None
+
+
+@pandas_udf(StringType())
+def article_text(html: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """``page_text`` of each page; null for null."""
+    for batch in html:
+        yield batch.map(page_text, na_action="ignore").astype(object)
+
+
+def latest_pages(pages: DataFrame) -> DataFrame:
+    """The page of each url that was fetched last; failed fetches don't count, equal times go to the greater HTML."""
+    return (pages.where(F.col("html").isNotNull()).groupBy("url")
+            .agg(F.max_by("html", F.struct("fetched_at", "html")).alias("html")))
+
+
+def attach_text(news: DataFrame, pages: DataFrame) -> DataFrame:
+    """``news`` with ``full_text`` from the page of the same ``url``; null where none was fetched or it has no text."""
+    texts = latest_pages(pages).select("url", article_text("html").alias("full_text"))
+    return news.drop("full_text").join(texts, "url", "left")

@@ -26,32 +26,11 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.sizing import broadcast_if_small
 from barsmith.functions.text import clean_text
-from barsmith.operators.text import BOOSTERS, NEGATE
+from barsmith.operators.text import NEGATE
 
 NEGATION_SCALAR = -0.5
 
 
-def pattern_lexicon(terms: DataFrame, valence_range: float = 4.0) -> DataFrame:
-    """A polarity lexicon derived from a valence lexicon ``(term, valence)``.
-
-    Polarity is the valence over ``valence_range``; subjectivity grows with
-    the strength of the valence (``|valence| / valence_range``); degree
-    adverbs are added as intensifiers with intensity ``1 + increment``.
-    """
-    spark = terms.sparkSession
-    words = terms.select("term", F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("valence") / valence_range))
-                         .alias("polarity"),
-                         F.least(F.lit(1.0), F.abs(F.col("valence")) / valence_range).alias("subjectivity"),
-                         F.lit(1.0).alias("intensity"))
-    boosters = spark.createDataFrame([(w, 0.0, 0.0, 1.0 + inc) for w, inc in BOOSTERS.items() if " " not in w],
-                                     "term string, polarity double, subjectivity double, intensity double")
-    # A word that is both keeps its lexicon polarity and gains the intensity.
-    both = words.unionByName(boosters).groupBy("term").agg(
-        F.sum("polarity").alias("polarity"), F.sum("subjectivity").alias("subjectivity"),
-        F.max("intensity").alias("intensity"))
-    return both
-
-
 def _negation(w: Column) -> Column:
     return F.coalesce(w.isin(*NEGATE) | w.endswith("n't"), F.lit(False))
 

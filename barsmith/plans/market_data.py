@@ -12,6 +12,7 @@ from barsmith.functions.text import WORD_RUN
 from barsmith.functions.windows import bfill, ffill
 from barsmith.operators import ingest
 from barsmith.operators import text as tx
+from barsmith.operators.pages import attach_text, headline_cards
 from barsmith.sources.bars import daily_series, daily_series_sql
 from barsmith.sources.social import sentiment_terms
 from barsmith.sources.tables import read_table
@@ -202,18 +203,13 @@ def company_news(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_headlines(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
-    """The first ``limit`` article cards of every landed page: title, link, summary and time."""
-    from barsmith.operators.pages import headline_cards
-
-    pages = read_table(spark, root, "pages", ["page_id", "url", "html"])
-    return headline_cards(pages, limit).select("page_id", "card", "title", "link", "summary", "published")
+    """The first ``limit`` article cards of every landed listing page: title, link, summary and time."""
+    pages = read_table(spark, root, "listing_pages", ["listing_id", "source", "html"])
+    return headline_cards(pages, read_table(spark, root, "listing_profiles"), limit)
 
 
 def extract_article_text(spark: SparkSession, root: str) -> DataFrame:
-    """Main text of every landed page, attached to the ingested news rows by URL as ``full_text``."""
-    from barsmith.operators.pages import article_text, attach_text
-
-    pages = read_table(spark, root, "pages", ["page_id", "url", "html"])
-    texts = article_text(pages)
-    news, _ = news_articles(spark, root)
-    return attach_text(news.select(*NEWS_COLUMNS), texts).select("url", "title", "full_text", "text_source")
+    """Ingested news rows with the main text of their fetched article pages as ``full_text``."""
+    news, _ = news_articles(spark, root, ("title",))
+    pages = read_table(spark, root, "article_pages", ["url", "html", "fetched_at"])
+    return attach_text(news.select("url", "title", "published"), pages)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.text import clean_text as clean_text_col
 from barsmith.operators import text as tx
+from barsmith.operators.polarity import polarity_subjectivity as score_polarity
 from barsmith.sources import social as src
 from barsmith.sources.tables import read_table
 from barsmith.session import checkpointed
@@ -282,8 +283,6 @@ def join_sentiment_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def polarity_subjectivity(spark: SparkSession, root: str) -> DataFrame:
-    """Polarity and subjectivity of every tweet's cleaned text, with a lexicon derived from the merged one."""
-    from barsmith.operators.polarity import pattern_lexicon, polarity_subjectivity as score
-
-    lex = pattern_lexicon(tx.lexicon_override(src.sentiment_terms(spark, root)))
-    return score(latest_tweet_texts(spark, root), "tweet_id", F.col("text"), lex)
+    """Polarity and subjectivity of every short post's cleaned text by the landed pattern lexicon."""
+    lexicon = read_table(spark, root, "pattern_terms", ["term", "polarity", "subjectivity", "intensity"])
+    return score_polarity(latest_tweet_texts(spark, root), "tweet_id", F.col("text"), lexicon)

@@ -23,7 +23,10 @@ REQUIRED = {
     "tweets": ("tweet_id", "author_id", "text", "created_at", "lang", "public_metrics", "fetched_at"),
     "tweet_users": ("author_id", "username", "display_name", "followers_count", "fetched_at"),
     "sentiment_terms": ("term", "valence", "list_name"),
-    "pages": ("page_id", "url", "html"),
+    "pattern_terms": ("term", "polarity", "subjectivity", "intensity"),
+    "listing_profiles": ("source", "card", "title", "link", "summary", "time", "base_url"),
+    "listing_pages": ("listing_id", "source", "html"),
+    "article_pages": ("url", "html", "fetched_at"),
 }
 
 

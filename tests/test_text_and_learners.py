@@ -1,11 +1,13 @@
 """Polarity rules, page extraction and the per-series linear solver."""
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from barsmith.operators.learners import fit_linear_per_series, weighted_mean
-from barsmith.operators.pages import article_text, headline_cards
+from barsmith.operators.pages import attach_text, headline_cards
 from barsmith.operators.polarity import polarity_subjectivity
 
 LEX = [("good", 0.7, 0.6, 1.0), ("bad", -0.7, 0.67, 1.0), ("very", 0.2, 0.3, 1.3)]
@@ -28,24 +30,31 @@ def test_polarity_rules(spark):
     assert got[8] == (0.0, 0.0)
 
 
-def test_page_cards_and_text(spark):
-    # A made-up listing page: navigation, an ad block, a script holding a closing tag, three cards.
-    html = ('<html><head><script>var t="</article>";</script></head><body><nav><a href="/x">Home</a></nav>'
-            '<div class="ad">Buy now</div>'
-            '<article><h2>Rates &amp; bonds</h2><a href="/a/1">more</a><p>Yields rose.</p>'
-            '<time datetime="2024-05-01T10:00:00Z">May</time></article>'
-            '<article><h3>Second</h3><p>Body two</p></article>'
-            '<article><p>No heading</p><a href="//cdn.example.com/z">z</a></article></body></html>')
-    pages = spark.createDataFrame([(1, "https://news.example.com/markets/index.html", html)],
-                                  "page_id int, url string, html string")
-    cards = headline_cards(pages, 2).orderBy("card").toPandas()
-    assert list(cards.title) == ["Rates & bonds", "Second"]
-    assert list(cards.link) == ["https://news.example.com/a/1", "https://news.example.com/markets/index.html"]
-    assert list(cards.summary) == ["Yields rose.", "Body two"]
-    assert cards.published[0] == "2024-05-01T10:00:00Z" and cards.published[1] is None
-    text = article_text(pages).first()["text"]
-    assert "Home" not in text and "Buy now" not in text and "var t" not in text
-    assert text.startswith("Rates & bonds") and text.endswith("No heading z")
+def test_cards_follow_their_source_profile(spark):
+    # Made-up listing pages: a menu, a script holding markup, unclosed line breaks, cards that lack parts.
+    a = ('<nav><div class="card"><a class="t">Home</a></div></nav><script>"<div class=card>"</script><section class="wide list">'
+         '<DIV class="big card"><a class="x t" href="/a/1?x=1&amp;y=2">Rates<br>&amp; <b>bonds</b><!-- <p>old</p> --></a><p>Yields\n rose.</p>'
+         '<time datetime="2024-05-01T10:00:00Z">May</time></DIV><div class="card"><p></p></div><div class="cards"><a class="t">no</a></div>'
+         '<div class="card"><a class="t" href="https://b.test/z">Third</a></div></section>')
+    pages = spark.createDataFrame([(1, "a", a), (2, "b", "<article><h3>Only</h3><i>now</i></article>"), (3, "a", None), (4, "?", a), (5, "a", "")],
+                                  "listing_id long, source string, html string")
+    profiles = spark.createDataFrame([("a", "section.list div.card", "a.t", "a.t", "p", "time", "https://a.test"),
+                                      ("b", "article", "h3", "h3", None, "i", None)],
+                                     "source string, card string, title string, link string, summary string, time string, base_url string")
+    got = [tuple(r)[0:1] + tuple(r)[2:] for r in headline_cards(pages, profiles, 2).orderBy("listing_id", "card").collect()]
+    assert got == [(1, 0, "Rates & bonds", "https://a.test/a/1?x=1&y=2", "Yields rose.", "2024-05-01T10:00:00Z"),
+                   (1, 1, "No title", None, None, None), (2, 0, "Only", None, None, "now")]
+    assert headline_cards(pages, profiles).count() == 4
+
+
+def test_article_text_comes_from_the_last_good_fetch(spark):
+    news = spark.createDataFrame([("u1", "a"), ("u2", "b"), ("u3", "c")], "url string, title string")
+    day = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
+    pages = spark.createDataFrame([("u1", "<article><p>old</p></article>", day[0]), ("u1", None, day[2]),
+                                   ("u1", "<aside><p>ad</p></aside><article><h1>T</h1><p>new &lt;1</p><p> </p><p>two</p></article><p>end</p>", day[1]),
+                                   ("u2", "<footer><p>rights</p></footer><p>plain</p>", day[0]), ("u3", "<article></article>", day[0]), ("u4", "<p>x</p>", day[0])],
+                                  "url string, html string, fetched_at timestamp_ntz")
+    assert {r.url: r.full_text for r in attach_text(news, pages).collect()} == {"u1": "new <1\ntwo", "u2": "plain", "u3": None}
 
 
 def test_linear_fits_match_numpy(spark):
