@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.sources.bars import BAR_COLUMNS, read_bars
-from barsmith.store import create_keyed_table, merge_latest, read_stored, record_batch, table_location, write_table
+from barsmith.store import create_keyed_table, merge_latest, name_for, read_stored, record_batch, table_location, write_table
 
 STORE_SCHEMA = ("symbol STRING, ts TIMESTAMP_NTZ, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, "
                 "volume BIGINT, provider STRING, fetched_at TIMESTAMP_NTZ, interval STRING, month DATE")
@@ -100,6 +100,7 @@ def bars_upsert(spark: SparkSession, root: str, table: str = "bars_store", split
     The later batch is applied twice; the second application is recorded as
     done and leaves the table as it is.
     """
+    table = name_for(root, table)
     bars = read_bars(spark, root)
     cut = F.lit(split_at).cast("timestamp_ntz")
     build_store(bars.where(F.col("fetched_at") < cut), table)
@@ -134,6 +135,7 @@ def bars_read_through(spark: SparkSession, root: str, table: str = "bars_raw_sto
                       start: str = "2024-03-01 00:00:00", end: str = "2024-12-31 23:59:59.999999",
                       split_at: str = SPLIT_AT) -> DataFrame:
     """Serve a date range through a raw store of the bars fetched before ``split_at``."""
+    table = name_for(root, table)
     bars = read_bars(spark, root)
     cut = F.lit(split_at).cast("timestamp_ntz")
     write_table(bars.where(F.col("fetched_at") < cut), table)

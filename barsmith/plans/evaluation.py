@@ -15,7 +15,7 @@ from barsmith.operators import returns as rt
 from barsmith.operators import targets as tg
 from barsmith.operators.indicators import _add
 from barsmith.sources.bars import OHLCV, daily_series, daily_series_sql
-from barsmith.store import write_table
+from barsmith.store import name_for, write_table
 
 # The results of forward_targets, chronological_split and time_series_folds in SQL (DuckDB dialect).
 FORWARD_TARGETS_SQL = f"""
@@ -141,7 +141,7 @@ def time_series_folds(spark: SparkSession, root: str) -> DataFrame:
 def scale_for_model(spark: SparkSession, root: str, stats_table: str = "model_scaling") -> DataFrame:
     """Min-max scale model inputs per symbol with statistics of the training rows; store the statistics."""
     s = tg.chronological_split(complete_bars(spark, root), 0.2)
-    stats = write_table(tg.fit_minmax(s.where(F.col("role") == "train"), OHLCV), stats_table)
+    stats = write_table(tg.fit_minmax(s.where(F.col("role") == "train"), OHLCV), name_for(root, stats_table))
     scaled = tg.apply_minmax(s, stats, OHLCV)
     return scaled.select("symbol", "ts", *[f"{c}_scaled" for c in OHLCV],
                          F.col("close_scaled").alias("target_scaled"))

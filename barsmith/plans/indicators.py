@@ -158,10 +158,10 @@ def ichimoku(spark: SparkSession, root: str) -> DataFrame:
 
 def indicator_set(spark: SparkSession, root: str, table: str | None = "indicators") -> DataFrame:
     """The configured indicator job, written to the catalog table ``table`` and read back."""
-    from barsmith.store import write_table
+    from barsmith.store import name_for, write_table
 
     s = daily_series(spark, root, columns=("close",))
     out = ind.indicator_set(s).select("symbol", "ts", "close", *ind.INDICATOR_SET_COLUMNS)
     if table is None:
         return out
-    return write_table(out, table)
+    return write_table(out, name_for(root, table))

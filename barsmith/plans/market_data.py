@@ -16,7 +16,7 @@ from barsmith.operators.pages import attach_text, headline_cards
 from barsmith.sources.bars import daily_series, daily_series_sql
 from barsmith.sources.social import sentiment_terms
 from barsmith.sources.tables import read_table
-from barsmith.store import write_table
+from barsmith.store import name_for, write_table
 
 NATIONAL = ("FEDFUNDS", "UNRATE", "CPI", "GDP", "RETAILSALES", "T10Y")
 ECON_COLUMNS = tuple(f"{i.lower()}_value" for i in NATIONAL)
@@ -65,10 +65,10 @@ def econ_ingest(spark: SparkSession, root: str, table: str | None = "econ_series
     series, rejected = econ_series(spark, root)
     cols = ["indicator", "ts", "value", "fetched_at"]
     if quarantine_table:
-        write_table(rejected, quarantine_table)
+        write_table(rejected, name_for(root, quarantine_table))
     if table is None:
         return series.select(*cols)
-    return write_table(series.select(*cols), table).select(*cols)
+    return write_table(series.select(*cols), name_for(root, table)).select(*cols)
 
 
 def join_economic(spark: SparkSession, root: str, indicators=NATIONAL) -> DataFrame:
@@ -130,10 +130,10 @@ def news_ingest(spark: SparkSession, root: str, table: str | None = "news",
     """Valid articles, one per url with every search that found it; invalid rows stored in quarantine."""
     news, quarantine = news_articles(spark, root)
     if quarantine_table:
-        write_table(quarantine, quarantine_table)
+        write_table(quarantine, name_for(root, quarantine_table))
     if table is None:
         return news.select(*NEWS_COLUMNS)
-    return write_table(news.select(*NEWS_COLUMNS), table).select(*NEWS_COLUMNS)
+    return write_table(news.select(*NEWS_COLUMNS), name_for(root, table)).select(*NEWS_COLUMNS)
 
 
 def news_search(spark: SparkSession, root: str, keywords=("KVX", "rally"), end: str = "2024-12-31 23:59:59",
@@ -185,7 +185,7 @@ def news_sentiment(spark: SparkSession, root: str, weight: float = 0.7,
                      .alias("combined_compound"))
     if table is None:
         return out
-    return write_table(out, table).select(*out.columns)
+    return write_table(out, name_for(root, table)).select(*out.columns)
 
 
 def company_news(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barsmith.operators import quality as q
 from barsmith.sources.bars import BAR_COLUMNS, daily_series, daily_series_sql, read_bars
-from barsmith.store import write_table
+from barsmith.store import name_for, write_table
 
 CLEAN_COLUMNS = ("symbol", "interval", "ts", "open", "high", "low", "close", "volume", "provider", "fetched_at")
 REPORT_COLUMNS = ("symbol", "interval", "rows", "null_open", "null_high", "null_low", "null_close", "null_volume",
@@ -50,8 +50,8 @@ def bars_ingest_clean(spark: SparkSession, root: str, table: str = "bars_clean",
     """
     bars = read_bars(spark, root, BAR_COLUMNS)
     cleaned = q.clean_bars(bars)
-    stored = write_table(cleaned, table, partition_by=("interval",), sort_within=("symbol", "ts"))
-    write_table(q.validate_bars(stored).select(*REPORT_COLUMNS), report_table)
+    stored = write_table(cleaned, name_for(root, table), partition_by=("interval",), sort_within=("symbol", "ts"))
+    write_table(q.validate_bars(stored).select(*REPORT_COLUMNS), name_for(root, report_table))
     return stored.select(*CLEAN_COLUMNS)
 
 

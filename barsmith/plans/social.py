@@ -12,7 +12,7 @@ from barsmith.operators.polarity import polarity_subjectivity as score_polarity
 from barsmith.sources import social as src
 from barsmith.sources.tables import read_table
 from barsmith.session import checkpointed
-from barsmith.store import write_table
+from barsmith.store import name_for, write_table
 
 KEYWORD_COLUMNS = ("mentioned_symbols", "positive_keywords", "negative_keywords", "positive_keyword_count",
                    "negative_keyword_count", "keyword_sentiment_score")
@@ -37,7 +37,7 @@ def posts_watchlist_rows(spark: SparkSession, root: str) -> DataFrame:
 def posts_watchlist(spark: SparkSession, root: str, table: str | None = "social_posts") -> DataFrame:
     """Posts mentioning watchlist symbols, with the symbols and finance keyword hits; stored."""
     rows = posts_watchlist_rows(spark, root)
-    return _stored(rows, table, ["post_id", "subreddit", "created", "score", *KEYWORD_COLUMNS])
+    return _stored(rows, table and name_for(root, table), ["post_id", "subreddit", "created", "score", *KEYWORD_COLUMNS])
 
 
 def comments_watchlist_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +49,7 @@ def comments_watchlist_rows(spark: SparkSession, root: str) -> DataFrame:
 def comments_watchlist(spark: SparkSession, root: str, table: str | None = "social_comments") -> DataFrame:
     """Comments on watchlist posts that mention a watchlist symbol themselves; stored."""
     rows = comments_watchlist_rows(spark, root)
-    return _stored(rows, table, ["comment_id", "post_id", "parent_id", "created", "score", *KEYWORD_COLUMNS])
+    return _stored(rows, table and name_for(root, table), ["comment_id", "post_id", "parent_id", "created", "score", *KEYWORD_COLUMNS])
 
 
 # tweets_flatten in SQL (DuckDB dialect), used by the tests.
@@ -173,7 +173,7 @@ def tweets_watchlist_rows(spark: SparkSession, root: str) -> DataFrame:
 def tweets_watchlist(spark: SparkSession, root: str, table: str | None = "social_tweets") -> DataFrame:
     """Tweets mentioning watchlist symbols, flattened with author fields and keyword hits; stored."""
     rows = tweets_watchlist_rows(spark, root)
-    return _stored(rows, table, ["tweet_id", "author_id", "username", "created", "like_count", *KEYWORD_COLUMNS])
+    return _stored(rows, table and name_for(root, table), ["tweet_id", "author_id", "username", "created", "like_count", *KEYWORD_COLUMNS])
 
 
 def social_filter(spark: SparkSession, root: str, start: str = "2024-06-01", end: str = "2024-06-30",
@@ -230,7 +230,7 @@ def social_sentiment(spark: SparkSession, root: str, table: str | None = "sentim
     out = (items.join(scores, "_uid", "inner")
            .select("source", "item_id", F.explode("mentioned_symbols").alias("symbol"), "ts",
                    "text_compound", "text_positive", "text_negative", "text_neutral"))
-    return _stored(out, table, ["source", "item_id", "symbol", "ts", "text_compound", "text_positive",
+    return _stored(out, table and name_for(root, table), ["source", "item_id", "symbol", "ts", "text_compound", "text_positive",
                                 "text_negative", "text_neutral"])
 
 

@@ -9,6 +9,7 @@ the table read back, which also cuts the lineage of the job.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -28,6 +29,16 @@ def table_location(spark: SparkSession, name: str) -> str:
     return f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{name}"
 
 
+def name_for(root: str, name: str, fresh: bool = False) -> str:
+    """The stored table ``name`` of the landed folder ``root``, so that jobs over other folders leave it alone.
+
+    With ``fresh``, a name that no other run has.
+    """
+    if "/" in name:
+        return name
+    return f"{name}-{uuid.uuid4().hex if fresh else hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def read_stored(spark: SparkSession, name: str, schema: str | None = None) -> DataFrame:
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(table_location(spark, name))
