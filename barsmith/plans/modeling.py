@@ -119,6 +119,17 @@ FROM p WHERE r <= 5 GROUP BY symbol, ts
 """
 
 
+NEIGHBOUR_FEATURES = ("rsi", "return_1d", "momentum_10")
+
+
+def short_features(spark: SparkSession, root: str) -> DataFrame:
+    """Daily bars with ``rsi_14 / 100``, ``return_1d`` and ``momentum_10``, their 5-day targets and when those are known."""
+    df = ind.rsi(daily_series(spark, root, columns=("close",)), 14)
+    df = tg.forward_targets(pf.momentum(rt.with_daily_return(df), (10,)), 5)
+    return df.select("symbol", "ts", (F.col("rsi_14") / 100).alias("rsi"), "return_1d", "momentum_10", "target_5d_return",
+                     "target_5d_direction", F.lead("ts", 5).over(Window.partitionBy("symbol").orderBy("ts")).alias("label_end"))
+
+
 def knn_predict(spark: SparkSession, root: str, k: int = 5, split: str = "2024-01-01",
                 until: str = "2025-01-01") -> DataFrame:
     """5-day direction of each bar from ``split`` to ``until`` by vote of its ``k`` nearest earlier bars.
@@ -126,15 +137,10 @@ def knn_predict(spark: SparkSession, root: str, k: int = 5, split: str = "2024-0
     Features are ``rsi_14 / 100``, ``return_1d`` and ``momentum_10``;
     training rows are all bars before ``split``, of every symbol.
     """
-    s = daily_series(spark, root, columns=("close",))
-    df = ind.rsi(s, 14)
-    df = pf.momentum(rt.with_daily_return(df), (10,))
-    df = tg.forward_targets(df, 5)
-    df = df.select("symbol", "ts", (F.col("rsi_14") / 100).alias("rsi"), "return_1d", "momentum_10",
-                   "target_5d_direction").where(F.col("target_5d_direction").isNotNull())
+    df = short_features(spark, root).drop("target_5d_return", "label_end").where(F.col("target_5d_direction").isNotNull())
     df = checkpointed(df)
     lo, hi = F.lit(split).cast("timestamp_ntz"), F.lit(until).cast("timestamp_ntz")
     train = df.where(F.col("ts") < lo)
     queries = df.where((F.col("ts") >= lo) & (F.col("ts") < hi))
-    votes = knn_vote(train, queries, ("rsi", "return_1d", "momentum_10"), "target_5d_direction", k)
+    votes = knn_vote(train, queries, NEIGHBOUR_FEATURES, "target_5d_direction", k)
     return votes.select("symbol", "ts", F.col("prediction").cast("int").alias("prediction"))
