@@ -64,13 +64,37 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array(self.code, x.ids).tobytes() for x in found]
 
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        texts = pa.compute.fill_null(texts, "")
         # where a space is followed by white space the cut isn't safe, and such texts are cut with more care
-        cut = [t.split(" ") if t else [""] for t in texts]
-        for i, pieces in enumerate(cut):
-            if SPACES.search(texts[i] or ""):
-                cut[i] = CUT.split(texts[i] or "")
-        pieces = set().union(*(x[1:] for x in cut))
+        spaced = np.array([SPACES.search(t) is not None for t in texts.to_pylist()], bool)
+        out = np.empty(len(texts), object)
+        if not spaced.all():
+            out[~spaced] = self.joined(pa.compute.split_pattern(texts.filter(pa.array(~spaced)), " "))
+        if spaced.any():
+            careful = [CUT.split(t) for t in texts.filter(pa.array(spaced)).to_pylist()]
+            out[spaced] = self.joined(pa.array(careful, pa.list_(pa.string())))
+        return out.tolist()
+
+    def joined(self, cut: pa.ListArray) -> list[bytes]:
+        """The ids of each text in ``cut``, the lists of their pieces; each different piece is looked up once."""
+        begin = cut.offsets.to_numpy() - cut.offsets[0].as_py()
+        pieces = cut.flatten()
+        later = np.ones(len(pieces), bool)
+        later[begin[:-1]] = False  # a text's first piece has no space before it
+        coded = pieces.filter(pa.array(later)).dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        self.remember(set(words))
+        ids = pa.array([self.known[w] for w in words], pa.large_binary()).take(coded.indices)
+        ends = np.r_[0, np.cumsum(pa.compute.binary_length(ids).to_numpy(), dtype=np.int64)][begin - np.arange(len(begin))].tolist()
+        packed = memoryview(ids.buffers()[2] or b"")
+        first = self.whole(pieces.take(pa.array(begin[:-1])).to_pylist())
+        out = np.empty(len(first), object)
+        out[:] = [b"".join([f, packed[i:j], self.end]) for f, i, j in zip(first, ends, ends[1:])]
+        return out
+
+    def remember(self, pieces: set[str]) -> None:
+        """Make sure that the ids of all ``pieces`` are known."""
         if len(self.known) > REMEMBERED:  # what occurs again goes on being remembered
             self.known = {p: self.known[p] for p in pieces & self.known.keys()}
         new = pieces.difference(self.known)
@@ -80,7 +104,6 @@ class Encoder:
         for i in range(0, len(new), ENCODED):
             self.learn(new[i:i + ENCODED])
         self.known.update([(p, self.known[p[:-1]] + self.marks[p[-1]]) for p in ended])
-        return [b"".join([first, *map(self.known.__getitem__, x[1:]), self.end]) for first, x in zip(self.whole([x[0] for x in cut]), cut)]
 
     def learn(self, pieces: list[str]) -> None:
         """Encode ``pieces`` as one text; as none holds a space, each begins at a token that begins with one."""
@@ -180,7 +203,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2)
             ids, texts = batch.column(1).to_pylist(), batch.column(2)
             length = np.cumsum(np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0)))
             for rows in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(length // BLOCK_CHARS)) + 1):
-                for i, tokens in zip(rows.tolist(), encode(texts.take(pa.array(rows)).to_pylist())):
+                for i, tokens in zip(rows.tolist(), encode(texts.take(pa.array(rows)))):
                     writer = writer or FrameWriter(folder, len(encode.end))
                     writer.add(ids[i], tokens)
                     if writer.bytes >= FILE_BYTES:
