@@ -32,7 +32,7 @@ from barsmith.sources.tables import read_table
 SKIPPABLE_IDS, SKIPPABLE_TABLE, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 # Rough size of a file, and the texts encoded at a time, in bytes.
-FILE_BYTES, BLOCK_CHARS = 128 << 20, 4 << 20
+FILE_BYTES, BLOCK_CHARS = 128 << 20, 16 << 20
 # Documents that a task reads at a time.
 SLICE = 4096
 # Pieces of text whose ids each Python worker remembers, and pieces encoded at a time.
