@@ -36,7 +36,8 @@ def recurring_lines(docs: DataFrame, depth: int, documents: int, constant: float
     distinct = materialize(lines.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.first("masked").alias("masked")))
     leaves = distinct.groupBy("leaf").agg(F.sum("n").alias("in_leaf"), F.count("*").alias("kinds")).where(F.col("in_leaf") >= documents)
     busy = materialize(distinct.join(leaves, "leaf"))
-    alone = busy.where((F.col("kinds") == 1) & (F.col("n") >= documents)).select("line")
+    fixed = F.size(F.filter(F.split("masked", " "), lambda x: x != FIELD)) / F.size(F.split("masked", " "))
+    alone = busy.where((F.col("kinds") == 1) & (F.col("n") >= documents) & (fixed >= constant)).select("line")
 
     words = busy.where("kinds > 1").select("leaf", "line", "n", F.posexplode(F.split("masked", " ")).alias("place", "token"))
     common = words.groupBy("leaf", "place", "token").agg(F.sum("n").alias("seen")).where("seen > 1")

@@ -14,13 +14,13 @@ def brute(docs, depth=3, least=3, constant=0.5):
     bad = set()
     for lines in leaves.values():
         seen = Counter((i, t) for line, n in lines.items() for i, t in enumerate(line.split(" ")) for _ in range(n))
-        template = {x: tuple(t if seen[i, t] > 1 and t != "<*>" else None for i, t in enumerate(x.split(" "))) for x in lines}
+        template = {x: tuple(t if (seen[i, t] > 1 or len(lines) == 1) and t != "<*>" else None for i, t in enumerate(x.split(" "))) for x in lines}
         total = Counter()
         for x, n in lines.items():
             total[template[x]] += n
         for x in lines:
             stay = sum(t is not None for t in template[x]) / len(template[x])
-            if total[template[x]] >= least and (stay >= constant or len(lines) == 1):
+            if total[template[x]] >= least and stay >= constant:
                 bad.add(x)
     return [(i, text and "\n".join(x for x in text.split("\n") if mask(x) not in bad)) for i, text in docs]
 
@@ -34,3 +34,9 @@ def test_drops_recurring_templates(spark):
     first = next(r for r in got if r.doc_id == 3)
     assert "Posted" not in first.text and "Please share" not in first.text and first.n_lines == 5
     assert templates.without_boilerplate(frame.limit(0)).count() == 0
+
+
+def test_keeps_lines_of_numbers(spark):
+    docs = [(i, f"{i}.5 17 {i}40\n{2000 + i}\n{i} {i} {i} total {i}\nPage {i}") for i in range(5)]
+    got = templates.without_boilerplate(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: text.rsplit("\n", 1)[0] for i, text in docs}
