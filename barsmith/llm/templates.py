@@ -1,9 +1,12 @@
 """Dropping lines that many documents share but for variable fields, by a tree of line templates.
 
 Lines fall into leaves of fixed depth: by number of tokens, then by the first
-few.  Tokens with digits are variable fields.  So is, within a leaf, a token
-that no other document has in its place.  A line with its variable fields
-blanked is its template; templates that recur across documents are boilerplate.
+few.  Tokens with digits are variable fields.  So are, within a leaf, tokens that
+few of its lines have in their place.  As a leaf may hold one template or
+several, few is measured by several shares of the leaf's lines, whatever their
+number; rare templates show by the tokens that any other document has in their
+place.  A line with its variable fields blanked is a template; lines with a
+template that recurs across documents are boilerplate.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from barsmith.llm.simhash import row_key
 from barsmith.sources.tables import read_table
 
 FIELD = "<*>"
+# Shares of a leaf's lines that must have a token in its place for it to be fixed text; each gives a line one template.
+SHARES = (0.1, 0.5, 1.0)
 
 
 def masked_lines(text: Column) -> Column:
@@ -36,18 +41,21 @@ def recurring_lines(docs: DataFrame, depth: int, documents: int, constant: float
     distinct = materialize(lines.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.first("masked").alias("masked")))
     leaves = distinct.groupBy("leaf").agg(F.sum("n").alias("in_leaf"), F.count("*").alias("kinds")).where(F.col("in_leaf") >= documents)
     busy = materialize(distinct.join(leaves, "leaf"))
-    fixed = F.size(F.filter(F.split("masked", " "), lambda x: x != FIELD)) / F.size(F.split("masked", " "))
+    fixed = F.size(F.filter(tokens, lambda x: x != FIELD)) / F.size(tokens)
     alone = busy.where((F.col("kinds") == 1) & (F.col("n") >= documents) & (fixed >= constant)).select("line")
 
-    words = busy.where("kinds > 1").select("leaf", "line", "n", F.posexplode(F.split("masked", " ")).alias("place", "token"))
-    common = words.groupBy("leaf", "place", "token").agg(F.sum("n").alias("seen")).where("seen > 1")
-    kept = words.join(common, ["leaf", "place", "token"], "left").withColumn("stays", F.col("seen").isNotNull() & (F.col("token") != FIELD))
+    words = busy.where("kinds > 1").select("leaf", "line", "n", "in_leaf", F.size(tokens).alias("size"), F.posexplode(tokens).alias("place", "token"))
+    words = words.where(F.col("token") != FIELD).select("line", "n", "in_leaf", "size", F.xxhash64("leaf", "place", "token").alias("word"))
+    seen = words.groupBy("word").agg(F.sum("n").alias("seen"), F.first("in_leaf").alias("of")).where("seen > 1")
+    common = seen.select("word", sum((F.col("seen") >= F.col("of") * share).cast("int") for share in SHARES).alias("level"))
     # a template's name doesn't depend on the order in which its tokens arrive
-    templates = kept.groupBy("leaf", "line", "n").agg(
-        F.bit_xor(F.when(F.col("stays"), F.xxhash64("place", "token")).otherwise(0)).alias("template"), F.avg(F.col("stays").cast("int")).alias("share"))
-    templates = materialize(templates.where(F.col("share") >= constant))
-    often = templates.groupBy("leaf", "template").agg(F.sum("n").alias("documents")).where(F.col("documents") >= documents)
-    return alone.union(templates.join(often, ["leaf", "template"]).select("line")).distinct()
+    levels = range(len(SHARES) + 1)
+    kept = words.join(common, "word").groupBy("line", "n", "size").agg(*[
+        f(F.when(F.col("level") >= i, x)).alias(f"{name}{i}") for i in levels for f, x, name in ((F.bit_xor, F.col("word"), "template"), (F.count, F.lit(1), "stay"))])
+    named = F.array_distinct(F.array(*[F.when(F.col(f"stay{i}") >= F.col("size") * constant, F.col(f"template{i}")) for i in levels]))
+    templates = materialize(kept.select("line", "n", F.explode(F.array_compact(named)).alias("template")))
+    often = templates.groupBy("template").agg(F.sum("n").alias("documents")).where(F.col("documents") >= documents)
+    return alone.union(templates.join(often, "template").select("line")).distinct()
 
 
 def without_boilerplate(docs: DataFrame, depth: int = 3, documents: int = 3, constant: float = 0.5) -> DataFrame:

@@ -1,5 +1,8 @@
+import random
 from collections import Counter, defaultdict
 
+import pytest
+
 from barsmith.llm import templates
 
 
@@ -11,17 +14,17 @@ def brute(docs, depth=3, least=3, constant=0.5):
         for line in {mask(x) for x in (text or "").split("\n")} - {""}:
             t = line.split(" ")
             leaves[len(t), *t[:depth]][line] += 1
-    bad = set()
-    for lines in leaves.values():
+    found, count = set(), {}
+    for key, lines in leaves.items():
         seen = Counter((i, t) for line, n in lines.items() for i, t in enumerate(line.split(" ")) for _ in range(n))
-        template = {x: tuple(t if (seen[i, t] > 1 or len(lines) == 1) and t != "<*>" else None for i, t in enumerate(x.split(" "))) for x in lines}
-        total = Counter()
-        for x, n in lines.items():
-            total[template[x]] += n
-        for x in lines:
-            stay = sum(t is not None for t in template[x]) / len(template[x])
-            if total[template[x]] >= least and stay >= constant:
-                bad.add(x)
+        for least_seen in (2, *(max(2, share * sum(lines.values())) for share in (0.1, 0.5, 1))):
+            template = {x: tuple(t if (seen[i, t] >= least_seen or len(lines) == 1) and t != "<*>" else None for i, t in enumerate(x.split(" "))) for x in lines}
+            found.update((x, (key, template[x])) for x in lines if sum(t is not None for t in template[x]) >= constant * len(template[x]))
+            count.update(lines)
+    total = Counter()
+    for x, name in found:
+        total[name] += count[x]
+    bad = {x for x, name in found if total[name] >= least}
     return [(i, text and "\n".join(x for x in text.split("\n") if mask(x) not in bad)) for i, text in docs]
 
 
@@ -40,3 +43,12 @@ def test_keeps_lines_of_numbers(spark):
     docs = [(i, f"{i}.5 17 {i}40\n{2000 + i}\n{i} {i} {i} total {i}\nPage {i}") for i in range(5)]
     got = templates.without_boilerplate(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert {r.doc_id: r.text for r in got} == {i: text.rsplit("\n", 1)[0] for i, text in docs}
+
+
+@pytest.mark.parametrize("size", [10, 1_000, 10_000])
+def test_fields_may_recur(spark, size):
+    rng = random.Random(size)
+    name = lambda n: "".join(chr(97 + int(d)) for d in str(rng.randrange(n)))
+    docs = [(i, f"Own{i}\nThis story was written by {name(1000)} for {name(1000)} readers\nPosted in the group {name(4)} by {name(50)}") for i in range(size)]
+    got = templates.without_boilerplate(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert got.where("n_dropped = 2").count() == size
