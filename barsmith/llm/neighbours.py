@@ -113,11 +113,13 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     Returns ``query_id, rank, vec_id, score``: Euclidean distances in double
     precision, nearest first, ties to the smaller id; fewer than ``k`` only if
     there are no more.  Null, zero, incomplete and non-finite vectors take no
-    part; rows with a query's own id aren't its neighbours.  Repeated rows count once.  The queries are
-    taken in blocks, each against all rows, so that a block's size is bounded.
+    part; rows with a query's own id aren't its neighbours.  Repeated rows count once.
+    Different vectors of one id all take part: a query id gets the ``k`` smallest
+    distances from any of its vectors to any other, so a neighbour's id may come
+    more than once.  The queries are taken in blocks, each against all rows, so that a block's size is bounded.
     """
     given, size = usable(vectors)
-    given = given.dropDuplicates(["vec_id"])
+    given = given.dropDuplicates(["vec_id", "vector"])
     index, centre = build_index(given, size)
     index = materialize(index)
     asked = index.select("vec_id", "vector").where(is_query)

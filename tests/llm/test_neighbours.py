@@ -35,3 +35,9 @@ def test_odd_vectors_ties_and_few_rows(spark):
     got = neighbours.nearest(frame, F.col("vec_id") % 100 == 0).orderBy("rank").collect()
     assert [tuple(r) for r in got] == [(0, 1, 1, 0.0), (0, 2, 2, 0.0), (0, 3, 3, 5.0)]
     assert neighbours.nearest(frame.limit(0), F.col("vec_id") % 100 == 0).count() == 0
+
+
+def test_different_vectors_of_one_id_all_take_part(spark):
+    rows = [(0, [0.0, 1.0]), (0, [9.0, 1.0]), (1, [0.0, 2.0]), (1, [9.0, 3.0]), (1, [9.0, 3.0]), (2, [0.0, 5.0])]
+    got = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, 3)
+    assert [(r["rank"], r.vec_id, r.score) for r in got.orderBy("rank").collect()] == [(1, 1, 1.0), (2, 1, 2.0), (3, 2, 4.0)]
