@@ -45,7 +45,8 @@ def words_of(text: str | None) -> set[str]:
 def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """Texts of up to ``most`` labelled documents, ``most / 2`` of either label, as ``toxic, weight, text``.
 
-    ``weight`` restores the labels' shares.  Picked by a hash of the id, so a rerun picks the same.
+    ``weight`` restores the labels' shares.  Picked by a hash of the id, so a rerun picks the same;
+    of several texts with one id, the one with the smallest hash.
     """
     known = labels.where("toxic in (0, 1) and doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "toxic").distinct()
     sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
@@ -56,7 +57,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
         picked = part if picked is None else picked.union(part)
     if picked is None:
         return docs.select(F.lit(0).alias("toxic"), F.lit(1.0).alias("weight"), "text").limit(0)
-    return docs.join(F.broadcast(picked), "doc_id").select("toxic", "weight", "text")  # at most ``most`` rows of three numbers
+    found = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")  # at most ``most`` rows of three numbers
+    one = F.min(F.struct(F.xxhash64("text").alias("hash"), "text")).alias("one")
+    return found.groupBy("doc_id", "toxic", "weight").agg(one).select("toxic", "weight", "one.text")
 
 
 def telling_features(sample: DataFrame, size: int) -> list[str]:

@@ -52,3 +52,9 @@ def test_sample_is_bounded_and_repeatable(spark):
     a, b = (toxicity.labelled_sample(docs, known, 40).toPandas().sort_values("text").reset_index(drop=True) for _ in range(2))
     assert len(a) == 40 and a.groupby("toxic")["weight"].sum().to_dict() == {0: 150.0, 1: 50.0}
     pd.testing.assert_frame_equal(a, b)
+
+
+def test_sample_takes_one_text_for_each_id(spark):
+    docs = spark.createDataFrame([(i % 2, f"text {i}") for i in range(50)] + [(2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(0, 0), (1, 1), (2, 1)], "doc_id long, toxic int")
+    assert sorted(r.toxic for r in toxicity.labelled_sample(docs, labels, 10).collect()) == [0, 1, 1]
