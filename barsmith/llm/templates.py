@@ -1,12 +1,15 @@
-"""Dropping lines that many documents share but for variable fields, by a tree of line templates.
-
-Lines fall into leaves of fixed depth: by number of tokens, then by the first
-few.  Tokens with digits are variable fields.  So are, within a leaf, tokens that
-few of its lines have in their place.  As a leaf may hold one template or
-several, few is measured by several shares of the leaf's lines, whatever their
-number; rare templates show by the tokens that any other document has in their
-place.  A line with its variable fields blanked is a template; lines with a
-template that recurs across documents are boilerplate.
+"""Dropping lines that many documents share but for variable fields, by trees of line templates.
+
+Lines fall into leaves of fixed depth: by number of tokens, then by the first few
+or, in a second tree for lines that begin with a field, the last few.  These
+tokens only choose the leaf; whether the rest of a line is a template is judged by
+the rest.  Tokens with digits are variable fields.  So are, within a leaf, tokens
+that few of its lines have in their place.  As a leaf may hold one template or
+several, few is measured by several shares of the leaf's lines, and a template
+must make up such a share itself; so prose whose lines happen to begin alike stays,
+however large the corpus.  A line with its variable fields blanked is a template;
+lines with a template that recurs across documents are boilerplate, and so are
+lines that recur whole but for digits.
 """
 
 from __future__ import annotations
@@ -22,8 +25,11 @@ from barsmith.llm.simhash import row_key
 from barsmith.sources.tables import read_table
 
 FIELD = "<*>"
-# Shares of a leaf's lines that must have a token in its place for it to be fixed text; each gives a line one template.
-SHARES = (0.1, 0.5, 1.0)
+# Shares of a leaf's lines that must have a token in its place for it to be fixed text, and that the template then makes up.
+# Each gives a line one template.
+SHARES = (0.02, 0.1, 0.5, 1.0)
+# Tokens besides the leaf's that a template has at least.
+FIXED = 2
 
 
 def masked_lines(text: Column) -> Column:
@@ -33,36 +39,45 @@ def masked_lines(text: Column) -> Column:
 
 
 def recurring_lines(docs: DataFrame, depth: int, documents: int, constant: float) -> DataFrame:
-    """``line``, the hash of each masked line whose template occurs in ``documents`` documents or more."""
-    lines = docs.select(F.explode(F.array_distinct(F.transform(masked_lines(F.col("text")), lambda x: F.trim(x)))).alias("masked")).where("masked <> ''")
+    """``line``, the hash of each masked line that itself or whose template occurs in ``documents`` documents or more."""
+    lines = docs.select(row_key().alias("doc"), F.explode(F.array_distinct(F.transform(masked_lines(F.col("text")), lambda x: F.trim(x)))).alias("masked")).where("masked <> ''")
+    lines = lines.groupBy(F.xxhash64("masked").alias("line")).agg(F.count("*").alias("n"), F.min("doc").alias("doc"), F.first("masked").alias("masked"))
+    distinct = materialize(lines)
     tokens = F.split("masked", " ")
-    leaf = F.xxhash64(F.size(tokens), F.slice(tokens, 1, depth))
-    lines = lines.select(leaf.alias("leaf"), F.xxhash64("masked").alias("line"), "masked")
-    distinct = materialize(lines.groupBy("leaf", "line").agg(F.count("*").alias("n"), F.first("masked").alias("masked")))
-    leaves = distinct.groupBy("leaf").agg(F.sum("n").alias("in_leaf"), F.count("*").alias("kinds")).where(F.col("in_leaf") >= documents)
-    busy = materialize(distinct.join(leaves, "leaf"))
-    fixed = F.size(F.filter(tokens, lambda x: x != FIELD)) / F.size(tokens)
-    alone = busy.where((F.col("kinds") == 1) & (F.col("n") >= documents) & (fixed >= constant)).select("line")
-
-    words = busy.where("kinds > 1").select("leaf", "line", "n", "in_leaf", F.size(tokens).alias("size"), F.posexplode(tokens).alias("place", "token"))
-    words = words.where(F.col("token") != FIELD).select("line", "n", "in_leaf", "size", F.xxhash64("leaf", "place", "token").alias("word"))
+    whole = distinct.where((F.col("n") >= documents) & (F.size(F.filter(tokens, lambda x: x != FIELD)) >= constant * F.size(tokens))).select("line")
+
+    size = F.size("tokens")
+    first, last = F.slice("tokens", 1, depth), F.slice("tokens", size - depth + 1, F.lit(depth))
+    leaves = F.array(*[F.struct(F.xxhash64(F.lit(end), size, chosen).alias("leaf"), F.lit(begin).alias("begin")) for end, chosen, begin in ((0, first, depth + 1), (1, last, 1))])
+    filed = distinct.select("line", "n", "doc", tokens.alias("tokens")).where(size >= depth + FIXED)
+    filed = filed.select("line", "n", "doc", "tokens", F.explode(leaves).alias("x")).select("line", "n", "doc", "x.leaf", F.slice("tokens", F.col("x.begin"), size - depth).alias("rest"))
+    busy = filed.groupBy("leaf").agg(F.sum("n").alias("in_leaf"), F.count("*").alias("kinds")).where((F.col("in_leaf") >= documents) & (F.col("kinds") > 1))
+    busy = materialize(filed.join(busy, "leaf"))
+
+    words = busy.select("leaf", "line", "n", "in_leaf", F.posexplode("rest").alias("place", "token")).where(F.col("token") != FIELD)
+    words = words.select("leaf", "line", "n", "in_leaf", F.xxhash64("leaf", "place", "token").alias("word"))
     seen = words.groupBy("word").agg(F.sum("n").alias("seen"), F.first("in_leaf").alias("of")).where("seen > 1")
-    common = seen.select("word", sum((F.col("seen") >= F.col("of") * share).cast("int") for share in SHARES).alias("level"))
+    common = seen.select("word", sum((F.col("seen") >= F.col("of") * share).cast("int") for share in SHARES).alias("level")).where("level > 0")
     # a template's name doesn't depend on the order in which its tokens arrive
-    levels = range(len(SHARES) + 1)
-    kept = words.join(common, "word").groupBy("line", "n", "size").agg(*[
+    levels = range(1, len(SHARES) + 1)
+    kept = words.join(common, "word").groupBy("leaf", "line").agg(*[
         f(F.when(F.col("level") >= i, x)).alias(f"{name}{i}") for i in levels for f, x, name in ((F.bit_xor, F.col("word"), "template"), (F.count, F.lit(1), "stay"))])
-    named = F.array_distinct(F.array(*[F.when(F.col(f"stay{i}") >= F.col("size") * constant, F.col(f"template{i}")) for i in levels]))
-    templates = materialize(kept.select("line", "n", F.explode(F.array_compact(named)).alias("template")))
-    often = templates.groupBy("template").agg(F.sum("n").alias("documents")).where(F.col("documents") >= documents)
-    return alone.union(templates.join(often, "template").select("line")).distinct()
+    kept = kept.join(busy.select("leaf", "line", "n", "doc", "in_leaf", F.size("rest").alias("size")), ["leaf", "line"])
+    new = {i: F.lit(True) if i == 1 else ~F.col(f"template{i}").eqNullSafe(F.col(f"template{i - 1}")) for i in levels}
+    named = F.array(*[F.when(new[i] & (F.col(f"stay{i}") >= F.greatest(F.lit(FIXED), F.col("size") * constant)),
+                             F.struct(F.col(f"template{i}").alias("name"), (F.col("in_leaf") * SHARES[i - 1]).alias("least"))) for i in levels])
+    templates = materialize(kept.select("line", "n", "doc", F.explode(F.array_compact(named)).alias("template")).select("line", "n", "doc", "template.*"))
+    # each line names one of its documents, so that the lines of one document alone aren't taken for many
+    often = templates.groupBy("name").agg(F.sum("n").alias("lines"), F.max("n").alias("most"), F.count_distinct("doc").alias("docs"), F.min("least").alias("least"))
+    often = often.where((F.greatest("most", "docs") >= documents) & (F.col("lines") >= F.col("least")))
+    return whole.union(templates.join(often, "name").select("line")).distinct()
 
 
 def without_boilerplate(docs: DataFrame, depth: int = 3, documents: int = 3, constant: float = 0.5) -> DataFrame:
     """Drop from each text of ``docs(doc_id, text)`` the lines whose template recurs in ``documents`` documents.
 
-    ``depth`` leading tokens choose a line's leaf; at least the share ``constant``
-    of its tokens must not be variable fields.  Returns for every row ``doc_id,
+    ``depth`` leading or trailing tokens choose a line's leaf; at least the share ``constant``
+    of its other tokens must not be variable fields (of all tokens, if the line recurs whole).  Returns for every row ``doc_id,
     text`` (the lines that stay), ``n_lines`` and ``n_dropped``.  Blank lines stay;
     a null text stays null and has no lines.  A line counts once for each row of
     ``docs`` that holds it.  Other columns aren't read.

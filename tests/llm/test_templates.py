@@ -1,44 +1,34 @@
 import random
-from collections import Counter, defaultdict
 
 import pytest
 
 from barsmith.llm import templates
 
 
-def brute(docs, depth=3, least=3, constant=0.5):
-    """The dropped lines of each document by the definition, one leaf after the other."""
-    mask = lambda line: " ".join("<*>" if any(c.isdigit() for c in t) else t for t in line.split())
-    leaves = defaultdict(Counter)
-    for _, text in docs:
-        for line in {mask(x) for x in (text or "").split("\n")} - {""}:
-            t = line.split(" ")
-            leaves[len(t), *t[:depth]][line] += 1
-    found, count = set(), {}
-    for key, lines in leaves.items():
-        seen = Counter((i, t) for line, n in lines.items() for i, t in enumerate(line.split(" ")) for _ in range(n))
-        for least_seen in (2, *(max(2, share * sum(lines.values())) for share in (0.1, 0.5, 1))):
-            template = {x: tuple(t if (seen[i, t] >= least_seen or len(lines) == 1) and t != "<*>" else None for i, t in enumerate(x.split(" "))) for x in lines}
-            found.update((x, (key, template[x])) for x in lines if sum(t is not None for t in template[x]) >= constant * len(template[x]))
-            count.update(lines)
-    total = Counter()
-    for x, name in found:
-        total[name] += count[x]
-    bad = {x for x, name in found if total[name] >= least}
-    return [(i, text and "\n".join(x for x in text.split("\n") if mask(x) not in bad)) for i, text in docs]
-
-
 def test_drops_recurring_templates(spark):
     docs = [(i, f"Own words number {chr(97 + i)} here\nPosted by user{i} on May {i}\nPlease share this with {chr(97 + i)}{chr(97 + i)} today\n\nEnd") for i in range(9)]
-    docs += [(20, "Posted by nobody else"), (21, None), (22, ""), (23, "a\n" * 5000 + "b"), (24, "Two docs only"), (25, "Two docs  only"), (None, "End"), (0, "End")]
-    frame = spark.createDataFrame([(*d, "x", 1) for d in docs], "doc_id long, text string, masked string, line int")
+    want = {i: f"Own words number {chr(97 + i)} here\n" for i in range(9)}
+    odd = {20: "Posted by nobody else", 21: None, 22: "", 23: "a\n" * 5000 + "b", 24: "Two docs only", 25: "Two docs  only"}
+    odd[26] = "\n".join(f"The price of our {x} is low today" for x in ("tea", "rice", "salt", "soap"))  # one document alone
+    frame = spark.createDataFrame([(i, t, "x", 1) for i, t in [*docs, *odd.items(), (None, "End")]], "doc_id long, text string, masked string, line int")
     got = templates.without_boilerplate(frame).collect()
-    assert sorted((str(r.doc_id), str(r.text)) for r in got) == sorted((str(i), str(t)) for i, t in brute(docs))
-    first = next(r for r in got if r.doc_id == 3)
-    assert "Posted" not in first.text and "Please share" not in first.text and first.n_lines == 5
+    assert {r.doc_id: r.text for r in got} == want | odd | {None: ""}
+    assert [(r.n_lines, r.n_dropped) for r in got if r.doc_id in (3, 21)] == [(5, 3), (0, 0)]
     assert templates.without_boilerplate(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [10, 1_000, 10_000])
+def test_keeps_prose_and_drops_templates_that_begin_with_a_field(spark, size):
+    rng = random.Random(size)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(7))
+    prose = ["It was a dark night.", "It was a good day.", "It was a long war.", "She said that nobody had seen him.", "She said that every door was shut."]
+    docs = {i: "\n".join([f"It was a {word()} {word()}.", f"She said that {word()} {word()} {word()} {word()}.", *prose[i:i + 1]]) for i in range(size)}
+    names = dict(enumerate(["Anna", "Ben", "Carla", "Dave", "Emma", "Finn"]))
+    rows = [(i, f"{text}\n{names[i]} posted this comment on the public board yesterday evening" if i in names else text) for i, text in docs.items()]
+    got = templates.without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == docs
+
+
 def test_keeps_lines_of_numbers(spark):
     docs = [(i, f"{i}.5 17 {i}40\n{2000 + i}\n{i} {i} {i} total {i}\nPage {i}") for i in range(5)]
     got = templates.without_boilerplate(spark.createDataFrame(docs, "doc_id long, text string")).collect()
