@@ -34,15 +34,9 @@ SPLIT = [{"type": "Split", "pattern": {"Regex": WORD}, "behavior": "Removed", "i
 ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^ \t-\ra-z0-9]+")
 WORDS = regex.compile(WORD)
 # Words whose ids each Python worker remembers, and the longest of them in characters.
-REMEMBERED, SHORT = 400_000, 40
-
-
-@lru_cache(1)
-def unassigned() -> re.Pattern:
-    """Characters that Python's Unicode tables don't know; other libraries' tables may."""
-    kinds = np.array([unicodedata.category(chr(i)) == "Cn" for i in range(0x110000)])
-    edges = np.flatnonzero(np.diff(np.r_[False, kinds, False])).reshape(-1, 2)
-    return re.compile("[" + "".join(f"\\U{a:08x}-\\U{b - 1:08x}" for a, b in edges.tolist()) + "]")
+REMEMBERED, SHORT = 150_000, 40
+# Texts whose ids or strings are handed on at a time.
+SLICE = 500
 
 
 def byte_letters() -> list[str]:
@@ -52,83 +46,96 @@ def byte_letters() -> list[str]:
     return [chr(i if i in printable else next(others)) for i in range(256)]
 
 
-class Coder:
-    """Encodes and decodes by a tokenizer file that holds a byte-level vocabulary with merge ranks."""
+class Merger(dict):
+    """The ids of words, worked out when first asked for and remembered for a while."""
 
-    def __init__(self, tokenizer: str):
-        from tokenizers import Tokenizer
-
-        spec = json.loads(tokenizer)
-        model = spec["model"]
-        if model["type"] != "BPE" or spec["decoder"] is not None or any(x["normalized"] or x["single_word"] or x["lstrip"] or x["rstrip"] for x in spec["added_tokens"]):
-            raise ValueError("only byte-pair vocabularies without a decoder and with plain added tokens are supported")
-        self.library = Tokenizer.from_str(tokenizer)
-        self.restated = spec["normalizer"] == LOWERED and (spec["pre_tokenizer"] or {}).get("pretokenizers") == SPLIT
+    def __init__(self, model: dict):
         self.ids: dict[str, int] = model["vocab"]
         self.ranks = {tuple(x.split(" ") if isinstance(x, str) else x): i for i, x in enumerate(model["merges"])}
         self.suffix = model["end_of_word_suffix"] or ""
         self.letters = dict(enumerate(byte_letters()))
-        self.added = {x["content"]: x["id"] for x in spec["added_tokens"]}
-        self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
-        self.strings = {i: x for x, i in (self.ids | self.added).items()}
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        ids = self.older.get(word) or self.merged(word if word.isalpha() and word.isascii() else word.encode().decode("latin-1").translate(self.letters))
+        if len(word) <= SHORT:
+            if len(self) >= REMEMBERED:  # what occurs again stays
+                self.older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
 
     def merged(self, letters: str) -> tuple[int, ...]:
         """The ids of one word, given in the letters of the vocabulary."""
-        symbols = [*letters[:-1], letters[-1] + self.suffix]
-        after, before = list(range(1, len(symbols) + 1)), list(range(-1, len(symbols) - 1))
-        queue: list[tuple[int, int, str, str]] = []
-
-        def offer(i: int, j: int) -> None:
-            if i >= 0 and j < len(symbols) and (rank := self.ranks.get((symbols[i], symbols[j]))) is not None:
-                heapq.heappush(queue, (rank, i, symbols[i], symbols[j]))
-
-        for i in range(len(symbols) - 1):
-            offer(i, i + 1)
+        symbols = [*letters]
+        symbols[-1] += self.suffix
+        size, rank_of = len(symbols), self.ranks.get
+        queue = [(rank, i, pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if (rank := rank_of(pair)) is not None]
+        heapq.heapify(queue)
+        after, before = list(range(1, size + 1)), list(range(-1, size))
         while queue:
-            _, i, left, right = heapq.heappop(queue)
+            _, i, pair = heapq.heappop(queue)
             j = after[i]
-            if symbols[i] != left or j == len(symbols) or symbols[j] != right:
+            if j == size or (symbols[i], symbols[j]) != pair:
                 continue  # merged with another neighbour meanwhile
-            symbols[i], symbols[j], after[i] = left + right, "", after[j]
-            if after[i] < len(symbols):
-                before[after[i]] = i
-            offer(before[i], i)
-            offer(i, after[i])
+            symbols[i], symbols[j] = pair[0] + pair[1], ""
+            after[i] = k = after[j]
+            before[k] = i
+            if k < size and (rank := rank_of(pair := (symbols[i], symbols[k]))) is not None:
+                heapq.heappush(queue, (rank, i, pair))
+            h = before[i]
+            if h >= 0 and (rank := rank_of(pair := (symbols[h], symbols[i]))) is not None:
+                heapq.heappush(queue, (rank, h, pair))
         return tuple([self.ids[x] for x in symbols if x])
 
-    def looked_up(self, word: str) -> tuple[int, ...]:
-        ids = self.known.get(word)
-        if ids is None:
-            ids = self.merged(word.encode().decode("latin-1").translate(self.letters))
-            if len(word) <= SHORT:
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                self.known[word] = ids
-        return ids
+
+class Encoder:
+    """Encodes texts by a tokenizer file that holds a byte-level vocabulary with merge ranks."""
+
+    def __init__(self, tokenizer: str):
+        from tokenizers import Tokenizer
+
+        spec = json.loads(tokenizer)
+        if spec["model"]["type"] != "BPE" or any(x["normalized"] or x["single_word"] or x["lstrip"] or x["rstrip"] for x in spec["added_tokens"]):
+            raise ValueError("only byte-pair vocabularies with plain added tokens are supported")
+        self.library = Tokenizer.from_str(tokenizer)
+        self.restated = spec["normalizer"] == LOWERED and (spec["pre_tokenizer"] or {}).get("pretokenizers") == SPLIT
+        self.merger = Merger(spec["model"])
+        self.added = {x["content"]: x["id"] for x in spec["added_tokens"]}
+        self.cut = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
+        self.usual: set[str] = set()  # characters seen that Python's Unicode tables know
 
     def words(self, text: str) -> Iterator[tuple[int, ...]]:
         if self.restated and text.isascii():
-            return map(self.looked_up, ASCII_WORDS.findall(text.lower()))
-        if self.restated and not unassigned().search(text):
-            # lower-casing goes character by character, so a sigma at a word's end is like any other
-            return map(self.looked_up, WORDS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()))
+            return map(self.merger.__getitem__, ASCII_WORDS.findall(text.lower()))
+        if self.restated:
+            self.usual.update([c for c in set(text) - self.usual if unicodedata.category(c) != "Cn"])
+            if self.usual.issuperset(text):
+                # lower-casing goes character by character, so a sigma at a word's end is like any other
+                return map(self.merger.__getitem__, WORDS.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()))
+        # other rules, or characters that the library's tables may know better
         pieces = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(text) if self.library.normalizer else text)
-        return map(self.merged, [letters for letters, _ in pieces])
+        return map(self.merger.merged, [letters for letters, _ in pieces])
 
-    def encode(self, text: str) -> np.ndarray:
+    def __call__(self, text: str) -> np.ndarray:
         parts = self.cut.split(text) if self.cut else [text]
         words = chain.from_iterable([(self.added[x],)] if i % 2 else self.words(x) for i, x in enumerate(parts))
         return np.fromiter(chain.from_iterable(words), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        return " ".join(map(self.strings.__getitem__, ids))
+
+@lru_cache(1)
+def encoder(tokenizer: str) -> Encoder:
+    """The worker's encoder, kept from task to task."""
+    return Encoder(tokenizer)
 
 
 @lru_cache(1)
-def coder(tokenizer: str) -> Coder:
-    """The worker's coder, kept from task to task."""
-    return Coder(tokenizer)
+def strings(tokenizer: str) -> dict[int, str]:
+    """The vocabulary's strings by id."""
+    spec = json.loads(tokenizer)
+    if spec["decoder"] is not None:
+        raise ValueError("only tokenizer files without a decoder are supported")
+    return {i: x for x, i in spec["model"]["vocab"].items()} | {x["id"]: x["content"] for x in spec["added_tokens"]}
 
 
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -140,8 +147,8 @@ def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = coder(tokenizer).encode
-        for batch in batches:
+        encode = encoder(tokenizer)
+        for batch in (whole.slice(i, SLICE) for whole in batches for i in range(0, whole.num_rows, SLICE)):
             found = [encode(t.as_py() or "") for t in batch.column(1)]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *found])))
@@ -154,9 +161,9 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Add to ``encoded(doc_id, ids)`` the decoded ``text``: the vocabulary's strings, one space between them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = coder(tokenizer).decode
-        for batch in batches:
-            texts = [decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in batch.column(1)]
+        string = strings(tokenizer).__getitem__
+        for batch in (whole.slice(i, SLICE) for whole in batches for i in range(0, whole.num_rows, SLICE)):
+            texts = [" ".join(map(string, ids.values.to_numpy().tolist())) if ids.is_valid else None for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")

@@ -42,27 +42,27 @@ def recurring_lines(docs: DataFrame, depth: int, documents: int, constant: float
     """``line``, the hash of each masked line that itself or whose template occurs in ``documents`` documents or more."""
     lines = docs.select(row_key().alias("doc"), F.explode(F.array_distinct(F.transform(masked_lines(F.col("text")), lambda x: F.trim(x)))).alias("masked")).where("masked <> ''")
     lines = lines.groupBy(F.xxhash64("masked").alias("line")).agg(F.count("*").alias("n"), F.min("doc").alias("doc"), F.first("masked").alias("masked"))
-    distinct = materialize(lines)
     tokens = F.split("masked", " ")
+    size = F.size(tokens)
+    leaf = [F.when(size >= depth + FIXED, F.xxhash64(F.lit(side), size, F.substring_index("masked", " ", side * depth))).alias(name) for side, name in ((1, "leading"), (-1, "trailing"))]
+    distinct = materialize(lines.select("*", *leaf))
     whole = distinct.where((F.col("n") >= documents) & (F.size(F.filter(tokens, lambda x: x != FIELD)) >= constant * F.size(tokens))).select("line")
 
-    size = F.size("tokens")
-    first, last = F.slice("tokens", 1, depth), F.slice("tokens", size - depth + 1, F.lit(depth))
-    leaves = F.array(*[F.struct(F.xxhash64(F.lit(end), size, chosen).alias("leaf"), F.lit(begin).alias("begin")) for end, chosen, begin in ((0, first, depth + 1), (1, last, 1))])
-    filed = distinct.select("line", "n", "doc", tokens.alias("tokens")).where(size >= depth + FIXED)
-    filed = filed.select("line", "n", "doc", "tokens", F.explode(leaves).alias("x")).select("line", "n", "doc", "x.leaf", F.slice("tokens", F.col("x.begin"), size - depth).alias("rest"))
-    busy = filed.groupBy("leaf").agg(F.sum("n").alias("in_leaf"), F.count("*").alias("kinds")).where((F.col("in_leaf") >= documents) & (F.col("kinds") > 1))
-    busy = materialize(filed.join(busy, "leaf"))
-
-    words = busy.select("leaf", "line", "n", "in_leaf", F.posexplode("rest").alias("place", "token")).where(F.col("token") != FIELD)
-    words = words.select("leaf", "line", "n", "in_leaf", F.xxhash64("leaf", "place", "token").alias("word"))
+    sides = F.array(F.struct(F.lit(1).alias("begin"), F.col("trailing").alias("leaf")), F.struct(F.lit(1 + depth).alias("begin"), F.col("leading").alias("leaf")))
+    leaves = distinct.where("leading is not null").select("line", "n", F.inline(sides))
+    busy = leaves.groupBy("leaf").agg(F.sum("n").alias("in_leaf"), F.count("*").alias("kinds")).where((F.col("in_leaf") >= documents) & (F.col("kinds") > 1))
+    # lines that others begin like need no second tree
+    leaves = leaves.drop("n").join(busy.drop("kinds"), "leaf").groupBy("line").agg(F.max(F.struct("begin", "leaf", "in_leaf")).alias("x"))
+    busy = distinct.join(leaves, "line").select("line", "n", "doc", tokens.alias("tokens"), "x.*")
+    rest = F.slice("tokens", F.col("begin"), F.size("tokens") - depth)
+    words = busy.select("leaf", "line", "n", "doc", "in_leaf", (F.size("tokens") - depth).alias("size"), F.posexplode(rest).alias("place", "token")).where(F.col("token") != FIELD)
+    words = materialize(words.select("leaf", "line", "n", "doc", "in_leaf", "size", F.xxhash64("leaf", "place", "token").alias("word")))
     seen = words.groupBy("word").agg(F.sum("n").alias("seen"), F.first("in_leaf").alias("of")).where("seen > 1")
     common = seen.select("word", sum((F.col("seen") >= F.col("of") * share).cast("int") for share in SHARES).alias("level")).where("level > 0")
     # a template's name doesn't depend on the order in which its tokens arrive
     levels = range(1, len(SHARES) + 1)
-    kept = words.join(common, "word").groupBy("leaf", "line").agg(*[
+    kept = words.join(common, "word").groupBy("leaf", "line", "n", "doc", "in_leaf", "size").agg(*[
         f(F.when(F.col("level") >= i, x)).alias(f"{name}{i}") for i in levels for f, x, name in ((F.bit_xor, F.col("word"), "template"), (F.count, F.lit(1), "stay"))])
-    kept = kept.join(busy.select("leaf", "line", "n", "doc", "in_leaf", F.size("rest").alias("size")), ["leaf", "line"])
     new = {i: F.lit(True) if i == 1 else ~F.col(f"template{i}").eqNullSafe(F.col(f"template{i - 1}")) for i in levels}
     named = F.array(*[F.when(new[i] & (F.col(f"stay{i}") >= F.greatest(F.lit(FIXED), F.col("size") * constant)),
                              F.struct(F.col(f"template{i}").alias("name"), (F.col("in_leaf") * SHARES[i - 1]).alias("least"))) for i in levels])

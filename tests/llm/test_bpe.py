@@ -35,11 +35,11 @@ def test_ids_and_text_are_the_librarys(spark, tokenizer_file, library):
 
 
 def test_every_character_alone(tokenizer_file, library):
-    coder = bpe.Coder(open(tokenizer_file, encoding="utf-8").read())
+    encode = bpe.Encoder(open(tokenizer_file, encoding="utf-8").read())
     chars = [chr(i) for i in range(0x30000) if not 0xD800 <= i < 0xE000]
     texts = [f"a{c}1{c}. {c}" for c in chars]
     for text, want in zip(texts, library.encode_batch(texts, add_special_tokens=False), strict=True):
-        assert coder.encode(text).tolist() == want.ids, repr(text)
+        assert encode(text).tolist() == want.ids, repr(text)
 
 
 def test_landed_documents(spark, root, library):
@@ -59,6 +59,11 @@ def test_empty_table_repeated_rows_and_null_id(spark, tokenizer_file):
     assert sorted((str(r.doc_id), len(r.ids)) for r in rows) == [("1", 1), ("1", 1), ("None", 0)]
 
 
-def test_unsupported_files_are_refused(tokenizer_file):
+def test_files_with_other_rules(tokenizer_file):
+    from tokenizers import Tokenizer
+
+    name = os.path.join(os.path.dirname(tokenizer_file), "byte_bpe_50k.json")
+    encode, text = bpe.Encoder(open(name, encoding="utf-8").read()), "It's  Großes\n\n kept as it is, 2024!"
+    assert encode(text).tolist() == Tokenizer.from_file(name).encode(text, add_special_tokens=False).ids
     with pytest.raises(ValueError):
-        bpe.Coder(open(os.path.join(os.path.dirname(tokenizer_file), "byte_bpe_50k.json"), encoding="utf-8").read())
+        bpe.strings(open(name, encoding="utf-8").read())
