@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsmith.functions.sizing import broadcast_if_small
-from barsmith.functions.text import WORD_RUN
+from barsmith.functions.text import WORD_RUN, parse_iso_utc
 from barsmith.functions.windows import bfill, ffill
 from barsmith.operators import ingest
 from barsmith.operators import text as tx
@@ -16,7 +16,7 @@ from barsmith.operators.pages import attach_text, headline_cards
 from barsmith.sources.bars import daily_series, daily_series_sql
 from barsmith.sources.social import sentiment_terms
 from barsmith.sources.tables import read_table
-from barsmith.store import name_for, write_table
+from barsmith.store import name_for, read_together, write_table
 
 NATIONAL = ("FEDFUNDS", "UNRATE", "CPI", "GDP", "RETAILSALES", "T10Y")
 ECON_COLUMNS = tuple(f"{i.lower()}_value" for i in NATIONAL)
@@ -213,3 +213,22 @@ def extract_article_text(spark: SparkSession, root: str) -> DataFrame:
     news, _ = news_articles(spark, root, ("title",))
     pages = read_table(spark, root, "article_pages", ["url", "html", "fetched_at"])
     return attach_text(news.select("url", "title", "published"), pages)
+
+
+def land_bar_responses(responses: DataFrame, table: str, quarantine_table: str) -> DataFrame:
+    """Store the bars of price responses ``(symbol, interval, fetched_on, payload)``, and unusable responses with the reason."""
+    keys = ("symbol", "interval", "fetched_on")
+    bars, rejected = ingest.parse_bar_payloads(responses, keys=keys)
+    write_table(rejected, quarantine_table)
+    return write_table(bars, table, sort_within=("symbol", "ts")).select(*keys, "ts", "open", "high", "low", "close", "volume")
+
+
+# Columns of news rows, of which older tables lack some.
+NEWS_TYPES = {"url": "string", "source_name": "string", "source_id": "string", "author": "string", "title": "string", "description": "string", "content": "string",
+              "full_text": "string", "published": "timestamp_ntz", "keywords": "string", "lang": "string", "fetched_at": "timestamp_ntz"}
+
+
+def union_news(spark: SparkSession, tables: Mapping[str, str], start: str | None = None, end: str | None = None) -> DataFrame:
+    """Stored news tables of different age as one; old ones hold ``published_at`` as landed text instead of ``published``."""
+    given = {"published": ("published_at", parse_iso_utc(F.col("published_at")))}
+    return read_together(spark, tables, NEWS_TYPES, given, start, end, "published")

@@ -10,8 +10,10 @@ the table read back, which also cuts the lineage of the job.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -78,40 +80,60 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([(f.name, f.dataType.simpleString()) for f in fields], "col_name string, data_type string")
 
 
-def scan_time_range(spark: SparkSession, name: str, start=None, end=None, ts: str = "ts",
-                    where: dict[str, Sequence] | None = None) -> DataFrame:
-    """Rows of a stored table between optional inclusive time bounds.
-
-    The bounds are typed, so the filter reaches the scan; a date bound covers
-    its whole day (an end date includes every time on that day).
-    """
-    df = read_stored(spark, name)
-    col = F.col(ts)
+def within_range(df: DataFrame, start=None, end=None, ts: str = "ts") -> DataFrame:
+    """Rows of ``df`` between optional inclusive time bounds; an ``end`` that is a date covers its whole day."""
     if start is not None:
-        col_start = F.lit(start).cast("timestamp_ntz")
-        df = df.where(col >= col_start)
+        df = df.where(F.col(ts) >= F.lit(start).cast("timestamp_ntz"))
     if end is not None:
-        end_lit = F.lit(end)
         if isinstance(end, str) and len(end) == 10:
-            df = df.where(col < F.date_add(F.to_date(end_lit), 1).cast("timestamp_ntz"))
+            df = df.where(F.col(ts) < F.date_add(F.to_date(F.lit(end)), 1).cast("timestamp_ntz"))
         else:
-            df = df.where(col <= end_lit.cast("timestamp_ntz"))
+            df = df.where(F.col(ts) <= F.lit(end).cast("timestamp_ntz"))
+    return df
+
+
+def scan_time_range(spark: SparkSession, name: str, start=None, end=None, ts: str = "ts",
+                    where: dict[str, Sequence] | None = None) -> DataFrame:
+    """Rows of a stored table between optional inclusive time bounds, with the values that ``where`` lists.
+
+    The bounds are typed, so the filter reaches the scan.
+    """
+    df = within_range(read_stored(spark, name), start, end, ts)
     for c, values in (where or {}).items():
         df = df.where(F.col(c).isin(list(values)))
     return df
 
 
-def run_query(spark: SparkSession, sql: str, tables: Sequence[str] = (), args: dict | None = None) -> DataFrame:
-    """Run ``sql`` with named parameters (``:name`` markers bound from ``args``) over stored tables.
+def run_query(spark: SparkSession, sql: str, tables: Sequence[str] | Mapping[str, str] = (), args: dict | None = None) -> DataFrame:
+    """Run the reading statement ``sql`` with named parameters (``:name`` markers bound from ``args``) over stored tables.
 
-    Each name in ``tables`` is registered as a temporary view of the stored
-    table first, so the statement can use the names as they are.
+    ``tables`` lists stored tables, or names them for use in the statement.  They
+    are temporary views, and statements that don't read are refused, so none can change a table.
     """
-    for name in tables:
-        read_stored(spark, name).createOrReplaceTempView(name)
+    if not re.match(r"(?:\s|--[^\n]*\n|/\*.*?\*/)*(?:\(|(?:select|with|from|values|table)\b)", sql, re.IGNORECASE | re.DOTALL):
+        raise ValueError("only reading statements can be run")
+    for name, stored in (tables.items() if isinstance(tables, Mapping) else zip(tables, tables)):
+        read_stored(spark, stored).createOrReplaceTempView(name)
     return spark.sql(sql, args=args or {})
 
 
+def read_together(spark: SparkSession, tables: Mapping[str, str], columns: Mapping[str, str], given: Mapping[str, tuple[str, Column]] | None = None,
+                  start: str | None = None, end: str | None = None, ts: str = "ts") -> DataFrame:
+    """Rows of several stored tables, whose columns changed over time, as one table.
+
+    ``tables`` names the stored tables and ``columns`` the result's columns with their types; those that a
+    table lacks are null there.  ``given`` makes a column from an older one: ``{new: (old, expression)}``.
+    The time range, as in ``scan_time_range``, is applied to each table where it is read.  ``table_name`` comes first.
+    """
+    parts = []
+    for name, stored in tables.items():
+        df = read_stored(spark, stored)
+        made = {new: how for new, (old, how) in (given or {}).items() if new not in df.columns and old in df.columns}
+        df = within_range(df.withColumns(made), start, end, ts)
+        parts.append(df.select(F.lit(name).alias("table_name"), *[(F.col(c) if c in df.columns else F.lit(None)).cast(kind).alias(c) for c, kind in columns.items()]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def count_stored(spark: SparkSession, name: str, condition: str | None = None) -> int:
     """Rows of stored table ``name``, optionally only those meeting the SQL ``condition``."""
     df = read_stored(spark, name)
