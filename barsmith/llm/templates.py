@@ -40,7 +40,7 @@ def masked_lines(text: Column) -> Column:
 
 def recurring_lines(docs: DataFrame, depth: int, documents: int, constant: float) -> DataFrame:
     """``line``, the hash of each masked line that itself or whose template occurs in ``documents`` documents or more."""
-    lines = docs.select(row_key().alias("doc"), F.explode(F.array_distinct(F.transform(masked_lines(F.col("text")), lambda x: F.trim(x)))).alias("masked")).where("masked <> ''")
+    lines = docs.select(row_key().alias("doc"), "text").select("doc", F.explode(F.array_distinct(F.transform(masked_lines(F.col("text")), lambda x: F.trim(x)))).alias("masked")).where("masked <> ''")
     lines = lines.groupBy(F.xxhash64("masked").alias("line")).agg(F.count("*").alias("n"), F.min("doc").alias("doc"), F.first("masked").alias("masked"))
     tokens = F.split("masked", " ")
     size = F.size(tokens)
@@ -55,14 +55,15 @@ def recurring_lines(docs: DataFrame, depth: int, documents: int, constant: float
     leaves = leaves.drop("n").join(busy.drop("kinds"), "leaf").groupBy("line").agg(F.max(F.struct("begin", "leaf", "in_leaf")).alias("x"))
     busy = distinct.join(leaves, "line").select("line", "n", "doc", tokens.alias("tokens"), "x.*")
     rest = F.slice("tokens", F.col("begin"), F.size("tokens") - depth)
-    words = busy.select("leaf", "line", "n", "doc", "in_leaf", (F.size("tokens") - depth).alias("size"), F.posexplode(rest).alias("place", "token")).where(F.col("token") != FIELD)
-    words = materialize(words.select("leaf", "line", "n", "doc", "in_leaf", "size", F.xxhash64("leaf", "place", "token").alias("word")))
-    seen = words.groupBy("word").agg(F.sum("n").alias("seen"), F.first("in_leaf").alias("of")).where("seen > 1")
+    words = F.transform(rest, lambda token, place: F.when(token != FIELD, F.xxhash64("leaf", place, token)))
+    busy = materialize(busy.select("line", "n", "doc", "in_leaf", (F.size("tokens") - depth).alias("size"), F.array_compact(words).alias("words")))
+    seen = busy.select("n", "in_leaf", F.explode("words").alias("word")).groupBy("word").agg(F.sum("n").alias("seen"), F.first("in_leaf").alias("of")).where("seen > 1")
     common = seen.select("word", sum((F.col("seen") >= F.col("of") * share).cast("int") for share in SHARES).alias("level")).where("level > 0")
     # a template's name doesn't depend on the order in which its tokens arrive
     levels = range(1, len(SHARES) + 1)
-    kept = words.join(common, "word").groupBy("leaf", "line", "n", "doc", "in_leaf", "size").agg(*[
+    kept = busy.select("line", F.explode("words").alias("word")).join(common, "word").groupBy("line").agg(*[
         f(F.when(F.col("level") >= i, x)).alias(f"{name}{i}") for i in levels for f, x, name in ((F.bit_xor, F.col("word"), "template"), (F.count, F.lit(1), "stay"))])
+    kept = kept.join(busy.drop("words"), "line")
     new = {i: F.lit(True) if i == 1 else ~F.col(f"template{i}").eqNullSafe(F.col(f"template{i - 1}")) for i in levels}
     named = F.array(*[F.when(new[i] & (F.col(f"stay{i}") >= F.greatest(F.lit(FIXED), F.col("size") * constant)),
                              F.struct(F.col(f"template{i}").alias("name"), (F.col("in_leaf") * SHARES[i - 1]).alias("least"))) for i in levels])
