@@ -86,15 +86,19 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int = 3, se
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, each as often as the mix takes it."""
-    key = ["mix_id", "mix_source", "mix_nth"]
-    nth = F.row_number().over(Window.partitionBy("mix_id", "mix_source").orderBy("mix_size"))
-    passes = mix(docs).select(F.coalesce("doc_id", F.lit(-1)).alias("mix_id"), F.coalesce("source", F.lit("")).alias("mix_source"),
-                              F.col("size").alias("mix_size"), "taken").withColumn("mix_nth", nth)
-    passes = passes.where("taken > 0").select(*key, F.expr("sequence(1, cast(taken div mix_size as int))").alias("mix_passes"))
-    rows = docs.withColumns({"mix_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "mix_source": F.coalesce("source", F.lit("")), "mix_size": word_count()})
-    rows = rows.withColumn("mix_nth", nth).join(passes, key)
-    return rows.withColumn("mix_pass", F.explode("mix_passes")).select(*[f"`{c}`" for c in docs.columns])
+    """The rows of ``docs(doc_id, source, text, ...)``, unchanged, each as often as the mix takes it.
+
+    Rows that share id, source and size are interchangeable.  A null id or source is one of its own.
+    """
+    named = [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.col("doc_id").isNull().alias("no_id"),
+             F.coalesce("source", F.lit("")).alias("name"), F.col("source").isNull().alias("no_name")]
+    same = ["id", "no_id", "name", "no_name", "words"]
+    nth = F.row_number().over(Window.partitionBy(*same).orderBy("words"))
+    passes = mix(docs).select(*named, F.col("size").alias("words"), "taken").withColumn("nth", nth).where("taken > 0")
+    passes = passes.select(*same, "nth", F.expr("sequence(1, cast(taken div words as int))").alias("passes"))
+    # whole rows are kept in one column, so that theirs can have any names
+    rows = docs.select(F.struct("*").alias("row"), *named, word_count().alias("words")).withColumn("nth", nth)
+    return rows.join(passes, [*same, "nth"]).select("row", F.explode("passes")).select("row.*")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

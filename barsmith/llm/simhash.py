@@ -176,10 +176,11 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 3) -> DataF
 def one_of_each(docs: DataFrame, words: int = 3, distance: int = 3) -> DataFrame:
     """The rows of ``docs``, unchanged, of which one stays for each group of near-duplicates."""
     stay = near_duplicates(docs, words, distance).where("is_first").select(F.col("row_key").alias("stay_key")).distinct()
-    keyed = docs.withColumn("own_row_key", row_key())
-    kept = keyed.join(stay, keyed["own_row_key"] == stay["stay_key"], "left_semi")
-    copies = Window.partitionBy("own_row_key").orderBy(F.lit(0))
-    return kept.withColumn("copy_of_row", F.row_number().over(copies)).where("copy_of_row = 1").select(*[f"`{c}`" for c in docs.columns])
+    # whole rows are kept in one column, so that theirs can have any names
+    keyed = docs.select(F.struct("*").alias("row"), row_key().alias("own_key"))
+    kept = keyed.join(stay, keyed["own_key"] == stay["stay_key"], "left_semi")
+    copies = Window.partitionBy("own_key").orderBy(F.lit(0))
+    return kept.withColumn("copy", F.row_number().over(copies)).where("copy = 1").select("row.*")
 
 
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:

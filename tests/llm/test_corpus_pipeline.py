@@ -35,3 +35,10 @@ def test_each_stage_takes_effect(spark, root):
 
 def test_all_stages_run_on_dirty_tables(spark, odd_root):
     assert corpus_pipeline.run(spark, odd_root).count() > 0
+
+
+def test_stages_take_empty_tables(spark, root):
+    docs = spark.read.parquet(os.path.join(root, "documents.parquet")).limit(0)
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, root)
+        assert docs.count() == 0, name

@@ -52,3 +52,16 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     rows = mixing.mix(spark.createDataFrame([(1, "a", "x y")] * 3 + [(None, None, "x y"), (None, None, None)], schema)).collect()
     assert len(rows) == 5 and sum(r.taken for r in rows) <= 8
     assert mixing.mix(spark.createDataFrame([(1, "a", ""), (2, "b", None)], schema)).agg({"taken": "sum"}).first()[0] == 0
+
+
+def test_rows_come_unchanged_as_often_as_taken(spark):
+    docs = [(i if i % 7 else None, None if i % 5 == 0 else "ab"[i % 2], "w " * (1 + i % 4), i, i) for i in range(200)] + [(-1, "", "w w", 0, 0), (0, "a", "w", 0, 0)]
+    frame = spark.createDataFrame(docs, "doc_id long, source string, text string, nth int, words int")
+    taken, got = {}, {}
+    for r in mixing.mix(frame).collect():
+        taken[r.doc_id, r.source, r["size"]] = taken.get((r.doc_id, r.source, r["size"]), 0) + r.taken // r["size"]
+    rows = mixing.mixed(frame).collect()
+    assert {tuple(r) for r in rows} <= set(docs) and mixing.mixed(frame).columns == frame.columns
+    for r in rows:
+        got[r.doc_id, r.source, len(r.text.split())] = got.get((r.doc_id, r.source, len(r.text.split())), 0) + 1
+    assert got == {k: n for k, n in taken.items() if n}

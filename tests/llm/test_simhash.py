@@ -53,3 +53,13 @@ def test_empty_and_null_ids(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = simhash.near_duplicates(spark.createDataFrame([(None, "a b c d"), (7, "a b c d"), (7, "a b c d")], "doc_id long, text string")).collect()
     assert sorted((str(r.doc_id), r.component_id) for r in rows) == [("7", 7), ("7", 7), ("None", 7)]
+
+
+def test_one_of_each_keeps_rows_whatever_their_columns_are_called(spark):
+    docs = [(1, "one two three four", "a", 1), (1, "one two three four", "b", 2), (2, "one two three four", "c", 3), (None, "other words here now", "d", 4)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, own_key string, copy int")
+    kept = simhash.one_of_each(frame)
+    assert kept.columns == frame.columns
+    rows = {tuple(r) for r in kept.collect()}
+    assert rows <= set(docs) and len(rows) == 2 and docs[3] in rows
+    assert simhash.one_of_each(frame.limit(0)).count() == 0
