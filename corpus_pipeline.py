@@ -3,6 +3,10 @@
 Every stage takes ``(spark, docs, root)`` and returns a DataFrame; ``run``
 writes each result to the shared folder before the next stage reads it, so a
 stopped run loses one stage at most.
+
+Null and empty texts count as texts without words.  Repeated rows are near copies
+of each other, so one stays.  Rows with null ids or sources are treated like any others.
+Empty tables pass through.  Columns may have any names beside ``doc_id, text, source``.
 """
 
 from __future__ import annotations
