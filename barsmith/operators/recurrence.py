@@ -8,7 +8,8 @@ the grouping reuses their exchange on ``keys``: the job still shuffles once.
 Memory: one series (one symbol and interval) is held by one task.  A series
 grows with its calendar span and bar size (about 252 daily or 1,800 hourly
 bars a year), not with the number of symbols, so the group size is bounded
-while the table grows by adding symbols.
+while the table grows by adding symbols.  Statistics of the last ``n`` rows
+don't need even that: ``scan_frames`` works on blocks of a series.
 
 A job lists its recurrences as specs; each is evaluated in order, so a spec
 may read the output of an earlier one (the MACD signal reads the MACD line).
@@ -24,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from barsmith.operators.blocks import in_blocks
+
 
 @dataclass(frozen=True)
 class Ema:
@@ -65,6 +68,27 @@ class Frame:
     fn: str
 
 
+@dataclass(frozen=True)
+class Slope:
+    """Sample covariance of ``src`` and ``base`` over the variance of ``base``, in the last ``n`` rows.
+
+    Null while a value is missing, and where ``base`` is constant.
+    """
+
+    out: str
+    src: str
+    base: str
+    n: int
+
+
+@dataclass(frozen=True)
+class Median:
+    """The median of all values up to each row; missing ones are left out."""
+
+    out: str
+    src: str
+
+
 @dataclass(frozen=True)
 class Diff:
     """``out = a - b`` between recurrences."""
@@ -74,7 +98,7 @@ class Diff:
     b: str
 
 
-Spec = Ema | EwmVar | Diff | Frame
+Spec = Ema | EwmVar | Diff | Frame | Slope | Median
 
 
 def ema_values(x: np.ndarray, alpha: float, start: int = 0, seed: str = "first", seed_from: int = 0) -> np.ndarray:
@@ -128,6 +152,17 @@ def frame_values(x: np.ndarray, n: int, fn: str) -> np.ndarray:
     return out
 
 
+def slope_values(y: np.ndarray, x: np.ndarray, n: int) -> np.ndarray:
+    """The ``Slope`` of each row over ordered arrays; every frame is summed up afresh."""
+    out = np.full(len(x), np.nan)
+    for i in range(0, len(x) - n + 1, FRAME_ROWS):
+        u, v = (np.lib.stride_tricks.sliding_window_view(a[i:i + FRAME_ROWS + n - 1], n) for a in (x, y))
+        d = u - u.mean(axis=1, keepdims=True)
+        spread = np.where(u.max(axis=1) > u.min(axis=1), np.einsum("ij,ij->i", d, d), np.nan)
+        out[i + n - 1:i + n - 1 + len(u)] = np.einsum("ij,ij->i", d, v - v.mean(axis=1, keepdims=True)) / spread
+    return out
+
+
 def _apply_specs(pdf: pd.DataFrame, ts: str, specs: Sequence[Spec]) -> pd.DataFrame:
     pdf = pdf.sort_values(ts, kind="mergesort").reset_index(drop=True)
     for spec in specs:
@@ -140,11 +175,22 @@ def _apply_specs(pdf: pd.DataFrame, ts: str, specs: Sequence[Spec]) -> pd.DataFr
         elif isinstance(spec, Frame):
             x = pdf[spec.src].to_numpy(dtype="float64", na_value=np.nan)
             pdf[spec.out] = frame_values(x, spec.n, spec.fn)
+        elif isinstance(spec, Slope):
+            y, x = (pdf[c].to_numpy(dtype="float64", na_value=np.nan) for c in (spec.src, spec.base))
+            pdf[spec.out] = slope_values(y, x, spec.n)
+        elif isinstance(spec, Median):
+            pdf[spec.out] = pdf[spec.src].astype("float64").expanding(1).median()
         else:
             pdf[spec.out] = pdf[spec.a].astype("float64") - pdf[spec.b].astype("float64")
     return pdf
 
 
+def scan_frames(df: DataFrame, specs: Sequence[Frame | Slope], keys: Sequence[str] = ("symbol",), ts: str = "ts") -> DataFrame:
+    """``scan`` for statistics that look back a bounded number of rows, in blocks of each series instead of all of it."""
+    blocks = in_blocks(df, max(spec.n for spec in specs) - 1, keys, ts)
+    return scan(blocks, specs, (*keys, "_block"), ts).where("_own").drop("_own", "_block")
+
+
 def scan(df: DataFrame, specs: Sequence[Spec], keys: Sequence[str] = ("symbol",), ts: str = "ts",
          drop: Sequence[str] = ()) -> DataFrame:
     """Add one double column per spec, computed in one ordered pass per series.

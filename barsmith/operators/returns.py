@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.windows import KEYS, TS, lag, log_ratio, ratio_change, roll, row_index, running, trailing
 from barsmith.functions.sizing import broadcast_if_small
-from barsmith.operators.indicators import _add, _layers
+from barsmith.operators.indicators import _add
+from barsmith.operators.recurrence import Slope, scan_frames
 
 TRADING_DAYS = 252
 
@@ -123,13 +124,7 @@ def rolling_beta(stocks: DataFrame, market: DataFrame, window: int = TRADING_DAY
     r = stocks.select(*keys, ts, daily_return("close", keys, ts).alias("_r"))
     m = market.select(ts, daily_return("close", keys, ts).alias("_m"))
     pairs = r.join(broadcast_if_small(m), ts, "inner")
-    w = trailing(window, keys, ts)
-    complete = F.when(F.col("_r").isNotNull() & F.col("_m").isNotNull(), 1)
-    df = _layers(pairs, [
-        {"_x": F.when(complete == 1, F.col("_r")), "_y": F.when(complete == 1, F.col("_m"))},
-        {"_n": F.count("_x").over(w), "_cov": F.covar_samp("_x", "_y").over(w), "_var": F.var_samp("_y").over(w)},
-    ])
+    df = scan_frames(pairs, [Slope("beta", "_r", "_m", window)], keys, ts)
     f = (1 + risk_free) ** (1.0 / TRADING_DAYS) - 1
-    df = _add(df, {"beta": F.when((F.col("_n") == window) & (F.col("_var") != 0), F.col("_cov") / F.col("_var"))})
     df = _add(df, {"alpha": F.col("_r") - (F.lit(f) + F.col("beta") * (F.col("_m") - f))})
     return df.select(*keys, ts, "beta", "alpha")

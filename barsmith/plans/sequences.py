@@ -2,43 +2,51 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.windows import lag, series
 from barsmith.operators import targets as tg
+from barsmith.operators.attention import Attention, fit_attention, packed_series
 from barsmith.operators.indicators import _add
 from barsmith.operators.learners import fit_linear_per_series
 from barsmith.operators.sequences import additive_attention, bilinear_attention, roll_forward
 from barsmith.plans.evaluation import complete_bars
+from barsmith.session import checkpointed
 from barsmith.sources.bars import OHLCV, daily_series
 
 
-def scaled_windows(spark: SparkSession, root: str, length: int = 60, horizon: int = 7) -> DataFrame:
-    """60-row windows of OHLCV min-max scaled per symbol with the training rows' statistics."""
-    s = tg.chronological_split(complete_bars(spark, root), 0.2)
-    stats = tg.fit_minmax(s.where(F.col("role") == "train"), OHLCV)
-    scaled = tg.apply_minmax(s, stats, OHLCV).select("symbol", "ts", *[f"{c}_scaled" for c in OHLCV])
-    return tg.sequence_windows(scaled, [f"{c}_scaled" for c in OHLCV], length, horizon, target="close_scaled")
+# Penalties of the score weights. Bilinear scores grow with the square of the values, so prices beyond the
+# range seen in training need a firmer hold.
+ATTENTION_RIDGE = {"additive": 1e-6, "bilinear": 1e-3}
 
 
-def attention_pool(spark: SparkSession, root: str, seed: int = 42, length: int = 60) -> DataFrame:
-    """Each window pooled to one vector by additive and by bilinear attention with seeded weights.
+def attention_pool(spark: SparkSession, root: str, length: int = 60, horizon: int = 7, validation: float = 0.2) -> DataFrame:
+    """Each window of scaled bars pooled to one vector by additive and by bilinear attention.
 
-    The weights stand in for a trained layer's: ``w`` and the per-step bias
-    for the additive form, ``W`` for the bilinear form, drawn from a seeded
-    normal distribution with scale ``1/sqrt(width)``.
+    The weights are learnt with the forecast that they serve: the scaled close
+    ``horizon`` rows after the window, as a linear function of the pooled vector.
+    They are fitted on bars before one date for all symbols; bars are scaled by
+    each symbol's first ``1 - validation`` rows.  ``role`` is ``validate`` for
+    labels later than all of these, and null for the few between.
     """
-    rng = np.random.default_rng(seed)
-    width = len(OHLCV)
-    w = rng.normal(0, 1 / np.sqrt(width), width)
-    bias = rng.normal(0, 0.1, length)
-    W = rng.normal(0, 1 / np.sqrt(width), (width, width))
-    win = scaled_windows(spark, root, length)
-    win = bilinear_attention(additive_attention(win, "x", w, bias), "x", W.tolist())
-    return win.select("symbol", "ts", "additive_pooled", F.array_max("additive_weights").alias("additive_max_weight"),
-                      "bilinear_pooled", F.array_max("bilinear_weights").alias("bilinear_max_weight"))
+    bars = tg.chronological_split(complete_bars(spark, root), validation)
+    cuts = tg.date_cuts(bars, [1 - validation])
+    late = F.col("ts") >= F.lit(cuts[0] if cuts else None).cast("timestamp_ntz")
+    stats = tg.fit_minmax(bars.where(F.col("role") == "train"), OHLCV)
+    names = [f"{c}_scaled" for c in OHLCV]
+    role = F.when(late & (F.col("role") == "validate"), "validate").when(~late & (F.col("role") == "train"), "train")
+    scaled = checkpointed(tg.apply_minmax(bars.withColumn("role", role), stats, OHLCV).select("symbol", "ts", "role", *names))
+    known = packed_series(scaled.where(F.col("role") == "train"), names, "close_scaled", length, horizon)
+    fits = {kind: fit_attention(known, Attention(kind, length, len(names)), horizon, ridge=ridge) for kind, ridge in ATTENTION_RIDGE.items()}
+    pooled = tg.sequence_windows(scaled, names, length, horizon, target="close_scaled")
+    pooled = additive_attention(pooled, "x", fits["additive"]["w"], fits["additive"]["bias"])
+    pooled = bilinear_attention(pooled, "x", fits["bilinear"]["w"])
+    columns = []
+    for kind, fit in fits.items():
+        forecast = sum((F.lit(v) * F.col(f"{kind}_pooled")[i] for i, v in enumerate(fit["head"])), F.lit(fit["intercept"]))
+        columns += [F.col(f"{kind}_pooled"), F.array_max(f"{kind}_weights").alias(f"{kind}_max_weight"), forecast.alias(f"{kind}_forecast")]
+    return pooled.join(scaled.select("symbol", "ts", "role"), ["symbol", "ts"]).select("symbol", "ts", "role", F.col("y").alias("close_scaled"), *columns)
 
 
 def recursive_forecast(spark: SparkSession, root: str, days: int = 30, context: int = 60, order: int = 5,
