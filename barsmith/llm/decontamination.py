@@ -10,6 +10,7 @@ are compared one by one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,10 @@ from barsmith.sources.tables import read_table
 # Lower-cases A-Z and turns every ASCII byte that is neither digit nor letter into a space.
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 BASE = 0x9E3779B97F4A7C15
-# Bits of the filter that each task holds; its size doesn't depend on the benchmark.
-FILTER_BITS = 1 << 22
+# The filter of shingles has 32 to 64 bits for each, of which it sets four: about one other shingle in 5,000 passes.
+# It takes at most 32 MB of a task; beyond 8 million shingles more others pass, which only costs time.
+LEAST_BITS, MOST_BITS = 16, 28
+PROBES = 4
 
 
 class Shingles:
@@ -50,11 +53,30 @@ class Shingles:
             return np.empty(0, np.uint64)
         start, end = self.start[: len(self.words) - k + 1], self.end[k - 1:]
         mixed = (self.sums[end] - self.sums[start]) * self.inverse[start]
-        return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        return mixed ^ (mixed >> np.uint64(32))
 
 
-def slot(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(42)).astype(np.int64)
+@dataclass(frozen=True)
+class ShingleFilter:
+    """A Bloom filter of shingle hashes as 64-bit words, and the shingle lengths in use."""
+
+    table: np.ndarray
+    bits: int
+    lengths: list[int]
+
+    @staticmethod
+    def shifts(bits: int) -> list[int]:
+        """How far a hash is shifted for each of its places in the filter."""
+        return [i * (64 - bits) // (PROBES - 1) for i in range(PROBES)]
+
+    def passing(self, hashes: np.ndarray) -> np.ndarray:
+        """Where in ``hashes`` those stand that the filter lets through."""
+        at = np.arange(len(hashes))
+        for shift in reversed(self.shifts(self.bits)):
+            place = (hashes[at] >> np.uint64(shift)) & np.uint64((1 << self.bits) - 1)
+            at = at[(self.table[(place >> np.uint64(6)).astype(np.int64)] >> (place & np.uint64(63))) & np.uint64(1) == 1]
+        return at
 
 
 def windows_of(items: DataFrame, window: int, shingle: int) -> DataFrame:
@@ -81,27 +103,32 @@ def windows_of(items: DataFrame, window: int, shingle: int) -> DataFrame:
         run, "item_id string, words string, size long, hash long, offset long, k long")
 
 
-def shingle_filter(shingles: DataFrame) -> tuple[np.ndarray, list[int]]:
-    """A bit table of fixed size that holds each ``hash``, and the shingle lengths ``k`` in use (each at most the shingle length)."""
-    slots = shingles.select(F.shiftrightunsigned("hash", 42).cast("int").alias("slot")).distinct().toPandas()["slot"].to_numpy()
-    table = np.zeros(FILTER_BITS, bool)
-    table[slots] = True
-    return np.packbits(table), sorted(r.k for r in shingles.select("k").distinct().collect())
+def shingle_filter(shingles: DataFrame) -> ShingleFilter:
+    """The filter of all ``hash`` values, sized by their number; ``k`` are their lengths (each at most the shingle length)."""
+    n, lengths = shingles.agg(F.approx_count_distinct("hash"), F.sort_array(F.collect_set("k"))).first()
+    bits = min(MOST_BITS, max(LEAST_BITS, (32 * n).bit_length()))
+    places = F.array(*[F.shiftrightunsigned("hash", shift).bitwiseAND(F.lit((1 << bits) - 1)) for shift in ShingleFilter.shifts(bits)])
+    words = (
+        shingles.select(F.explode(places).alias("place"))
+        .groupBy(F.shiftright("place", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 AS int)))").alias("set")).toPandas()
+    )
+    table = np.zeros(1 << (bits - 6), np.uint64)
+    table[words["word"].to_numpy(np.int64)] = words["set"].to_numpy(np.int64).view(np.uint64)
+    return ShingleFilter(table, bits, lengths)
 
 
 def corpus_counts(docs: DataFrame, shingles: DataFrame) -> DataFrame:
     """How often each shingle that the filter lets through occurs in all texts: ``hash, n``."""
-    packed, lengths = shingle_filter(shingles)
+    known = shingle_filter(shingles)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.unpackbits(packed).view(bool)
         for batch in batches:
             found = [np.empty(0, np.uint64)]
             for text in batch.column(0):
                 s = Shingles(text.as_py())
-                for k in lengths:
+                for k in known.lengths:
                     h = s.hashes(k)
-                    found.append(h[table[slot(h)]])
+                    found.append(h[known.passing(h)])
             hashes, n = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n.astype(np.int64))], ["hash", "n"])
 
@@ -110,20 +137,19 @@ def corpus_counts(docs: DataFrame, shingles: DataFrame) -> DataFrame:
 
 def places(docs: DataFrame, prefixes: DataFrame, window: int) -> DataFrame:
     """A row for each document: its number of words, and where shingles of the filter occur, with the words around."""
-    packed, lengths = shingle_filter(prefixes)
+    known = shingle_filter(prefixes)
     schema = "doc_id long, text_key long, n_words long, hits array<struct<hash:long,k:long,at:long,first:long,near:string>>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.unpackbits(packed).view(bool)
         for batch in batches:
             sizes, hits = [], []
             for text in batch.column(2):
                 s = Shingles(text.as_py())
                 sizes.append(len(s.words))
                 own = []
-                for k in lengths:
+                for k in known.lengths:
                     h = s.hashes(k)
-                    for at in np.flatnonzero(table[slot(h)]).tolist():
+                    for at in known.passing(h).tolist():
                         first = max(0, at - window + k)
                         own.append((int(h[at].astype(np.int64)), k, at, first, b" ".join(s.words[first:at + window]).decode()))
                 hits.append([dict(zip(("hash", "k", "at", "first", "near"), x)) for x in own])

@@ -2,7 +2,11 @@ import hashlib
 import random
 import re
 
-from barsmith.llm.decontamination import contamination
+import numpy as np
+import pandas as pd
+import pytest
+
+from barsmith.llm.decontamination import Shingles, contamination, shingle_filter
 
 
 def words(text):
@@ -45,3 +49,13 @@ def test_empty_tables_and_repeated_rows(spark):
     assert contamination(none, items).count() == 0
     assert sorted(r.n_hit for r in contamination(docs, items).collect()) == [0, 3, 3, 3]
     assert [r.n_hit for r in contamination(docs, items.limit(0)).collect()] == [0] * 4
+
+
+@pytest.mark.parametrize("words", [1_000, 100_000, 1_000_000])
+def test_filter_keeps_its_own_shingles_and_few_others_at_any_size(spark, words):
+    rng = np.random.default_rng(words)
+    text = lambda n: " ".join(map(str, rng.integers(0, 10**9, n)))
+    own, other = (Shingles(text(n)).hashes(5) for n in (words, 200_000))
+    known = shingle_filter(spark.createDataFrame(pd.DataFrame({"hash": own.view(np.int64), "k": 5})))
+    assert known.lengths == [5] and len(known.passing(own)) == len(own)
+    assert len(known.passing(other)) < 0.001 * len(other)
