@@ -84,8 +84,8 @@ def summed_products(stretches: DataFrame, layer: Attention, weights: np.ndarray,
         total = np.zeros((size, size))
         for batch in batches:
             for rows, labels in zip(batch.column(0), batch.column(1)):
-                x = np.array(rows.as_py(), float).reshape(-1, layer.width)
-                y = np.array(labels.as_py(), float)[layer.length + horizon - 1:]
+                x = rows.values.flatten().to_numpy(zero_copy_only=False).reshape(-1, layer.width)
+                y = labels.values.to_numpy(zero_copy_only=False)[layer.length + horizon - 1:]
                 if not len(y):
                     continue
                 windows = np.lib.stride_tricks.sliding_window_view(x, layer.length, axis=0)[:len(y)].transpose(0, 2, 1)
