@@ -4,6 +4,8 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
 
 import pandas_reference as ref
 from barsmith import store
@@ -23,6 +25,13 @@ def test_report_counts_the_stored_news(spark):
     assert [tuple(r) for r in report] == [(len(stored), 0, 0, 0, True)] and len(stored) > 10
 
 
+def test_classifiers_predict_in_a_session_that_stored_news(spark):
+    market_data.news_ingest(spark, data_root("sf0.001"))
+    rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(spark.range(10).selectExpr("double(id) AS x", "int(id > 4) AS label"))
+    model = LogisticRegression().fit(rows)
+    assert all(r.prediction == r.label for r in model.transform(rows).collect())
+
+
 def test_articles_belong_to_symbols_named_in_them(spark, root):
     news, _ = market_data.news_articles(spark, root)
     rows = news.select("url", "published", "title", "description").toPandas()
