@@ -108,3 +108,11 @@ def test_booster_and_dampener_rules(spark):
     assert got[2] == compound(1.9 - 0.293)
     assert got[3] == compound((1.9 + 0.293) * -0.74)
     assert got[4] == compound(1.9)
+
+
+def test_only_lexicon_words_are_sorted(spark):
+    lex = spark.createDataFrame([("good", 1.9)], "term string, valence double")
+    items = spark.createDataFrame([(1, "a long text with one good word")], "id int, text string")
+    plan = tx.valence_scores(items, "id", F.col("text"), lex)._jdf.queryExecution().optimizedPlan().toString()
+    windows, below = plan.split("Window [")[:-1], plan.split("Window [")[-1]
+    assert len(windows) == 1 and below.index("isnotnull(valence") < below.index("Generate")
