@@ -14,19 +14,19 @@ rules, on cleaned text split on white space:
    subjectivity the mean of their subjectivities, clamped to [0, 1].  Text
    with no assessment scores 0 and 0.
 
-Tokens are exploded with their positions and looked up by a join (the
-lexicon is broadcast after a size check); neighbours come from windows over
-each item, and one aggregation per item gives the means.
+Tokens are exploded together with their neighbours and looked up by joins (the
+lexicon is broadcast after a size check); those that the lexicon doesn't hold
+are dropped where the text is read, and one aggregation per item gives the means.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barsmith.functions.sizing import broadcast_if_small
 from barsmith.functions.text import clean_text
-from barsmith.operators.text import NEGATE
+from barsmith.operators.text import NEGATE, with_neighbours
 
 NEGATION_SCALAR = -0.5
 
@@ -39,16 +39,19 @@ def polarity_subjectivity(items: DataFrame, id_col: str, text: Column, lexicon:
                           clean: bool = True) -> DataFrame:
     """``polarity`` and ``subjectivity`` per item of ``items`` (0 and 0 for null or unmatched text)."""
     cleaned = clean_text(text) if clean else text
-    base = items.select(id_col, cleaned.alias("_text"))
-    toks = base.select(id_col, F.posexplode(F.filter(F.split(F.coalesce("_text", F.lit("")), " "),
-                                                     lambda t: F.length(t) > 0)).alias("_p", "_w"))
-    lex = lexicon.select(F.col("term").alias("_w"), F.col("polarity").alias("_pol"),
-                         F.col("subjectivity").alias("_sub"), F.col("intensity").alias("_int"))
-    toks = toks.join(broadcast_if_small(lex), "_w", "left")
-    w = Window.partitionBy(id_col).orderBy("_p")
+    words = F.filter(F.split(F.coalesce(cleaned, F.lit("")), " "), lambda t: F.length(t) > 0)
+    toks = with_neighbours(items.select(id_col, words.alias("_words")), "_words")
+    lex = broadcast_if_small(lexicon.select("term", "polarity", "subjectivity", "intensity"))
+
+    def looked_up(df: DataFrame, word: str, *found: Column) -> DataFrame:
+        return df.join(lex, F.col(word) == F.col("term"), "left").select(*df.columns, *found)
+
+    # The first token stands for its text, also where no word is in the lexicon.
+    df = looked_up(toks, "_w", F.col("polarity").alias("_pol"), F.col("subjectivity").alias("_sub"), F.col("intensity").alias("_int"))
     inlex = F.col("_pol").isNotNull()
-    df = toks.select("*", F.lag("_w", 1).over(w).alias("_w1"), F.lag("_w", 2).over(w).alias("_w2"),
-                     F.lag("_int", 1).over(w).alias("_i1"), F.lead(inlex, 1).over(w).alias("_next_in"))
+    df = df.where(inlex | (F.col("_p") == 0))
+    df = looked_up(df, "_w1", F.col("intensity").alias("_i1"))
+    df = looked_up(df, "_n1", F.col("polarity").isNotNull().alias("_next_in"))
     is_modifier = (F.coalesce(F.col("_int"), F.lit(1.0)) != 1.0) & F.coalesce(F.col("_next_in"), F.lit(False))
     assessed = inlex & ~is_modifier
     factor = F.when(F.coalesce(F.col("_i1"), F.lit(1.0)) != 1.0, F.col("_i1")).otherwise(F.lit(1.0))
@@ -56,8 +59,8 @@ def polarity_subjectivity(items: DataFrame, id_col: str, text: Column, lexicon:
     negated = F.when(modified, _negation(F.col("_w2"))).otherwise(_negation(F.col("_w1")))
     pol = F.col("_pol") * factor * F.when(negated, F.lit(NEGATION_SCALAR)).otherwise(F.lit(1.0))
     sub = F.col("_sub") * factor
-    scored = df.where(assessed).groupBy(id_col).agg(F.avg(pol).alias("_p"), F.avg(sub).alias("_s"))
-    out = items.select(id_col).distinct().join(scored, id_col, "left")
+    out = df.groupBy(id_col).agg(F.avg(F.when(assessed, pol)).alias("_p"), F.avg(F.when(assessed, sub)).alias("_s"))
+
     # greatest and least skip nulls, so the clamp applies only to scored items.
     def clamp(c: str, lo: float) -> Column:
         return F.when(F.col(c).isNull(), F.lit(0.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(lo), c)))

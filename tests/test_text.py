@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from barsmith.functions.text import clean_text
 from barsmith.operators import text as tx
+from barsmith.operators.polarity import polarity_subjectivity
 
 # Sentences with known valence scores under a two-word lexicon (good = 1.9, bad = -2.5).
 GOLDEN = [
@@ -116,3 +117,12 @@ def test_only_lexicon_words_are_sorted(spark):
     plan = tx.valence_scores(items, "id", F.col("text"), lex)._jdf.queryExecution().optimizedPlan().toString()
     windows, below = plan.split("Window [")[:-1], plan.split("Window [")[-1]
     assert len(windows) == 1 and below.index("isnotnull(valence") < below.index("Generate")
+
+
+def test_polarity_reads_each_text_once_and_sorts_no_words(spark):
+    lex = spark.createDataFrame([("good", 0.7, 0.6, 1.0), ("very", 0.2, 0.3, 1.3)], "term string, polarity double, subjectivity double, intensity double")
+    items = spark.range(3).selectExpr("id", "element_at(array('a very good day', 'not good', ''), int(id) + 1) AS text")
+    got = polarity_subjectivity(items, "id", F.col("text"), lex)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan and plan.count("Range (") == 1
+    assert {r.id: (round(r.polarity, 6), round(r.subjectivity, 6)) for r in got.collect()} == {0: (0.91, 0.78), 1: (-0.35, 0.6), 2: (0.0, 0.0)}
