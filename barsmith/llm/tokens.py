@@ -31,8 +31,8 @@ from barsmith.sources.tables import read_table
 
 SKIPPABLE_IDS, SKIPPABLE_TABLE, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
-# Rough size of a file, and the texts encoded at a time, in bytes.
-FILE_BYTES, BLOCK_CHARS = 128 << 20, 16 << 20
+# Rough size of a file, and the texts encoded at a time, in bytes.  Their pieces take some ten times that in memory.
+FILE_BYTES, BLOCK_BYTES = 128 << 20, 4 << 20
 # Documents that a task reads at a time.
 SLICE = 4096
 # Pieces of text whose ids each Python worker remembers, and pieces encoded at a time.
@@ -128,6 +128,12 @@ def filesystem(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else os.path.abspath(uri))
 
 
+def blocks(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The places of ``texts`` in runs: ``BLOCK_BYTES`` at most follow the first text of each, which may be longer."""
+    length = np.cumsum(np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0)), dtype=np.int64)
+    yield from np.split(np.arange(len(texts)), np.flatnonzero(np.diff(length // BLOCK_BYTES)) + 1)
+
+
 class FrameWriter:
     """Writes one file; each write must be whole before ``close`` returns its description."""
 
@@ -201,8 +207,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 2)
         for batch in batches:
             part = batch.column(0)[0].as_py() if batch.num_rows else None
             ids, texts = batch.column(1).to_pylist(), batch.column(2)
-            length = np.cumsum(np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0)))
-            for rows in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(length // BLOCK_CHARS)) + 1):
+            for rows in blocks(texts):
                 for i, tokens in zip(rows.tolist(), encode(texts.take(pa.array(rows)))):
                     writer = writer or FrameWriter(folder, len(encode.end))
                     writer.add(ids[i], tokens)

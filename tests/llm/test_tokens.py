@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 
@@ -59,3 +60,10 @@ def test_empty_table_repeated_rows_and_null_id(spark):
     assert tokens.round_trip(spark.createDataFrame([], schema)).count() == 0
     rows = tokens.round_trip(spark.createDataFrame([(1, "a"), (1, "a"), (None, None)], schema)).collect()
     assert sorted((str(r.doc_id), r.start, r.n_tokens) for r in rows) == [("1", 1, 2), ("1", 3, 2), ("None", 0, 1)]
+
+
+def test_few_texts_are_encoded_at_a_time():
+    sizes = [0, 1 << 20, 3 << 20, 100, None, 9 << 20, 5] + [1 << 18] * 60
+    parts = list(tokens.blocks(pa.array([None if n is None else "x" * n for n in sizes])))
+    assert np.concatenate(parts).tolist() == list(range(len(sizes)))
+    assert max(sum(sizes[i] or 0 for i in part[1:]) for part in parts) <= 4 << 20
