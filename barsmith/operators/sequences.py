@@ -1,43 +1,49 @@
 """Operators on sequence columns: attention pooling of windows and recursive roll-forward.
 
-Everything here is built from Spark's higher-order array functions
-(``transform``, ``zip_with``, ``aggregate``), so a window is pooled or a
-forecast path is rolled inside generated code, one row per window or series,
-with the weights as literals.
+Windows are pooled a batch at a time as Arrow values, with all their rows in one
+array, so windows of different length can stand in one column.  A forecast path is
+rolled by Spark's array functions, one row per series, with the weights as literals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v)
+def _softmax_pool(df: DataFrame, score: Callable[..., np.ndarray], states: str, width: int, prefix: str) -> DataFrame:
+    """Add ``{prefix}_weights`` (softmax of the scores) and ``{prefix}_pooled`` (the weighted sum of states).
 
-
-def _lit_vector(values: Sequence[float]) -> Column:
-    return F.array(*[F.lit(float(v)) for v in values])
-
-
-def _softmax_pool(df: DataFrame, scores: Column, states: str, width: int, prefix: str) -> DataFrame:
-    """Add ``{prefix}_weights`` (softmax of ``scores``) and ``{prefix}_pooled`` (the weighted sum of states).
-
-    Each intermediate array is its own column, computed once per row: an
-    aggregate referenced inside a lambda would otherwise be recomputed for
-    every element.
+    ``score(rows, starts, sizes)`` scores every row of a batch, whose windows begin at ``starts``.
+    Where a value is null, all weights and the pooled vector of its window are.
     """
-    s, e, a = f"_{prefix}_s", f"_{prefix}_e", f"{prefix}_weights"
-    df = df.withColumn(s, scores).withColumn("_top", F.array_max(s))
-    df = df.withColumn(e, F.transform(s, lambda v: F.exp(v - F.col("_top"))))
-    df = df.withColumn("_total", F.aggregate(e, F.lit(0.0), lambda acc, v: acc + v))
-    df = df.withColumn(a, F.transform(e, lambda v: v / F.col("_total")))
-    pooled = F.transform(F.sequence(F.lit(0), F.lit(width - 1)),
-                         lambda j: F.aggregate(F.zip_with(a, states, lambda w, h: w * h[j]), F.lit(0.0),
-                                               lambda acc, v: acc + v))
-    return df.withColumn(f"{prefix}_pooled", pooled).drop(s, e, "_top", "_total")
+    @F.arrow_udf("struct<weights:array<double>,pooled:array<double>>")
+    def pool(windows: pa.Array) -> pa.Array:
+        sizes = pc.fill_null(pc.list_value_length(windows), 0).to_numpy(zero_copy_only=False)
+        values = windows.flatten().flatten()
+        rows, filled = values.to_numpy(zero_copy_only=False).reshape(-1, width), sizes > 0
+        ends = np.r_[0, sizes.cumsum()]
+        own, starts = sizes[filled], ends[:-1][filled]
+        pooled, unknown, share = np.zeros((len(sizes), width)), np.zeros(len(sizes), bool), np.zeros(len(rows))
+        if len(rows):
+            scores = score(rows, starts, own)
+            share = np.exp(scores - np.repeat(np.maximum.reduceat(scores, starts), own))
+            share /= np.repeat(np.add.reduceat(share, starts), own)
+            pooled[filled] = np.add.reduceat(share[:, None] * rows, starts)
+            missing = values.is_null().to_numpy(zero_copy_only=False).reshape(-1, width).any(1)
+            unknown[filled] = np.logical_or.reduceat(missing, starts)
+        unknown |= (none := windows.is_null().to_numpy(zero_copy_only=False))
+        weights = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(share, mask=np.repeat(unknown, sizes)), mask=pa.array(none))
+        vectors = pa.ListArray.from_arrays(pa.array(np.arange(len(sizes) + 1) * width, pa.int32()), pa.array(pooled.ravel(), mask=np.repeat(unknown, width)))
+        return pa.StructArray.from_arrays([weights, vectors], ["weights", "pooled"])
+
+    out = df.withColumn("_pool", pool(states))
+    return out.withColumns({f"{prefix}_{x}": F.col("_pool")[x] for x in ("weights", "pooled")}).drop("_pool")
 
 
 def additive_attention(df: DataFrame, states: str, w: Sequence[float], bias: Sequence[float],
@@ -48,22 +54,23 @@ def additive_attention(df: DataFrame, states: str, w: Sequence[float], bias: Seq
     ``bias`` has one entry per time step.  Adds ``{prefix}_weights`` and
     ``{prefix}_pooled``.
     """
-    wv, bv = _lit_vector(w), _lit_vector(bias)
-    scores = F.transform(states, lambda h, t: F.tanh(_dot(h, wv) + bv[t]))
-    return _softmax_pool(df, scores, states, len(w), prefix)
+    wv, bv = np.asarray(w, float), np.asarray(bias, float)
+
+    def score(rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return np.tanh(rows @ wv + bv[np.arange(len(rows)) - np.repeat(starts, sizes)])
+
+    return _softmax_pool(df, score, states, len(wv), prefix)
 
 
 def bilinear_attention(df: DataFrame, states: str, W: Sequence[Sequence[float]],
                        prefix: str = "bilinear") -> DataFrame:
     """Bilinear pooling against the last state: ``a = softmax_t(h_last . W . h_t)``; adds weights and pooled."""
-    width = len(W)
-    df = df.withColumn("_last", F.element_at(states, -1))
-    last = F.col("_last")
-    # v = W' h_last, so that the score of step t is v . h_t.
-    df = df.withColumn("_v", F.array(*[sum((last[i] * F.lit(float(W[i][j])) for i in range(width)), F.lit(0.0))
-                                       for j in range(width)]))
-    scores = F.transform(states, lambda h: _dot(h, F.col("_v")))
-    return _softmax_pool(df, scores, states, width, prefix).drop("_last", "_v")
+    weights = np.asarray(W, float)
+
+    def score(rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return (np.repeat(rows[starts + sizes - 1] @ weights, sizes, axis=0) * rows).sum(1)
+
+    return _softmax_pool(df, score, states, len(weights), prefix)
 
 
 def roll_forward(history: Column, intercept: Column, weights: Column, order: int, steps: int) -> Column:

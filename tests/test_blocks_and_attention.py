@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barsmith.operators.attention import Attention, fit_attention, packed_series
 from barsmith.operators.blocks import in_blocks
 from barsmith.operators.recurrence import Frame, Slope, scan_frames
+from barsmith.operators.sequences import additive_attention, bilinear_attention
 from barsmith.operators.timeseries import expanding_features
 
 
@@ -92,3 +93,18 @@ def test_attention_without_windows_is_even(spark):
     none = spark.createDataFrame([("A", 1, 1.0, 2.0)], "symbol string, ts long, a double, y double")
     fit = fit_attention(packed_series(none, ["a"], "y", 5, 1), Attention("additive", 5, 1), 1)
     assert fit["w"] == [0.0] and fit["bias"] == [0.0] * 5 and fit["intercept"] == 0.0
+
+
+def test_windows_of_any_length_are_pooled_together(spark):
+    x = {1: [[1.0, 2.0], [3.0, 0.5], [0.0, 1.0]], 2: [[4.0, 5.0]], 3: [], 4: [[1.0, None], [2.0, 2.0]], 5: None}
+    df = spark.createDataFrame(list(x.items()), "id int, x array<array<double>>").coalesce(1)
+    w, bias, W = np.array([0.3, -0.2]), np.array([0.1, 0.0, -0.1]), np.array([[0.5, 0.1], [-0.3, 0.2]])
+    got = {r.id: r for r in bilinear_attention(additive_attention(df, "x", w, bias), "x", W).collect()}
+    for i in (1, 2):
+        h = np.array(x[i])
+        for kind, score in (("additive", np.tanh(h @ w + bias[:len(h)])), ("bilinear", h[-1] @ W @ h.T)):
+            share = np.exp(score) / np.exp(score).sum()
+            assert np.allclose(got[i][f"{kind}_weights"], share) and np.allclose(got[i][f"{kind}_pooled"], share @ h)
+    assert got[3].additive_weights == [] and got[3].bilinear_pooled == [0.0, 0.0]
+    assert got[4].additive_weights == [None, None] and got[4].bilinear_pooled == [None, None]
+    assert got[5].additive_weights is None and got[5].bilinear_pooled == [None, None]
