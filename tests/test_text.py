@@ -1,5 +1,7 @@
 """Text operators: cleaning, whole-word matching and valence scores on rows built here."""
 
+import re
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -126,3 +128,17 @@ def test_polarity_reads_each_text_once_and_sorts_no_words(spark):
     plan = got._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in plan and plan.count("Range (") == 1
     assert {r.id: (round(r.polarity, 6), round(r.subjectivity, 6)) for r in got.collect()} == {0: (0.91, 0.78), 1: (-0.35, 0.6), 2: (0.0, 0.0)}
+
+
+def test_scoring_runs_as_compiled_code(spark, capsys):
+    """Java never compiles a method of more than 8,000 bytes, so a longer one is interpreted for every token."""
+    items = spark.range(10).select("id", F.lit("not so good but great").alias("text"))
+    lex = spark.createDataFrame([("good", 1.9), ("great", 3.1)], "term string, valence double")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tx.valence_scores(items, "id", F.col("text"), lex).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
