@@ -46,7 +46,9 @@ def attention_pool(spark: SparkSession, root: str, length: int = 60, horizon: in
     for kind, fit in fits.items():
         forecast = sum((F.lit(v) * F.col(f"{kind}_pooled")[i] for i, v in enumerate(fit["head"])), F.lit(fit["intercept"]))
         columns += [F.col(f"{kind}_pooled"), F.array_max(f"{kind}_weights").alias(f"{kind}_max_weight"), forecast.alias(f"{kind}_forecast")]
-    return pooled.join(scaled.select("symbol", "ts", "role"), ["symbol", "ts"]).select("symbol", "ts", "role", F.col("y").alias("close_scaled"), *columns)
+    # Reduced before the join, which would shuffle the weights of every row of a window.
+    pooled = pooled.select("symbol", "ts", F.col("y").alias("close_scaled"), *columns)
+    return scaled.select("symbol", "ts", "role").join(pooled, ["symbol", "ts"])
 
 
 def recursive_forecast(spark: SparkSession, root: str, days: int = 30, context: int = 60, order: int = 5,
